@@ -1,0 +1,25 @@
+"""Structured Streaming jobs: request scoring, incremental counts and file ingestion."""
+
+from lexitally.streaming.corpus_stream import (
+    corpus_file_stream_ingest,
+    incremental_term_counts_stream,
+    ingest_corpus_files,
+    maintain_term_counts,
+)
+from lexitally.streaming.requests_stream import (
+    hourly_prediction_counts_stream,
+    score_request_stream,
+    score_requests_to,
+    streaming_accuracy_daily,
+)
+
+__all__ = [
+    "corpus_file_stream_ingest",
+    "incremental_term_counts_stream",
+    "ingest_corpus_files",
+    "maintain_term_counts",
+    "hourly_prediction_counts_stream",
+    "score_request_stream",
+    "score_requests_to",
+    "streaming_accuracy_daily",
+]
