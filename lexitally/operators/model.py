@@ -210,16 +210,35 @@ def build_classes(split_docs: DataFrame, counts: DataFrame, vocabulary: str = "c
                           "n_tokens", "n_terms", denominator.cast("long").alias("denominator"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    A fitted model is used by several branches of a scoring plan (class
+    statistics and the term join); checkpointing it computes the counts once
+    and cuts the lineage, so a lost executor re-reads the stored counts
+    instead of re-tokenizing the corpus.
+    """
+    from lexitally.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fit(split_docs: DataFrame, count_scope: str = "train", vocabulary: str = "class",
-        keys=(), id_col: str = "doc_id") -> Model:
+        keys=(), id_col: str = "doc_id", checkpoint: bool = True) -> Model:
     """Fit a model on documents carrying ``label``, ``text`` and ``is_test``.
 
     Priors always come from training documents.  ``count_scope='all'`` adds
     held-out documents to the term counts (the original job's behaviour).
+    With ``checkpoint`` (the default) the term counts and the classes table
+    are computed once and stored in the shared checkpoint folder.
     """
     k = list(keys)
     counts = stats.term_counts(split_docs, count_scope, k)
+    if checkpoint:
+        counts = materialize(counts)
     classes = build_classes(split_docs, counts, vocabulary, k)
+    if checkpoint:
+        classes = materialize(classes)
     split = split_docs.select(*k, id_col, "label", "is_test")
     if id_col != "doc_id":
         split = split.withColumnRenamed(id_col, "doc_id")

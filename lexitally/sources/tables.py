@@ -31,12 +31,40 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``data_dir`` with its declared schema."""
+# Column by which each table is first grouped or joined; used to spread a scan
+# that yields too few tasks.
+SPREAD_KEYS = {
+    "labelled_docs": "doc_id",
+    "documents": "doc_id",
+    "labels": "doc_id",
+    "score_requests": "request_id",
+    "request_outcomes": "request_id",
+    "corpus_files": "path",
+    "count_lines": "path",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from the folder ``data_dir`` with its declared schema.
+
+    A table stored in few large row groups scans as few tasks, which would
+    leave most cores idle through tokenizing and map-side aggregation.  When
+    the scan has fewer partitions than ``spark.sql.shuffle.partitions``, the
+    rows are hash-partitioned by the table's key: the first aggregation or
+    join on that key then reuses this partitioning instead of shuffling
+    again.  Inputs of many files already scan in parallel and are left as
+    they are.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    key = SPREAD_KEYS.get(name)
+    if spread and key:
+        target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target, key)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
