@@ -51,7 +51,7 @@ def upsert_request_labels(existing_reviews: DataFrame | None, batch: DataFrame)
 def late_request_report(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per sending day and channel: requests, late ones, redelivered ones and the largest delay."""
     first = first_deliveries(requests)
-    delay = F.unix_micros("received_at") / F.lit(1e6) - F.unix_micros("sent_at") / F.lit(1e6)
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
     return (first.select(F.to_date("sent_at").alias("day"), "channel", "n_deliveries", delay.alias("delay"))
             .groupBy("day", "channel")
             .agg(F.count(F.lit(1)).alias("n_requests"),
