@@ -27,7 +27,7 @@ def _segments():
 
 def _visible_document():
     """A file inside at least one folder whose name does not start with '_' or '.'."""
-    name = F.element_at(_segments(), -1)
+    name = F.try_element_at(_segments(), F.lit(-1))
     return (F.size(_segments()) >= 2) & ~name.startswith("_") & ~name.startswith(".")
 
 
@@ -62,14 +62,14 @@ def document_rows(files: DataFrame) -> DataFrame:
     plain = docs.where(~is_gz).select("path", "modification_time", "content")
     packed = docs.where(is_gz).select("path", "modification_time", gunzip("content").alias("content"))
     both = plain.unionByName(packed)
-    return both.select(F.col("path").alias("doc_id"), F.element_at(_segments(), 1).alias("label"),
+    return both.select(F.col("path").alias("doc_id"), F.try_element_at(_segments(), F.lit(1)).alias("label"),
                        F.coalesce(decode_utf8("content"), F.lit("")).alias("text"), "modification_time")
 
 
 def listing_rows(files: DataFrame) -> DataFrame:
     """Documents of a tree without contents: (doc_id, label), the label being the parent folder."""
     return (files.select("path").where(_visible_document())
-            .select(F.col("path").alias("doc_id"), F.element_at(_segments(), -2).alias("label")))
+            .select(F.col("path").alias("doc_id"), F.try_element_at(_segments(), F.lit(-2)).alias("label")))
 
 
 def _qualified(spark: SparkSession, root: str) -> str:
