@@ -25,14 +25,17 @@ def latest_by_key(rows: DataFrame, key: str | list[str], order: list[str]) -> Da
     return merged.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest]).select(*rows.columns)
 
 
-def current_corpus(export: DataFrame) -> DataFrame:
+def current_corpus(export: DataFrame, columns=None) -> DataFrame:
     """One row per ``doc_id``: its highest revision, columns as stored.
 
     Rows with equal (doc_id, revision) are copies, so repeats count once; a
     late revision 1 never replaces revision 2.  Applying the same rows again
     changes nothing, which makes this the merge step of an idempotent upsert.
+    ``columns`` limits the carried columns (doc_id and revision are always
+    kept), so a job that needs only labels never reads or shuffles the text.
     """
-    return latest_by_key(export.select(*EXPORT_COLUMNS), "doc_id", ["revision"])
+    wanted = [c for c in EXPORT_COLUMNS if columns is None or c in columns or c in ("doc_id", "revision")]
+    return latest_by_key(export.select(*wanted), "doc_id", ["revision"])
 
 
 def upsert_corpus(existing: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -11,14 +11,21 @@ from lexitally.operators.split import holdout_split
 from lexitally.sources.tables import read_table
 
 
-def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current corpus: latest revision of every document of the export."""
-    return current_corpus(read_table(spark, data_dir, "labelled_docs"))
+def corpus(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The current corpus: latest revision of every document of the export (optionally some columns)."""
+    return current_corpus(read_table(spark, data_dir, "labelled_docs"), columns)
 
 
-def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled current corpus with its split: doc_id, label, text, is_test, source."""
-    docs = labelled(corpus(spark, data_dir)).select("doc_id", "label", "text", "is_test", "source")
+SPLIT_COLUMNS = ("doc_id", "label", "text", "is_test", "source")
+
+
+def split_corpus(spark: SparkSession, data_dir: str, columns=SPLIT_COLUMNS) -> DataFrame:
+    """The labelled current corpus with its split: doc_id, label, text, is_test, source.
+
+    Pass ``columns`` without ``text`` for jobs that only count documents.
+    """
+    wanted = [c for c in SPLIT_COLUMNS if c in columns or c in ("doc_id", "label", "is_test")]
+    docs = labelled(corpus(spark, data_dir, wanted)).select(*wanted)
     return holdout_split(docs)
 
 

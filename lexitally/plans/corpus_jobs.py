@@ -20,6 +20,7 @@ from lexitally.plans.common import corpus, split_corpus
 from lexitally.sources.tables import read_table
 
 TOP_TERMS = 20
+LABELS_ONLY = ("doc_id", "label", "is_test")
 
 
 def current_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def current_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training/held-out flag of every labelled document (caller's flag first, else hash draw)."""
-    return split_corpus(spark, data_dir).select("doc_id", "label", "is_test")
+    return split_corpus(spark, data_dir, LABELS_ONLY).select("doc_id", "label", "is_test")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +45,19 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per label of the labelled current corpus, held-out ones included."""
-    docs = corpus_ops.labelled(corpus(spark, data_dir))
+    docs = corpus_ops.labelled(corpus(spark, data_dir, ("label",)))
     return stats.class_doc_counts(docs)
 
 
 def split_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: n_docs, n_test, n_train and the training total."""
-    return stats.split_doc_counts(split_corpus(spark, data_dir)).select(
+    return stats.split_doc_counts(split_corpus(spark, data_dir, LABELS_ONLY)).select(
         "label", "n_docs", "n_test", "n_train", "n_train_total")
 
 
 def class_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add-one smoothed log prior of each label from its training documents."""
-    return stats.class_priors(split_corpus(spark, data_dir))
+    return stats.class_priors(split_corpus(spark, data_dir, LABELS_ONLY))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def constant_guess(split_docs: DataFrame, keys=()) -> DataFrame:
 
 def constant_guess_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting the commonest training class."""
-    return constant_guess(split_corpus(spark, data_dir))
+    return constant_guess(split_corpus(spark, data_dir, ("doc_id", "label", "is_test")))
 
 
 def classify_documents_lang(spark: SparkSession, data_dir: str) -> DataFrame:
