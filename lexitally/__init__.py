@@ -14,4 +14,13 @@ Sub-packages:
 * ``streaming``  Structured Streaming versions of the scoring and counting jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (gzip decoding, streaming
+# state functions) live in this package.  Pickling the package by value ships
+# their code with each task, so executors need no installed copy of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
