@@ -153,7 +153,7 @@ class Model:
         path = path.rstrip("/")
         if mode not in ("overwrite", "error", "errorifexists"):
             raise ValueError("mode must be 'overwrite' or 'errorifexists'")
-        if mode != "overwrite" and _path_exists(spark, path):
+        if mode != "overwrite" and path_exists(spark, path):
             raise FileExistsError(f"model folder {path} exists; pass mode='overwrite' to replace it")
         self.classes.select(*CLASS_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{path}/classes")
         self.term_counts.select("label", "term", "n").write.mode("overwrite").parquet(f"{path}/term_counts")
@@ -172,7 +172,7 @@ class Model:
             raise ValueError(f"{path} holds no model of format version {FORMAT_VERSION}")
         options = json.loads(meta[0].options)
         split = None
-        if _path_exists(spark, f"{path}/split"):
+        if path_exists(spark, f"{path}/split"):
             schema = split_schema or options.get("split_schema", "doc_id bigint, label string, is_test boolean")
             split = spark.read.schema(schema).parquet(f"{path}/split")
         return Model(classes=spark.read.schema(CLASSES_SCHEMA).parquet(f"{path}/classes"),
@@ -180,7 +180,7 @@ class Model:
                      split=split, options=options)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -2,7 +2,7 @@
 
 The jobs here take the corpus as a table of files (``corpus_files``), the
 shape Spark's ``binaryFile`` source gives a folder scan; :mod:`lexitally.cli`
-runs the same jobs on a real folder.
+runs the same steps on a real folder.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators import metrics, stats
-from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model
-from lexitally.operators.split import holdout_split
+from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model, path_exists
+from lexitally.operators.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, holdout_split
 from lexitally.session import new_work_dir
 from lexitally.sources import corpus_tree
 from lexitally.sources.count_files import write_count_folders
@@ -55,17 +55,25 @@ def count_corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def train_corpus(docs: DataFrame, out: str, count_scope: str = "train", mode: str = "errorifexists") -> Model:
+def train_corpus(docs: DataFrame, out: str, count_scope: str = "train", vocabulary: str = "class",
+                 mode: str = "errorifexists", seed: int = DEFAULT_SEED,
+                 test_fraction: float = DEFAULT_TEST_FRACTION) -> Model:
     """Split (by path), count and save a model of tree documents (doc_id, label, text).
 
     Writes under ``out``: the split manifest, document counts and per-class
     term counts as ``key<TAB>count`` text, and the model as Parquet tables.
-    Any failure raises before the model folder is written.
+    The split is a pure function of the path, so it is recomputed rather
+    than stored; the counts and classes are computed and checked first (the
+    fitted tables are stored in the shared checkpoint folder), so a failing
+    step raises before anything is written under ``out``.  An
+    existing ``out`` is refused unless ``mode='overwrite'``.
     """
-    split = holdout_split(docs, caller_split=None)
-    model = fit_model(split, count_scope=count_scope).validate()
-    split.select("doc_id", "label", "is_test").write.mode(mode).parquet(f"{out}/split")
+    if mode != "overwrite" and path_exists(docs.sparkSession, out):
+        raise FileExistsError(f"{out} exists; pass mode='overwrite' to replace it")
+    split = holdout_split(docs, seed=seed, test_fraction=test_fraction, caller_split=None)
+    model = fit_model(split, count_scope=count_scope, vocabulary=vocabulary).validate()
     doc_counts = stats.class_doc_counts(split).select(F.col("label").alias("key"), F.col("n_docs").alias("n"))
+    split.select("doc_id", "label", "is_test").write.mode(mode).parquet(f"{out}/split")
     write_count_folders(doc_counts, model.term_counts, f"{out}/counts", mode=mode)
     model.save(f"{out}/model", mode=mode)
     return Model.load(docs.sparkSession, f"{out}/model")
