@@ -77,8 +77,8 @@ def run_train(spark: SparkSession, args) -> None:
 def run_evaluate(spark: SparkSession, args) -> None:
     model = Model.load(spark, f"{args.model.rstrip('/')}/model")
     docs = corpus_tree.document_rows(corpus_tree.scan_tree(spark, args.data))
-    pairs, table = tree_jobs.evaluate_corpus(model, docs, args.tokenizer)
-    report = metrics.averages_report(pairs, model.classes)
+    _, table = tree_jobs.evaluate_corpus(model, docs, args.tokenizer)
+    report = metrics.averages_from_table(table)
     if args.report:
         mode = "overwrite" if args.overwrite else "errorifexists"
         table.write.mode(mode).parquet(f"{args.report.rstrip('/')}/contingency")

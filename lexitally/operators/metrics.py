@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import f1_score, ratio
+from lexitally.operators import stats
 from lexitally.operators.stats import per_model
+from lexitally.session import materialize
 
 
 def confusion_matrix(pairs: DataFrame, keys=()) -> DataFrame:
@@ -23,12 +25,22 @@ def confusion_matrix(pairs: DataFrame, keys=()) -> DataFrame:
 def contingency(pairs: DataFrame, classes: DataFrame | None = None, keys=()) -> DataFrame:
     """One-vs-rest table (label, tp, fp, fn, tn) for every class.
 
+    The confusion matrix (at most K x K rows per model) is computed once and
+    stored in the shared checkpoint folder; the table and every average are
+    derived from it, so the predictions behind ``pairs`` are computed once.
+    """
+    k = list(keys)
+    return contingency_from_confusion(materialize(confusion_matrix(pairs, k)), classes, k)
+
+
+def contingency_from_confusion(cm: DataFrame, classes: DataFrame | None = None, keys=()) -> DataFrame:
+    """Contingency table from a confusion matrix (keys..., label, predicted, n).
+
     Classes are those of ``classes`` (the model's labels) plus every true and
-    predicted label of the pairs, so a class never predicted, or with no
+    predicted label of the matrix, so a class never predicted, or with no
     documents, keeps its row.  tn = M - tp - fp - fn with M the number of pairs.
     """
     k = list(keys)
-    cm = confusion_matrix(pairs, k)
     by_label = cm.groupBy(*k, "label").agg(
         F.sum("n").alias("support"),
         F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)).alias("tp"))
@@ -87,22 +99,30 @@ def micro_average(table: DataFrame, keys=()) -> DataFrame:
             .withColumn("f1", f1_score("precision", "recall")))
 
 
-def averages_report(pairs: DataFrame, classes: DataFrame | None = None, keys=()) -> DataFrame:
+def totals(table: DataFrame, keys=()) -> DataFrame:
+    """Per model: n_evaluated (the number of pairs, M) and n_correct (the summed tp)."""
+    k = list(keys)
+    return table.groupBy(*k).agg(F.sum(F.col("tp") + F.col("fn")).cast("long").alias("n_evaluated"),
+                                 F.sum("tp").cast("long").alias("n_correct"))
+
+
+def averages_from_table(table: DataFrame, keys=()) -> DataFrame:
     """Two rows per model, 'macro' and 'micro': precision, recall, f1 and n_evaluated."""
     k = list(keys)
-    table = contingency(pairs, classes, k)
-    n = pairs.groupBy(*k).agg(F.count(F.lit(1)).alias("n_evaluated"))
     macro = macro_average(table, k).select(*k, F.lit("macro").alias("average"), "precision", "recall", "f1")
     micro = micro_average(table, k).select(*k, F.lit("micro").alias("average"), "precision", "recall", "f1")
     both = macro.unionByName(micro)
-    if k:
-        both = both.join(n, k, "left")
-    else:
-        both = both.select("*", n.select("n_evaluated").scalar().alias("n_evaluated"))
+    n = totals(table, k).select(*k, "n_evaluated")
+    both = both.join(n, k, "left") if k else stats.attach_per_model(both, n)
     return both.select(*k, "average", "precision", "recall", "f1",
                        F.coalesce("n_evaluated", F.lit(0)).cast("long").alias("n_evaluated"))
 
 
+def averages_report(pairs: DataFrame, classes: DataFrame | None = None, keys=()) -> DataFrame:
+    """Macro and micro averages of (label, predicted) pairs; see :func:`averages_from_table`."""
+    return averages_from_table(contingency(pairs, classes, keys), keys)
+
+
 def accuracy(pairs: DataFrame, by=()) -> DataFrame:
     """n_test, n_correct and their ratio per group."""
     return (pairs.groupBy(*by)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens_for
 from lexitally.operators import stats
+from lexitally.session import materialize
 
 FORMAT_VERSION = 1
 
@@ -210,19 +211,6 @@ def build_classes(split_docs: DataFrame, counts: DataFrame, vocabulary: str = "c
                           "n_tokens", "n_terms", denominator.cast("long").alias("denominator"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
-
-    A fitted model is used by several branches of a scoring plan (class
-    statistics and the term join); checkpointing it computes the counts once
-    and cuts the lineage, so a lost executor re-reads the stored counts
-    instead of re-tokenizing the corpus.
-    """
-    from lexitally.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fit(split_docs: DataFrame, count_scope: str = "train", vocabulary: str = "class",
         keys=(), id_col: str = "doc_id", checkpoint: bool = True) -> Model:
     """Fit a model on documents carrying ``label``, ``text`` and ``is_test``.

@@ -40,10 +40,9 @@ def _complement_counts(totals: DataFrame, excluded: DataFrame, key: str, key_val
             .where(F.col("n") > 0))
 
 
-def _summary(pairs: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    counts = (pairs.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("n_test"),
-                   F.count_if(F.col("label") == F.col("predicted")).alias("n_correct")))
+def _summary(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Per model: n_test, n_correct, macro averages and micro F1, all from the contingency table."""
+    counts = metrics.totals(table, keys).withColumnRenamed("n_evaluated", "n_test")
     macro = metrics.macro_average(table, keys).select(
         *keys, F.col("precision").alias("macro_precision"), F.col("recall").alias("macro_recall"),
         F.col("f1").alias("macro_f1"))
@@ -81,7 +80,7 @@ def option_grid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     classes_by_key = model.classes.select("vocabulary", "count_scope", "label").select(
         "*", F.explode(F.array(F.lit("whitespace"), F.lit("line"))).alias("tokenizer"))
     table = metrics.contingency(pairs, classes_by_key, keys)
-    return _summary(pairs, table, keys).select(*keys, "n_test", "n_correct", "macro_f1", "micro_f1")
+    return _summary(table, keys).select(*keys, "n_test", "n_correct", "macro_f1", "micro_f1")
 
 
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     test = docs.select(F.col("doc_fold").alias("fold"), "doc_id", "label", "text")
     pairs = test.select("fold", "doc_id", "label").join(model.predict(test), ["fold", "doc_id"], "left")
     table = metrics.contingency(pairs, model.classes.select("fold", "label"), ["fold"])
-    return _summary(pairs, table, ["fold"]).select(
+    return _summary(table, ["fold"]).select(
         F.col("fold").cast("int"), "n_test", "n_correct", "macro_precision", "macro_recall", "macro_f1",
         "micro_f1")
 
@@ -126,7 +125,7 @@ def repeated_holdout_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Model(classes=build_classes(meta, counts, "class", ["seed"]), term_counts=counts, keys=("seed",))
     pairs = held.select("seed", "doc_id", "label").join(model.predict(held), ["seed", "doc_id"], "left")
     table = metrics.contingency(pairs, model.classes.select("seed", "label"), ["seed"])
-    return _summary(pairs, table, ["seed"]).select(
+    return _summary(table, ["seed"]).select(
         F.col("seed").cast("int"), "n_test", "n_correct", "macro_f1", "micro_f1")
 
 
@@ -154,6 +153,6 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = test.select("step", "doc_id", "label").join(model.predict(test), ["step", "doc_id"], "left")
     table = metrics.contingency(pairs, model.classes.select("step", "label"), ["step"])
     n_train = model.classes.groupBy("step").agg(F.sum("n_train").cast("long").alias("n_train"))
-    return (_summary(pairs, table, ["step"]).join(n_train, "step", "left")
+    return (_summary(table, ["step"]).join(n_train, "step", "left")
             .select((F.col("step") / F.lit(float(CURVE_STEPS))).alias("fraction"),
                     F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"), "n_correct", "micro_f1"))

@@ -61,7 +61,7 @@ def evaluate_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _reviewed_pairs(spark, data_dir, model)
     table = metrics.contingency(pairs, model.classes)
     table.write.parquet(new_work_dir(spark, "request-contingency"))
-    return metrics.averages_report(pairs, model.classes)
+    return metrics.averages_from_table(table)
 
 
 def feedback_documents(spark: SparkSession, data_dir: str) -> DataFrame:

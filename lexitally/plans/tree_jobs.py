@@ -100,9 +100,9 @@ def evaluate_corpus_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     train_corpus(read_corpus(spark, data_dir), out)
     model = Model.load(spark.newSession(), f"{out}/model")
     docs = read_corpus(model.classes.sparkSession, data_dir)
-    pairs, table = evaluate_corpus(model, docs)
+    _, table = evaluate_corpus(model, docs)
     table.write.parquet(f"{out}/contingency")
-    return metrics.averages_report(pairs, model.classes)
+    return metrics.averages_from_table(table)
 
 
 def train_evaluate_faithful(spark: SparkSession, data_dir: str) -> DataFrame:

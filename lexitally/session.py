@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "lexitally",
@@ -67,3 +67,15 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it in the shared checkpoint folder and read it from there.
+
+    Used for tables that several branches of a plan read (a fitted model's
+    counts, a confusion matrix): they are computed once instead of once per
+    branch, and the lineage is cut, so a lost executor re-reads the stored
+    rows instead of recomputing them from the corpus.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
