@@ -233,3 +233,20 @@ def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     lengths = docs.select("label", F.size(whitespace_tokens("text")).cast("long").alias("len"))
     q = lengths.groupBy("label").agg(F.percentile_approx("len", [0.5, 0.9], 1000).alias("q"))
     return q.select("label", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p90"))
+
+
+def relabel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How labels changed: documents per (first label, current label) among relabelled documents.
+
+    A document is relabelled when its export rows hold more than one
+    revision.  One aggregation by doc_id (combined map-side, no text read)
+    finds its first and latest revision; NULL labels are kept as values, so
+    a label that a reviewer withdrew shows as a move to NULL.
+    """
+    rows = read_table(spark, data_dir, "labelled_docs").select("doc_id", "revision", "label")
+    per_doc = (rows.groupBy("doc_id")
+               .agg(F.min(F.struct("revision", "label")).alias("first"),
+                    F.max(F.struct("revision", "label")).alias("last")))
+    return (per_doc.where(F.col("first.revision") < F.col("last.revision"))
+            .groupBy(F.col("first.label").alias("old_label"), F.col("last.label").alias("new_label"))
+            .agg(F.count(F.lit(1)).alias("n_docs")))

@@ -51,16 +51,17 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(pairs)
 
 
-def misclassified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wrongly classified held-out documents with the score gap to their true class."""
-    docs = split_corpus(spark, data_dir)
-    model = fit_model(docs)
-    test = held_out(docs)
-    ranked = model.scores_per_document(test)
+def wrong_with_gap(model: Model, docs: DataFrame) -> DataFrame:
+    """Documents (doc_id, label, text, source) the model gets wrong, with the score gap to their label.
+
+    gap = log_score of the predicted class minus that of the true class; it is
+    NULL when the true class has no score (a class that cannot be predicted).
+    """
+    ranked = model.scores_per_document(docs)
     best = F.array_min(F.transform("_scores", lambda s: F.struct(
         (-F.round(s["log_score"], 6)).alias("neg"), s["label"].alias("label"), s["log_score"].alias("score"))))
     scored = ranked.select("doc_id", "_scores", best.alias("best"))
-    joined = test.select("doc_id", "label", "source").join(scored, "doc_id", "left")
+    joined = docs.select("doc_id", "label", "source").join(scored, "doc_id", "left")
     true_score = F.filter("_scores", lambda s: s["label"] == F.col("label"))
     return (joined.where(F.col("best.label") != F.col("label"))
             .select("doc_id", "label", F.col("best.label").alias("predicted"), "source",
@@ -68,6 +69,58 @@ def misclassified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("gap")))
 
 
+def misclassified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrongly classified held-out documents with the score gap to their true class."""
+    docs = split_corpus(spark, data_dir)
+    return wrong_with_gap(fit_model(docs), held_out(docs))
+
+
+def suspect_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training documents whose own label loses to another class under the model they trained.
+
+    A document the fitted model cannot reproduce, even though its own tokens
+    are in the counts, is a candidate for a wrong label; the larger the gap,
+    the stronger the suspicion.  Every such document is listed.
+    """
+    docs = split_corpus(spark, data_dir)
+    return wrong_with_gap(fit_model(docs), docs.where(~F.col("is_test")))
+
+
+CALIBRATION_BANDS = 10
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy per band of the winning class's posterior probability.
+
+    Each held-out document's posterior (softmax of its log scores) for the
+    predicted class falls in one of ten equal bands of [0, 1]; per band the
+    report gives documents, correct ones, mean confidence and accuracy, so a
+    reader can see whether a confidence of 0.9 means nine in ten right.
+    Only K-entry arrays per document and a ten-row aggregate are involved.
+    """
+    docs = split_corpus(spark, data_dir)
+    test = held_out(docs)
+    scored = fit_model(docs).scores_per_document(test)
+    top = F.array_max(F.transform("_scores", lambda s: s["log_score"]))
+    best = F.array_min(F.transform("_scores", lambda s: F.struct(
+        (-F.round(s["log_score"], 6)).alias("neg"), s["label"].alias("label"), s["log_score"].alias("score"))))
+    z = F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["log_score"] - F.col("_m")))
+    conf = (scored.withColumn("_m", top)
+            .select("doc_id", best.alias("best"), (F.exp(best["score"] - F.col("_m")) / z).alias("confidence")))
+    rows = (test.select("doc_id", "label").join(conf, "doc_id", "left")
+            .where(F.col("confidence").isNotNull())
+            .select(F.least(F.floor(F.col("confidence") * CALIBRATION_BANDS), F.lit(CALIBRATION_BANDS - 1))
+                    .cast("int").alias("band"),
+                    "confidence", (F.col("best.label") == F.col("label")).alias("correct")))
+    return (rows.groupBy("band")
+            .agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("correct").alias("n_correct"),
+                 F.avg("confidence").alias("mean_confidence"))
+            .select((F.col("band") / F.lit(float(CALIBRATION_BANDS))).alias("band_low"),
+                    ((F.col("band") + 1) / F.lit(float(CALIBRATION_BANDS))).alias("band_high"),
+                    "n_docs", "n_correct", "mean_confidence",
+                    ratio("n_correct", "n_docs").alias("accuracy")))
+
+
 def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of held-out documents classified correctly per supplying feed."""
     docs = split_corpus(spark, data_dir)
