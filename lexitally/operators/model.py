@@ -61,7 +61,9 @@ class Model:
         """ln((n + 1) / D) per seen (label, term), plus the unseen charge -ln D of the class."""
         k = list(self.keys)
         d = self.candidates().select(*k, "label", F.log(F.col("denominator")).alias("log_d"))
-        return (self.term_counts.join(F.broadcast(d), [*k, "label"])
+        if stats.fits_broadcast(self.classes):
+            d = F.broadcast(d)
+        return (self.term_counts.join(d, [*k, "label"])
                 .select(*k, "label", "term",
                         (F.log1p(F.col("n")) - F.col("log_d")).alias("log_likelihood"),
                         (-F.col("log_d")).alias("log_unseen")))
@@ -102,7 +104,7 @@ class Model:
         per_doc = (seen.groupBy(*k, *ids)
                    .agg(F.map_from_entries(F.collect_list(F.struct("label", "_seen"))).alias("_seen")))
         joined = base.join(per_doc, [*k, *ids], "left")
-        joined = stats.attach_per_model(joined, self._class_table(), k)
+        joined = stats.attach_per_model(joined, self._class_table(), k, size_of=self.classes)
         scores = F.transform(F.coalesce(F.col("_classes"), F.array()), lambda c: F.struct(
             c["label"].alias("label"),
             (c["log_prior"] - F.col("_len") * c["log_d"]

@@ -91,16 +91,33 @@ def vocabulary_size(counts: DataFrame, keys=()) -> DataFrame:
             .groupBy(*k).agg(F.count(F.lit(1)).alias("vocabulary_size")))
 
 
-def attach_per_model(df: DataFrame, per_model_df: DataFrame, keys=()) -> DataFrame:
+# Most entries (rows, or class entries of per-model arrays) a table may hold to be
+# sent whole to every executor; a larger one is joined by shuffle instead.
+BROADCAST_MAX_ENTRIES = 200_000
+
+
+def fits_broadcast(entries: DataFrame, max_entries: int = BROADCAST_MAX_ENTRIES) -> bool:
+    """Whether ``entries`` has at most ``max_entries`` rows.
+
+    A bounded count (it stops being needed past ``max_entries + 1`` rows); meant
+    for stored per-class tables, where it reads a few small files.
+    """
+    return entries.limit(max_entries + 1).count() <= max_entries
+
+
+def attach_per_model(df: DataFrame, per_model_df: DataFrame, keys=(), size_of: DataFrame | None = None) -> DataFrame:
     """Add the columns of a one-row-per-model table to every row of ``df``.
 
-    With keys this is a broadcast equi-join (the table has one row per model).
+    With keys this is an equi-join on the keys, broadcast when ``size_of``
+    (default: the table itself; pass the per-class table when the rows carry
+    per-class arrays) passes ``fits_broadcast``, else an ordinary shuffle join.
     Without keys the single row becomes a scalar subquery, evaluated once and
     inlined, so no cross join is planned.
     """
     k = _keys(keys)
     value_cols = [c for c in per_model_df.columns if c not in k]
     if k:
-        return df.join(F.broadcast(per_model_df), k, "left")
+        small = fits_broadcast(per_model_df if size_of is None else size_of)
+        return df.join(F.broadcast(per_model_df) if small else per_model_df, k, "left")
     packed = per_model_df.select(F.struct(*value_cols).alias("_v")).scalar()
     return df.select("*", *[packed.getField(c).alias(c) for c in value_cols])

@@ -178,7 +178,7 @@ def vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     size_a = sizes.select(F.col("label").alias("label_a"), F.col("n_terms").alias("n_a"))
     size_b = sizes.select(F.col("label").alias("label_b"), F.col("n_terms").alias("n_b"))
     out = (all_pairs.join(shared, ["label_a", "label_b"], "left")
-           .join(F.broadcast(size_a), "label_a").join(F.broadcast(size_b), "label_b")
+           .join(size_a, "label_a").join(size_b, "label_b")
            .withColumn("n_shared", F.coalesce("n_shared", F.lit(0)).cast("long")))
     return out.select("label_a", "label_b", "n_shared",
                       (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))

@@ -138,7 +138,7 @@ def constant_guess(split_docs: DataFrame, keys=()) -> DataFrame:
     top = top.select(*k, F.col("t.label").alias("guess"))
     n_test = counts.groupBy(*k).agg(F.sum("n_test").cast("long").alias("n_test"))
     if k:
-        joined = (counts.join(F.broadcast(top), k).where(F.col("label") == F.col("guess"))
+        joined = (counts.join(top, k).where(F.col("label") == F.col("guess"))
                   .select(*k, "guess", F.col("n_test").alias("n_correct")).join(n_test, k, "right"))
     else:
         joined = (stats.attach_per_model(counts, top).where(F.col("label") == F.col("guess"))

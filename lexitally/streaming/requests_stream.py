@@ -115,7 +115,7 @@ def hourly_prediction_counts_stream(spark: SparkSession, data_dir: str) -> DataF
                        F.max("received_at").alias("max_received")))
         write_batch(counts, counts_table, batch_id)
         so_far = read_batches(spark, counts_table, counts_schema)
-        horizon = so_far.agg(F.max("max_received").alias("h"))
+        horizon = so_far.agg(F.max("max_received").alias("h"))  # a global aggregate: exactly one row
         totals = (so_far.groupBy("window_start", "predicted")
                   .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_late").alias("n_late")))
         emitted = read_batches(spark, closed_table, "window_start timestamp, predicted string, "
