@@ -12,6 +12,7 @@ from lexitally.operators import metrics, stats
 from lexitally.operators.model import Model, build_classes, fit as fit_model
 from lexitally.operators.split import holdout_split
 from lexitally.plans.common import held_out, holdout_pairs, lang_documents, split_corpus
+from lexitally.session import materialize
 from lexitally.sources.tables import read_table
 
 
@@ -203,9 +204,9 @@ def fit_both_vocabularies(split_docs: DataFrame, keys=(), counts: DataFrame | No
     """
     k = list(keys)
     if counts is None:
-        counts = stats.term_counts(split_docs, "train", k)
+        counts = materialize(stats.term_counts(split_docs, "train", k))
     meta = split_docs.select(*k, "label", "is_test")
-    classes = reduce(DataFrame.unionByName, [
-        build_classes(meta, counts, v, k).withColumn("vocabulary", F.lit(v)) for v in ("class", "global")])
+    classes = materialize(reduce(DataFrame.unionByName, [
+        build_classes(meta, counts, v, k).withColumn("vocabulary", F.lit(v)) for v in ("class", "global")]))
     keyed_counts = counts.select("*", F.explode(F.array(F.lit("class"), F.lit("global"))).alias("vocabulary"))
     return Model(classes=classes, term_counts=keyed_counts, keys=tuple(k + ["vocabulary"]))

@@ -5,7 +5,9 @@ document row carries the key of the model(s) it belongs to, and term counts
 are derived from one pass over the tokens (by subtracting a fold's own counts
 from the totals, or by accumulating deciles) rather than by re-tokenizing the
 corpus once per model.  The number of shuffles is fixed, whatever the number
-of models.
+of models.  As in a single fit, the per-model term counts and classes are
+stored once in the checkpoint folder: class statistics, scoring and the
+contingency tables all read them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from lexitally.operators import metrics
 from lexitally.operators.model import Model, build_classes
 from lexitally.operators.tokens import term_frequencies
 from lexitally.plans.common import split_corpus
+from lexitally.session import materialize
 
 N_FOLDS = 5
 SEEDS = list(range(1, 11))
@@ -62,11 +65,11 @@ def option_grid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     train_counts = by_flag.where(~F.col("is_test")).select(F.lit("train").alias("count_scope"), "label", "term", "n")
     all_counts = (by_flag.groupBy("label", "term").agg(F.sum("n").alias("n"))
                   .select(F.lit("all").alias("count_scope"), "label", "term", "n"))
-    counts = train_counts.unionByName(all_counts)
+    counts = materialize(train_counts.unionByName(all_counts))
     meta = docs.select("label", "is_test", F.explode(F.array(F.lit("train"), F.lit("all"))).alias("count_scope"))
-    classes = reduce(DataFrame.unionByName, [
+    classes = materialize(reduce(DataFrame.unionByName, [
         build_classes(meta, counts, v, ["count_scope"]).withColumn("vocabulary", F.lit(v))
-        for v in ("class", "global")])
+        for v in ("class", "global")]))
     keyed_counts = counts.select("*", F.explode(F.array(F.lit("class"), F.lit("global"))).alias("vocabulary"))
     model = Model(classes=classes, term_counts=keyed_counts, keys=("count_scope", "vocabulary"))
     test = docs.where(F.col("is_test")).select(
@@ -93,10 +96,11 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = list(range(N_FOLDS))
     by_fold = term_frequencies(docs, by=["doc_fold", "label"]).withColumnRenamed("doc_fold", "fold")
     totals = by_fold.groupBy("label", "term").agg(F.sum("n").alias("n"))
-    counts = _complement_counts(totals, by_fold, "fold", folds)
+    counts = materialize(_complement_counts(totals, by_fold, "fold", folds))
     meta = docs.select("label", "doc_fold", F.explode(F.array(*[F.lit(f) for f in folds])).alias("fold"))
     meta = meta.withColumn("is_test", F.col("doc_fold") == F.col("fold"))
-    model = Model(classes=build_classes(meta, counts, "class", ["fold"]), term_counts=counts, keys=("fold",))
+    model = Model(classes=materialize(build_classes(meta, counts, "class", ["fold"])), term_counts=counts,
+                  keys=("fold",))
     test = docs.select(F.col("doc_fold").alias("fold"), "doc_id", "label", "text")
     pairs = test.select("fold", "doc_id", "label").join(model.predict(test), ["fold", "doc_id"], "left")
     table = metrics.contingency(pairs, model.classes.select("fold", "label"), ["fold"])
@@ -119,10 +123,11 @@ def repeated_holdout_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = term_frequencies(docs, by=["label"])
     held = flagged.select("doc_id", "label", "text", F.explode("_test_seeds").alias("seed"))
     held_counts = term_frequencies(held, by=["seed", "label"])
-    counts = _complement_counts(totals, held_counts, "seed", SEEDS)
+    counts = materialize(_complement_counts(totals, held_counts, "seed", SEEDS))
     meta = flagged.select("label", "_test_seeds", F.explode(F.array(*[F.lit(s) for s in SEEDS])).alias("seed"))
     meta = meta.withColumn("is_test", F.array_contains("_test_seeds", F.col("seed")))
-    model = Model(classes=build_classes(meta, counts, "class", ["seed"]), term_counts=counts, keys=("seed",))
+    model = Model(classes=materialize(build_classes(meta, counts, "class", ["seed"])), term_counts=counts,
+                  keys=("seed",))
     pairs = held.select("seed", "doc_id", "label").join(model.predict(held), ["seed", "doc_id"], "left")
     table = metrics.contingency(pairs, model.classes.select("seed", "label"), ["seed"])
     return _summary(table, ["seed"]).select(
@@ -141,13 +146,15 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = list(range(1, CURVE_STEPS + 1))
     train = docs.where(~F.col("is_test"))
     by_decile = term_frequencies(train, by=["_decile", "label"])
-    counts = (by_decile.select(F.explode(F.sequence(F.col("_decile") + 1, F.lit(CURVE_STEPS))).alias("step"),
-                               "label", "term", "n")
-              .groupBy("step", "label", "term").agg(F.sum("n").alias("n")))
+    counts = materialize(
+        by_decile.select(F.explode(F.sequence(F.col("_decile") + 1, F.lit(CURVE_STEPS))).alias("step"),
+                         "label", "term", "n")
+        .groupBy("step", "label", "term").agg(F.sum("n").alias("n")))
     member_steps = F.when(F.col("is_test"), F.sequence(F.lit(1), F.lit(CURVE_STEPS))).otherwise(
         F.sequence(F.col("_decile") + 1, F.lit(CURVE_STEPS)))
     meta = docs.select("label", "is_test", F.explode(member_steps).alias("step"))
-    model = Model(classes=build_classes(meta, counts, "class", ["step"]), term_counts=counts, keys=("step",))
+    model = Model(classes=materialize(build_classes(meta, counts, "class", ["step"])), term_counts=counts,
+                  keys=("step",))
     test = docs.where(F.col("is_test")).select(
         "doc_id", "label", "text", F.explode(F.array(*[F.lit(s) for s in steps])).alias("step"))
     pairs = test.select("step", "doc_id", "label").join(model.predict(test), ["step", "doc_id"], "left")
