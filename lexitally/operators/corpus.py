@@ -35,7 +35,10 @@ def current_corpus(export: DataFrame, columns=None) -> DataFrame:
     kept), so a job that needs only labels never reads or shuffles the text.
     """
     wanted = [c for c in EXPORT_COLUMNS if columns is None or c in columns or c in ("doc_id", "revision")]
-    return latest_by_key(export.select(*wanted), "doc_id", ["revision"])
+    # A row without a doc_id names no document.  Filtering it here also makes every
+    # read of the corpus in one plan the same subtree, so its shuffle is reused.
+    rows = export.select(*wanted).where(F.col("doc_id").isNotNull())
+    return latest_by_key(rows, "doc_id", ["revision"])
 
 
 def upsert_corpus(existing: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -37,11 +37,20 @@ def held_out(split_docs: DataFrame) -> DataFrame:
     return split_docs.where(F.col("is_test"))
 
 
+def labelled_predictions(model: Model, docs: DataFrame, tokenizer="whitespace", ids=("doc_id",)) -> DataFrame:
+    """(model keys..., ids..., label, predicted) for documents with a non-NULL ``label``.
+
+    The true label rides along as an id column of the scoring, so the
+    documents are read once for both sides of the pair and no join is needed.
+    """
+    renamed = docs.withColumnRenamed("label", "_true_label")
+    return (model.predict(renamed, tokenizer, ids=(*ids, "_true_label"))
+            .withColumnRenamed("_true_label", "label"))
+
+
 def holdout_pairs(model: Model, split_docs: DataFrame, tokenizer: str = "whitespace") -> DataFrame:
     """(doc_id, label, predicted) for every held-out document."""
-    test = held_out(split_docs)
-    predicted = model.predict(test, tokenizer)
-    return test.select("doc_id", "label").join(predicted, "doc_id", "left")
+    return labelled_predictions(model, held_out(split_docs), tokenizer).select("doc_id", "label", "predicted")
 
 
 def lang_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lexitally.functions.ratios import ratio
 from lexitally.operators import metrics, stats
 from lexitally.operators.model import Model, build_classes, fit as fit_model
 from lexitally.operators.split import holdout_split
-from lexitally.plans.common import held_out, holdout_pairs, lang_documents, split_corpus
+from lexitally.plans.common import held_out, holdout_pairs, labelled_predictions, lang_documents, split_corpus
 from lexitally.session import materialize
 from lexitally.sources.tables import read_table
 
@@ -188,9 +188,7 @@ def evaluate_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     test = held_out(docs)
     test_keyed = test.select("target", "doc_id", "label", "text", F.explode(F.array(
         F.lit("class"), F.lit("global"))).alias("vocabulary"))
-    predicted = model.predict(test_keyed, ids=("doc_id",))
-    pairs = test_keyed.select("target", "vocabulary", "doc_id", "label").join(
-        predicted, ["target", "vocabulary", "doc_id"], "left")
+    pairs = labelled_predictions(model, test_keyed)
     report = metrics.averages_report(pairs, model.classes, keys=["target", "vocabulary"])
     guess = constant_guess(docs, keys=["target"]).select("target", F.col("accuracy").alias("constant_accuracy"))
     return (report.join(guess, "target", "left")

@@ -21,7 +21,7 @@ from lexitally.functions.text import hash_bucket
 from lexitally.operators import metrics
 from lexitally.operators.model import Model, build_classes
 from lexitally.operators.tokens import term_frequencies
-from lexitally.plans.common import split_corpus
+from lexitally.plans.common import labelled_predictions, split_corpus
 from lexitally.session import materialize
 
 N_FOLDS = 5
@@ -78,8 +78,7 @@ def option_grid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     test = test.select("*", F.explode(F.array(F.lit("class"), F.lit("global"))).alias("vocabulary"))
     test = test.select("*", F.explode(F.array(F.lit("whitespace"), F.lit("line"))).alias("tokenizer"))
     keys = ["vocabulary", "count_scope", "tokenizer"]
-    predicted = model.predict(test, tokenizer=F.col("tokenizer"), ids=("tokenizer", "doc_id"))
-    pairs = test.select(*keys, "doc_id", "label").join(predicted, [*keys, "doc_id"], "left")
+    pairs = labelled_predictions(model, test, tokenizer=F.col("tokenizer"), ids=("tokenizer", "doc_id"))
     classes_by_key = model.classes.select("vocabulary", "count_scope", "label").select(
         "*", F.explode(F.array(F.lit("whitespace"), F.lit("line"))).alias("tokenizer"))
     table = metrics.contingency(pairs, classes_by_key, keys)
@@ -102,7 +101,7 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Model(classes=materialize(build_classes(meta, counts, "class", ["fold"])), term_counts=counts,
                   keys=("fold",))
     test = docs.select(F.col("doc_fold").alias("fold"), "doc_id", "label", "text")
-    pairs = test.select("fold", "doc_id", "label").join(model.predict(test), ["fold", "doc_id"], "left")
+    pairs = labelled_predictions(model, test)
     table = metrics.contingency(pairs, model.classes.select("fold", "label"), ["fold"])
     return _summary(table, ["fold"]).select(
         F.col("fold").cast("int"), "n_test", "n_correct", "macro_precision", "macro_recall", "macro_f1",
@@ -128,7 +127,7 @@ def repeated_holdout_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = meta.withColumn("is_test", F.array_contains("_test_seeds", F.col("seed")))
     model = Model(classes=materialize(build_classes(meta, counts, "class", ["seed"])), term_counts=counts,
                   keys=("seed",))
-    pairs = held.select("seed", "doc_id", "label").join(model.predict(held), ["seed", "doc_id"], "left")
+    pairs = labelled_predictions(model, held)
     table = metrics.contingency(pairs, model.classes.select("seed", "label"), ["seed"])
     return _summary(table, ["seed"]).select(
         F.col("seed").cast("int"), "n_test", "n_correct", "macro_f1", "micro_f1")
@@ -157,7 +156,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                   keys=("step",))
     test = docs.where(F.col("is_test")).select(
         "doc_id", "label", "text", F.explode(F.array(*[F.lit(s) for s in steps])).alias("step"))
-    pairs = test.select("step", "doc_id", "label").join(model.predict(test), ["step", "doc_id"], "left")
+    pairs = labelled_predictions(model, test)
     table = metrics.contingency(pairs, model.classes.select("step", "label"), ["step"])
     n_train = model.classes.groupBy("step").agg(F.sum("n_train").cast("long").alias("n_train"))
     return (_summary(table, ["step"]).join(n_train, "step", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lexitally.operators import metrics, stats
 from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model, path_exists
 from lexitally.operators.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, holdout_split
+from lexitally.plans.common import labelled_predictions
 from lexitally.session import new_work_dir
 from lexitally.sources import corpus_tree
 from lexitally.sources.count_files import write_count_folders
@@ -83,7 +84,7 @@ def evaluate_corpus(model: Model, docs: DataFrame, tokenizer: str = "whitespace"
     """(pairs, contingency) for the documents of the model's test manifest that still exist."""
     test_ids = model.split.where(F.col("is_test")).select("doc_id")
     test = docs.join(test_ids, "doc_id", "left_semi")
-    pairs = test.select("doc_id", "label").join(model.predict(test, tokenizer), "doc_id", "left")
+    pairs = labelled_predictions(model, test, tokenizer).select("doc_id", "label", "predicted")
     return pairs, metrics.contingency(pairs, model.classes)
 
 
@@ -126,5 +127,5 @@ def reference_random_split_evaluation(spark: SparkSession, data_dir: str) -> Dat
     split = holdout_split(docs, seed=secrets.randbelow(2**31), caller_split=None)
     model = fit_model(split, count_scope="all")
     test = split.where(F.col("is_test"))
-    pairs = test.select("doc_id", "label").join(model.predict(test, "line"), "doc_id", "left")
+    pairs = labelled_predictions(model, test, "line").select("doc_id", "label", "predicted")
     return metrics.averages_report(pairs, model.classes)
