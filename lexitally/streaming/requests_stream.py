@@ -1,27 +1,27 @@
 """Streaming classification of requests and the streams derived from its predictions.
 
-Requests are read as a stream of Parquet files with a declared schema.  Each
-request is classified once: a keyed state per ``request_id`` (a single flag,
-kept in the checkpointed state store) drops redeliveries that arrive in any
-later micro-batch, and within a micro-batch the earliest delivery of a
-request wins.  Scoring needs joins and aggregations that a streaming plan
-cannot hold, so each micro-batch is scored as a batch DataFrame inside
-``foreachBatch`` against a model saved once and read back, which keeps the
-model's lineage out of every batch.
+Requests are read as a stream of Parquet files with a declared schema and
+handled in ``foreachBatch``: scoring needs joins and aggregations that a
+streaming plan cannot hold, so each micro-batch is a batch DataFrame scored
+against a model saved once and read back, which keeps the model's lineage out
+of every batch.  Each request is classified once: within a micro-batch the
+earliest delivery of a request wins (one map-side combined aggregation), and
+requests already handled by an earlier micro-batch are removed by an anti
+join with the ids those batches recorded.  The id table is written per batch
+in overwrite mode and read only up to the current batch, so a replayed batch
+after a failure yields the same rows again, neither lost nor repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexitally.functions.ratios import ratio
 from lexitally.operators.model import Model, fit
-from lexitally.operators.requests import current_request_labels
+from lexitally.operators.requests import current_request_labels, first_deliveries
 from lexitally.plans.common import split_corpus
 from lexitally.session import new_work_dir
 from lexitally.sources.tables import SCHEMAS, stream_table
@@ -33,20 +33,10 @@ PREDICTION_SCHEMA = ("request_id bigint, channel string, sent_at timestamp, rece
 LATE_AFTER = "3 hours"
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of a request the first time it is seen, then nothing."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)
-
-
-def first_delivery_stream(requests: DataFrame) -> DataFrame:
-    """Streaming DataFrame of first deliveries only (exactly once per request_id)."""
-    return requests.groupBy("request_id").applyInPandasWithState(
-        _first_delivery, outputStructType=REQUEST_SCHEMA, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+def new_first_deliveries(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Earliest delivery of each request of ``batch`` that ``seen`` (request_id) does not hold yet."""
+    firsts = first_deliveries(batch).select(*[c.split()[0] for c in REQUEST_SCHEMA.split(", ")])
+    return firsts.join(seen, "request_id", "left_anti")
 
 
 def saved_default_model(spark: SparkSession, data_dir: str) -> Model:
@@ -62,15 +52,22 @@ def run_request_stream(spark: SparkSession, data_dir: str, model: Model,
     ``handle`` receives the batch's first deliveries with their prediction
     (the columns of PREDICTION_SCHEMA) and the batch id.
     """
-    firsts = first_delivery_stream(stream_table(spark, data_dir, "score_requests"))
+    requests = stream_table(spark, data_dir, "score_requests")
+    seen_table = f"{checkpoint.rstrip('/')}-seen"
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        predicted = model.predict(batch.select("request_id", "text"), ids=("request_id",))
-        scored = (batch.select("request_id", "channel", "sent_at", "received_at")
-                  .join(predicted, "request_id", "left"))
-        handle(scored, batch_id)
-
-    query = (firsts.writeStream.foreachBatch(score_batch)
+        seen = read_batches(spark, seen_table, "request_id bigint", before=batch_id).select("request_id")
+        firsts = new_first_deliveries(batch, seen).persist()
+        try:
+            write_batch(firsts.select("request_id"), seen_table, batch_id)
+            predicted = model.predict(firsts.select("request_id", "text"), ids=("request_id",))
+            scored = (firsts.select("request_id", "channel", "sent_at", "received_at")
+                      .join(predicted, "request_id", "left"))
+            handle(scored, batch_id)
+        finally:
+            firsts.unpersist()
+
+    query = (requests.writeStream.foreachBatch(score_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -172,4 +169,4 @@ def streaming_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["score_request_stream", "hourly_prediction_counts_stream", "streaming_accuracy_daily",
-           "score_requests_to", "first_delivery_stream"]
+           "score_requests_to", "new_first_deliveries"]
