@@ -57,8 +57,11 @@ class Model:
         """Classes that can be predicted: some training token and a positive denominator."""
         return self.classes.where((F.col("n_tokens") > 0) & (F.col("denominator") > 0))
 
-    def term_likelihoods(self) -> DataFrame:
-        """ln((n + 1) / D) per seen (label, term), plus the unseen charge -ln D of the class."""
+    def term_likelihoods(self, with_counts: bool = False) -> DataFrame:
+        """ln((n + 1) / D) per seen (label, term), plus the unseen charge -ln D of the class.
+
+        ``with_counts`` keeps the term count ``n`` as a last column.
+        """
         k = list(self.keys)
         d = self.candidates().select(*k, "label", F.log(F.col("denominator")).alias("log_d"))
         if stats.fits_broadcast(self.classes):
@@ -66,7 +69,7 @@ class Model:
         return (self.term_counts.join(d, [*k, "label"])
                 .select(*k, "label", "term",
                         (F.log1p(F.col("n")) - F.col("log_d")).alias("log_likelihood"),
-                        (-F.col("log_d")).alias("log_unseen")))
+                        (-F.col("log_d")).alias("log_unseen"), *(["n"] if with_counts else [])))
 
     def validate(self) -> "Model":
         """Raise if no class can be predicted.  Checkpoints the (small) classes table first."""

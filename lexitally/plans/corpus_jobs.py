@@ -124,7 +124,7 @@ def discriminative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     K rows) plus a scan of that array; no class pair is materialised.
     """
     model = fit(split_corpus(spark, data_dir))
-    lik = model.term_likelihoods().join(model.term_counts, ["label", "term"])
+    lik = model.term_likelihoods(with_counts=True)
     by_unseen = (model.candidates()
                  .agg(F.sort_array(F.collect_list(F.struct(
                      F.log(F.col("denominator")).alias("log_d"), F.col("label"))))

@@ -1,4 +1,5 @@
-"""Relabel transitions, suspect training labels and the calibration report on small built tables.
+"""Relabel transitions, suspect training labels, the calibration report and discriminative terms
+on small built tables.
 
 Each job is checked against a plain-Python version of what it computes.
 """
@@ -10,7 +11,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
-from lexitally.plans.corpus_jobs import relabel_transitions
+from lexitally.plans.corpus_jobs import discriminative_terms, relabel_transitions
 from lexitally.plans.evaluation_jobs import calibration_report, suspect_training_labels
 from lexitally.sources.tables import SCHEMAS, table_path
 
@@ -149,3 +150,40 @@ def test_calibration_report(spark, tmp_root):
     got = calibration_report(spark, folder).collect()
     assert_same_rows(got, expected)
     assert sum(r["n_docs"] for r in got) == 5
+
+
+def brute_discriminative(train, top=20):
+    counts = defaultdict(Counter)
+    for lab, text in train:
+        counts[lab].update((text or "").split())
+    denom = {c: sum(v.values()) + len(v) for c, v in counts.items()}
+    labels = [c for c in counts if denom[c] > 0]
+    out = []
+    for c in labels:
+        rows = []
+        for w, n in counts[c].items():
+            others = [math.log((counts[o][w] + 1) / denom[o]) for o in labels if o != c]
+            if others:
+                rows.append((math.log((n + 1) / denom[c]) - max(others), n, w))
+        rows.sort(key=lambda r: (-round(r[0], 9), -r[1], r[2]))
+        out += [(c, i + 1, w, n, ratio) for i, (ratio, n, w) in enumerate(rows[:top])]
+    return out
+
+
+def test_discriminative_terms(spark, tmp_root):
+    words = [f"w{i:02d}" for i in range(30)]
+    rows = [
+        (1, 1, "a", " ".join(words[:25]) + " w00 w00 w01", False, "crawl"),
+        (2, 1, "a", " ".join(words[5:28]), False, "crawl"),
+        (3, 1, "b", " ".join(words[10:30]) + " w29 w29", False, "crawl"),
+        (4, 1, "b", "w10 w11 shared", False, "crawl"),
+        (5, 1, "c", "shared only", False, "crawl"),
+        (6, 1, "d", "w03 w04", True, "crawl"),          # only held out: no denominator
+        (7, 1, "c", "", False, "crawl"),                # empty text
+    ]
+    folder = write_export(spark, tmp_root, rows)
+    docs = current_labelled(rows)
+    train = [(lab, text) for lab, text, is_test, _ in docs.values() if not is_test]
+    got = discriminative_terms(spark, folder).collect()
+    assert_same_rows(got, brute_discriminative(train))
+    assert max(r["rank"] for r in got) == 20
