@@ -30,16 +30,32 @@ CURVE_STEPS = 10
 CURVE_SEED = 7
 
 
-def _complement_counts(totals: DataFrame, excluded: DataFrame, key: str, key_values: list) -> DataFrame:
+def _complement_counts(totals: DataFrame | None, excluded: DataFrame, key: str, key_values: list) -> DataFrame:
     """Per model key k: total counts minus the counts of the documents model k leaves out.
 
-    ``totals`` is (label, term, n) over all documents and ``excluded`` is
-    (key, label, term, n) over the left-out documents of each model.
+    ``excluded`` is (key, label, term, n) over the left-out documents of each
+    model and ``totals`` is (label, term, n) over all documents; ``None``
+    means the left-out sets partition the corpus, so the totals are their
+    sum.  One hash aggregation per (label, term) sums the total and the
+    left-out count of each model (one column per key value, a short fixed
+    list), and each model's count follows from it: no join, and the term
+    table is shuffled once whatever the number of models.
     """
-    per_key = totals.select(F.explode(F.array(*[F.lit(v) for v in key_values])).alias(key),
-                            "label", "term", "n")
-    return (per_key.join(excluded.withColumnRenamed("n", "_out"), [key, "label", "term"], "left")
-            .select(key, "label", "term", (F.col("n") - F.coalesce("_out", F.lit(0))).alias("n"))
+    rows = excluded.select(key, "label", "term", "n")
+    if totals is None:
+        total = F.sum("n")
+    else:
+        rows = rows.unionByName(totals.select(F.lit(None).cast(rows.schema[key].dataType).alias(key),
+                                              "label", "term", "n"))
+        total = F.sum(F.when(F.col(key).isNull(), F.col("n")))
+    outs = [F.sum(F.when(F.col(key) == F.lit(v), F.col("n"))).alias(f"_out{i}") for i, v in enumerate(key_values)]
+    per_term = rows.groupBy("label", "term").agg(total.alias("_total"), *outs)
+    per_model = F.array(*[F.struct(F.lit(v).alias(key), F.coalesce(F.col(f"_out{i}"), F.lit(0)).alias("out"))
+                          for i, v in enumerate(key_values)])
+    return (per_term.where(F.col("_total").isNotNull())
+            .select("label", "term", "_total", F.explode(per_model).alias("_m"))
+            .select(F.col(f"_m.{key}").alias(key), "label", "term",
+                    (F.col("_total") - F.col("_m.out")).cast("long").alias("n"))
             .where(F.col("n") > 0))
 
 
@@ -94,8 +110,7 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("doc_fold", (hash_bucket("doc_id", 42) % N_FOLDS).cast("int")))
     folds = list(range(N_FOLDS))
     by_fold = term_frequencies(docs, by=["doc_fold", "label"]).withColumnRenamed("doc_fold", "fold")
-    totals = by_fold.groupBy("label", "term").agg(F.sum("n").alias("n"))
-    counts = materialize(_complement_counts(totals, by_fold, "fold", folds))
+    counts = materialize(_complement_counts(None, by_fold, "fold", folds))
     meta = docs.select("label", "doc_fold", F.explode(F.array(*[F.lit(f) for f in folds])).alias("fold"))
     meta = meta.withColumn("is_test", F.col("doc_fold") == F.col("fold"))
     model = Model(classes=materialize(build_classes(meta, counts, "class", ["fold"])), term_counts=counts,
