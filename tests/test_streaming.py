@@ -10,6 +10,7 @@ import tempfile
 from lexitally.operators.model import fit
 from lexitally.sources.tables import SCHEMAS
 from lexitally.streaming import maintain_term_counts, score_requests_to
+from lexitally.streaming.requests_stream import new_first_deliveries
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -80,3 +81,18 @@ def test_incremental_term_counts_follow_relabels(spark, tmp_root):
                 ("other", "Tokyo"): 3, ("other", "Japan"): 1, ("other", "Chinese"): 2, ("other", "Macao"): 1}
     assert got == expected
     assert all(n > 0 for n in got.values())
+
+
+def test_new_first_deliveries_keep_earliest_and_skip_handled(spark):
+    schema = SCHEMAS["score_requests"]
+    batch = spark.createDataFrame([
+        (1, "web", "a b", at(0), at(9)), (1, "web", "a b", at(0), at(3)),   # later copy first
+        (1, "web", "a b", at(0), at(3)),                                     # exact repeat
+        (2, "mobile", "c", at(1), at(2)),                                    # handled by an earlier batch
+        (3, "email", None, None, at(4)),                                     # no text, no sending time
+    ], schema)
+    seen = spark.createDataFrame([(2,)], "request_id bigint")
+    rows = {r.request_id: r for r in new_first_deliveries(batch, seen).collect()}
+    assert sorted(rows) == [1, 3]
+    assert rows[1].received_at == at(3)
+    assert rows[3].text is None
