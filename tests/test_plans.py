@@ -1,7 +1,9 @@
-"""Physical plans: column pruning at the scan, no Python in the model hot path, no cross joins."""
+"""Physical plans: column pruning at the scan, no Python in the model hot path, no cross joins,
+and the same results when per-class tables are too large to broadcast."""
 
+from lexitally.operators import stats
 from lexitally.operators.model import fit
-from lexitally.plans import corpus_jobs, model_jobs, tree_jobs
+from lexitally.plans import corpus_jobs, experiment_jobs, model_jobs, tree_jobs
 from lexitally.plans.common import holdout_pairs, lang_documents
 
 from conftest import data_dir
@@ -34,3 +36,13 @@ def test_no_cross_joins_in_jobs(spark):
     for job in (corpus_jobs.vocabulary_overlap, corpus_jobs.discriminative_terms, model_jobs.score):
         text = plan_text(job(spark, data_dir("sf0.001")))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_large_class_tables_fall_back_to_shuffle_joins(spark, monkeypatch):
+    docs = lang_documents(spark, data_dir("sf0.001"))
+    model = fit(docs)
+    broadcast_rows = sorted(model.term_likelihoods().collect())
+    broadcast_folds = sorted(experiment_jobs.kfold_cross_validation(spark, data_dir("sf0.001")).collect())
+    monkeypatch.setattr(stats, "fits_broadcast", lambda *args, **kwargs: False)
+    assert sorted(model.term_likelihoods().collect()) == broadcast_rows
+    assert sorted(experiment_jobs.kfold_cross_validation(spark, data_dir("sf0.001")).collect()) == broadcast_folds
