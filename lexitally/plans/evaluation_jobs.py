@@ -58,11 +58,13 @@ def wrong_with_gap(model: Model, docs: DataFrame) -> DataFrame:
     gap = log_score of the predicted class minus that of the true class; it is
     NULL when the true class has no score (a class that cannot be predicted).
     """
-    ranked = model.scores_per_document(docs)
+    # The true label and the feed ride along as one id column of the scoring, so the documents
+    # are read once; packed in a struct, a NULL feed still matches itself in the join.
+    carried = docs.select("doc_id", F.struct("label", "source").alias("_carry"), "text")
+    ranked = model.scores_per_document(carried, ids=("doc_id", "_carry"))
     best = F.array_min(F.transform("_scores", lambda s: F.struct(
         (-F.round(s["log_score"], 6)).alias("neg"), s["label"].alias("label"), s["log_score"].alias("score"))))
-    scored = ranked.select("doc_id", "_scores", best.alias("best"))
-    joined = docs.select("doc_id", "label", "source").join(scored, "doc_id", "left")
+    joined = ranked.select("doc_id", "_carry.label", "_carry.source", "_scores", best.alias("best"))
     true_score = F.filter("_scores", lambda s: s["label"] == F.col("label"))
     return (joined.where(F.col("best.label") != F.col("label"))
             .select("doc_id", "label", F.col("best.label").alias("predicted"), "source",
