@@ -12,11 +12,12 @@ that can't reach the bound any more are discarded.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm.components import connected_components
@@ -31,8 +32,8 @@ MIN_PERCENT = 75
 # Buckets in which shingles are counted to tell common ones from rare ones.
 SKETCH_BITS = 21
 SKETCH_PARTS = 32
-# Bits of a parity bitmap; the more, the longer the texts that it tells apart.
-PARITY_BITS = 1024
+# Fewest bits of a parity bitmap; larger sets have about twice as many bits as shingles.
+LEAST_PARITY_BITS = 256
 # Columns with more rows than this tie them to one of them instead of pairing all.
 PAIRED_ROWS = 32
 # A cluster with more shingles or rows is multiplied in several blocks of rows.
@@ -72,11 +73,19 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _parity(shingles: np.ndarray) -> list[int]:
-    """Per bit, whether an odd number of shingles falls on it."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    """Per bit, whether an odd number of shingles falls on it; the number of bits is a power of two."""
+    n_bits = max(LEAST_PARITY_BITS, 1 << int(2 * len(shingles) - 1).bit_length())
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (n_bits - 1), minlength=n_bits) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _folded(parity: Column, size: Column) -> Column:
+    """A parity bitmap with its upper half folded onto the lower one if it is longer than ``size``."""
+    half = (F.size(parity) / 2).cast("int")
+    return F.when(F.size(parity) > size, F.zip_with(
+        F.slice(parity, F.lit(1), half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(parity)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text, then the task's counts of all shingles in parts."""
     schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
@@ -99,7 +108,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(parities, pa.list_(pa.int64())), pa.array(none, pa.int32()), pa.array(none, pa.binary())], schema=schema)
     if counts.any():
         none = [None] * SKETCH_PARTS
-        parts = [part.tobytes() for part in np.split(counts, SKETCH_PARTS)]
+        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, SKETCH_PARTS)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(none, t) for t in schema.types[:4]] + [pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts)], schema=schema)
 
@@ -117,11 +126,11 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = np.frombuffer(counts.as_buffer(), np.uint32)
+            own = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
             totals[part] = totals[part] + own if part in totals else own
     if totals:
         yield pa.RecordBatch.from_pydict({"part": pa.array(list(totals), pa.int32()),
-                                          "counts": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
+                                          "counts": pa.array([zlib.compress(t.tobytes(), 1) for t in totals.values()], pa.binary())})
 
 
 def _commonness(sketch: DataFrame) -> np.ndarray:
@@ -134,7 +143,7 @@ def _commonness(sketch: DataFrame) -> np.ndarray:
     merged = partial.repartition(SKETCH_PARTS, "part").mapInArrow(_add_counts, "part int, counts binary")
     counts = np.zeros((SKETCH_PARTS, (1 << SKETCH_BITS) // SKETCH_PARTS), dtype=np.float64)
     for row in merged.collect():
-        counts[row.part] = np.frombuffer(row.counts, np.uint32)
+        counts[row.part] = np.frombuffer(zlib.decompress(row.counts), np.uint32)
     counts = counts.ravel()
     usual = np.median(counts)
     excess = counts - usual - 6 * np.sqrt(usual + 1)
@@ -307,8 +316,10 @@ def _candidate_pairs(texts: DataFrame, info: DataFrame, levels: np.ndarray, perc
     for side in ("a", "b"):
         met = met.join(sides.select(F.col("node").alias(side), F.struct("n", "parity").alias(f"{side}_info")), side)
     total = F.col("a_info.n") + F.col("b_info.n")
-    apart = F.aggregate(F.zip_with("a_info.parity", "b_info.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
+    shorter = F.least(F.size("a_info.parity"), F.size("b_info.parity"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("a_info.parity"), shorter), _folded(F.col("b_info.parity"), shorter), lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
                         F.lit(0).cast("long"), lambda x, y: x + y)
+    # Sets of similar sizes have bitmaps that differ by one doubling at most.
     similar_sizes = 100 * F.least("a_info.n", "b_info.n") >= percent * F.greatest("a_info.n", "b_info.n")
     return met.where(F.col("tied") | (similar_sizes & (apart * (100 + percent) <= total * (100 - percent)))).select("a", "b")
 
