@@ -30,12 +30,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
 # Buckets in which shingles are counted to tell common ones from rare ones.
-SKETCH_BITS = 21
+SKETCH_BITS = 22
 SKETCH_PARTS = 32
 # Fewest bits of a parity bitmap; larger sets have about twice as many bits as shingles.
 LEAST_PARITY_BITS = 256
-# Columns with more rows than this tie them to one of them instead of pairing all.
-PAIRED_ROWS = 32
 # A cluster with more shingles or rows is multiplied in several blocks of rows.
 BLOCK_SHINGLES, BLOCK_ROWS = 1 << 20, 1000
 BLOCK_COLUMNS = 4096
@@ -98,7 +96,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(shingles))
             parities.append(_parity(shingles) if len(shingles) else None)
             pending.append(shingles)
-            if len(pending) == 1000:
+            if len(pending) == 4000:
                 _count(counts, pending)
                 pending = []
         _count(counts, pending)
@@ -133,8 +131,9 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "counts": pa.array([zlib.compress(t.tobytes(), 1) for t in totals.values()], pa.binary())})
 
 
-def _commonness(sketch: DataFrame) -> np.ndarray:
-    """Level per bucket: 0 for buckets filled by chance alone, else the higher the fuller.
+def _commonness(sketch: DataFrame) -> tuple[np.ndarray, int]:
+    """Level per bucket, 0 for buckets filled by chance alone, else the higher the fuller;
+    and how many rows a column of level 0 may have.
 
     The counts have a fixed size whatever the input's.  They only decide the
     order of columns, so a rough count costs time but never a result.
@@ -146,8 +145,10 @@ def _commonness(sketch: DataFrame) -> np.ndarray:
         counts[row.part] = np.frombuffer(zlib.decompress(row.counts), np.uint32)
     counts = counts.ravel()
     usual = np.median(counts)
-    excess = counts - usual - 6 * np.sqrt(usual + 1)
-    return np.where(excess > 0, np.ceil(2 * np.log2(np.maximum(excess, 0) + 2)), 0).clip(0, 63).astype(np.uint8)
+    chance = 6 * np.sqrt(usual + 1)
+    excess = counts - usual - chance
+    levels = np.where(excess > 0, np.ceil(2 * np.log2(np.maximum(excess, 0) + 2)), 0).clip(0, 63).astype(np.uint8)
+    return levels, int(2 * chance) + 16
 
 
 def _prefix_lengths(n: int, percent: int) -> tuple[int, int]:
@@ -179,49 +180,52 @@ def _postings(levels: np.ndarray, percent: int):
     return emit
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that share a column, from postings sorted by column.
+def _meetings(paired_rows: int):
+    """Mapper from postings sorted by column to pairs of rows that share one: (a, b, tied).
 
-    All pairs with one flag off at least in columns of up to ``PAIRED_ROWS``
-    rows; in longer ones each row is tied to the first (``tied``).
+    Columns of up to ``paired_rows`` rows give all pairs in which a flag is off;
+    in longer ones, only near-duplicate families are left, and each row is tied
+    to the column's first.
     """
-    keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hub: tuple[int, int] | None = None
-    for batch in _with_end(batches):
-        if batch is not None:
-            keys = np.concatenate([keys, batch.column(0).to_numpy()])
-            nodes = np.concatenate([nodes, batch.column(1).to_numpy()])
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        sizes = np.diff(np.append(starts, len(keys)))
-        if batch is not None and len(sizes) and sizes[-1] <= PAIRED_ROWS and not (hub and hub[0] == keys[-1]):
-            open_from = int(starts[-1])
-            starts, sizes = starts[:-1], sizes[:-1]
-        else:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        hub: tuple[int, int] | None = None
+        for batch in _with_end(batches):
+            if batch is not None:
+                keys = np.concatenate([keys, batch.column(0).to_numpy()])
+                nodes = np.concatenate([nodes, batch.column(1).to_numpy()])
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+            sizes = np.diff(np.append(starts, len(keys)))
+            # The last column may go on in the next batch; keep it unless it is a long one already.
             open_from = len(keys)
-        left, right, tied = [], [], []
-        if hub and len(starts) and keys[0] == hub[0]:
-            rest = nodes[:sizes[0]]
-            left, right, tied = [np.full(len(rest), hub[1])], [rest], [np.ones(len(rest), bool)]
-            starts, sizes = starts[1:], sizes[1:]
-        for size in np.unique(sizes[sizes > 1]).tolist():
-            first = starts[sizes == size]
-            if size > PAIRED_ROWS:
-                i, j = np.zeros(size - 1, np.int64), np.arange(1, size)
-            else:
-                i, j = np.triu_indices(size, 1)
-            a, b = nodes[(first[:, None] + i).ravel()], nodes[(first[:, None] + j).ravel()]
-            if size <= PAIRED_ROWS:
-                useful = ((a & 1) == 0) | ((b & 1) == 0)
-                a, b = a[useful], b[useful]
-            left.append(a), right.append(b), tied.append(np.full(len(a), size > PAIRED_ROWS))
-        if open_from == len(keys) and len(sizes) and sizes[-1] > PAIRED_ROWS:
-            hub = int(keys[-1]), int(nodes[starts[-1]])
-        keys, nodes = keys[open_from:], nodes[open_from:]
-        if left:
-            a, b, tie = np.concatenate(left) & ~1, np.concatenate(right) & ~1, np.concatenate(tied)
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), tie], axis=1)[a != b], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy()),
-                                              pa.array(pairs[:, 2] > 0)], names=["a", "b", "tied"])
+            if batch is not None and len(sizes) and sizes[-1] <= paired_rows and not (hub and hub[0] == keys[-1]):
+                open_from = int(starts[-1])
+                starts, sizes = starts[:-1], sizes[:-1]
+            found = []
+            if hub and len(starts) and keys[0] == hub[0]:
+                rest = nodes[:sizes[0]]
+                found.append((np.full(len(rest), hub[1]), rest, np.ones(len(rest), np.int64)))
+                starts, sizes = starts[1:], sizes[1:]
+            for size in np.unique(sizes[sizes > 1]).tolist():
+                first = starts[sizes == size][:, None]
+                if size > paired_rows:
+                    a, b = nodes[(first + np.zeros(size - 1, np.int64)).ravel()], nodes[(first + np.arange(1, size)).ravel()]
+                    found.append((a, b, np.ones(len(a), np.int64)))
+                else:
+                    i, j = np.triu_indices(size, 1)
+                    a, b = nodes[(first + i).ravel()], nodes[(first + j).ravel()]
+                    useful = (a & b & 1) == 0
+                    found.append((a[useful], b[useful], np.zeros(int(useful.sum()), np.int64)))
+            if open_from == len(keys) and len(sizes) and sizes[-1] > paired_rows:
+                hub = int(keys[-1]), int(nodes[starts[-1]])
+            keys, nodes = keys[open_from:], nodes[open_from:]
+            if found:
+                a, b, tied = (np.concatenate(part) for part in zip(*found))
+                a, b = np.minimum(a & ~1, b & ~1), np.maximum(a & ~1, b & ~1)
+                pairs = np.unique(np.stack([a, b, tied])[:, a != b], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(pairs[2] > 0)],
+                                                 names=["a", "b", "tied"])
+    return meet
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -307,11 +311,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, pa.array([sets[i] for i in same], pa.list_(pa.int64()))], names=names)
 
 
-def _candidate_pairs(texts: DataFrame, info: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+def _candidate_pairs(texts: DataFrame, info: DataFrame, levels: np.ndarray, paired_rows: int, percent: int) -> DataFrame:
     """Pairs of nodes that may be similar: they share a column of their prefixes and pass the size bounds."""
     postings = texts.mapInArrow(_postings(levels, percent), "column bigint, node bigint")
     ordered = postings.repartition("column").sortWithinPartitions("column", "node")
-    met = ordered.mapInArrow(_meetings, "a bigint, b bigint, tied boolean").groupBy("a", "b").agg(F.max("tied").alias("tied"))
+    met = ordered.mapInArrow(_meetings(paired_rows), "a bigint, b bigint, tied boolean").groupBy("a", "b").agg(F.max("tied").alias("tied"))
     sides = info.select("node", "n", "parity")
     for side in ("a", "b"):
         met = met.join(sides.select(F.col("node").alias(side), F.struct("n", "parity").alias(f"{side}_info")), side)
@@ -356,12 +360,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = materialize(docs.mapInArrow(_describe, _INFO))
     info = described.where("part is null").select("doc_id", "node", "n", "parity")
-    levels = _commonness(described.where("part is not null").select("part", "counts"))
+    levels, paired_rows = _commonness(described.where("part is not null").select("part", "counts"))
     nodes = info.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity"))
     nodes = materialize(nodes)
 
-    pairs = _candidate_pairs(docs.select("text"), nodes, levels, percent)
+    pairs = _candidate_pairs(docs.select("text"), nodes, levels, paired_rows, percent)
     ties = _similar_pairs(docs, nodes, connected_components(pairs), percent)
     whole = ties.where("not split").select(F.col("a").alias("node"), F.col("b").alias("component"))
     split = ties.where("split").select("a", "b")
