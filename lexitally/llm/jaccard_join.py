@@ -316,16 +316,21 @@ def _candidate_pairs(texts: DataFrame, info: DataFrame, levels: np.ndarray, pair
     postings = texts.mapInArrow(_postings(levels, percent), "column bigint, node bigint")
     ordered = postings.repartition("column").sortWithinPartitions("column", "node")
     met = ordered.mapInArrow(_meetings(paired_rows), "a bigint, b bigint, tied boolean").groupBy("a", "b").agg(F.max("tied").alias("tied"))
-    sides = info.select("node", "n", "parity")
+    met = materialize(met)
+    # Sizes rule out most pairs, so the wide bitmaps are joined to the rest only.
     for side in ("a", "b"):
-        met = met.join(sides.select(F.col("node").alias(side), F.struct("n", "parity").alias(f"{side}_info")), side)
-    total = F.col("a_info.n") + F.col("b_info.n")
-    shorter = F.least(F.size("a_info.parity"), F.size("b_info.parity"))
-    apart = F.aggregate(F.zip_with(_folded(F.col("a_info.parity"), shorter), _folded(F.col("b_info.parity"), shorter), lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
-                        F.lit(0).cast("long"), lambda x, y: x + y)
+        met = met.join(info.select(F.col("node").alias(side), F.col("n").alias(f"{side}_n")), side)
+    met = met.where(F.col("tied") | (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")))
+    near = met.where("not tied")
+    for side in ("a", "b"):
+        near = near.join(info.select(F.col("node").alias(side), F.col("parity").alias(f"{side}_parity")), side)
     # Sets of similar sizes have bitmaps that differ by one doubling at most.
-    similar_sizes = 100 * F.least("a_info.n", "b_info.n") >= percent * F.greatest("a_info.n", "b_info.n")
-    return met.where(F.col("tied") | (similar_sizes & (apart * (100 + percent) <= total * (100 - percent)))).select("a", "b")
+    shorter = F.least(F.size("a_parity"), F.size("b_parity"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("a_parity"), shorter), _folded(F.col("b_parity"), shorter),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
+                        F.lit(0).cast("long"), lambda x, y: x + y)
+    near = near.where(apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent))
+    return met.where("tied").select("a", "b").union(near.select("a", "b"))
 
 
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
