@@ -49,10 +49,14 @@ def _profile(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(sizes), pa.array(list(vectors), pa.list_(pa.float64()))], names=["n", "vector"])
 
 
-def _nearest(vector: Column, centres: list[list[float]]) -> Column:
-    """Number of the centre most like a vector, from built-in functions."""
-    likeness = [F.aggregate(F.zip_with(vector, F.lit(c), lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y) for c in centres]
-    return F.array_position(F.array(*likeness), F.greatest(*likeness, F.lit(-2.0))).cast("int") - 1
+def _nearest(vector: Column | str, centres: np.ndarray) -> Column:
+    """Number of the centre most like a vector; 0 without any centre."""
+    @F.arrow_udf(LongType())
+    def nearest(vectors: pa.Array) -> pa.Array:
+        own = vectors.flatten().to_numpy().reshape(-1, _WIDTH)
+        return pa.array((own @ centres.T).argmax(axis=1) if len(centres) else np.zeros(len(own), np.int64))
+
+    return nearest(vector)
 
 
 def learn_topics(vectors: DataFrame, topics: int = TOPICS) -> np.ndarray:
@@ -133,10 +137,10 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     profiles = materialize(docs.select(F.col(source).alias("source"), F.col(lang).alias("lang"), _profile(text).alias("p"))
                            .select("source", "lang", "p.n", "p.vector"))
     centres = learn_topics(profiles)
-    assigned = profiles.withColumn("topic", _nearest(F.col("vector"), centres.tolist()) if len(centres) else F.lit(0))
+    assigned = profiles.withColumn("topic", _nearest("vector", centres))
     cells = materialize(assigned.groupBy("source", "lang", "topic").agg(F.sum("n").cast("double").alias("tokens")))
     raked = rake(cells, {margin: evened_shares(cells, margin) for margin in ("source", "lang", "topic")}, keep_share)
-    rates = raked.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").cast("long").alias("_topic"), F.col("rate").alias("_rate"))
+    rates = raked.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), F.col("rate").alias("_rate"))
     if fits_broadcast(rates):
         rates = F.broadcast(rates)
     joined = docs.withColumn("mix", described(text, centres)).join(
