@@ -65,6 +65,16 @@ def hash_bucket(key: Column | str, seed: int | Column, modulus: int = 10000) ->
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % F.lit(modulus)).cast("long")
 
 
+def utc_date(at: Column | str) -> Column:
+    """UTC date of an instant, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(_col(at), F.current_timezone()))
+
+
+def hour_start(at: Column | str) -> Column:
+    """Start of the UTC hour of an instant, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(at)) / 3600) * 3600)
+
+
 def decode_utf8(content: Column | str) -> Column:
     """Decode UTF-8 bytes, each ill-formed subsequence becoming one U+FFFD, one leading BOM dropped."""
     text = F.make_valid_utf8(_col(content).cast("string"))

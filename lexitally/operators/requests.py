@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import utc_date
+
 REQUEST_COLUMNS = ["request_id", "channel", "text", "sent_at", "received_at"]
 
 
@@ -52,7 +54,7 @@ def late_request_report(requests: DataFrame, late_after_seconds: int = 3600) ->
     """Per sending day and channel: requests, late ones, redelivered ones and the largest delay."""
     first = first_deliveries(requests)
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
-    return (first.select(F.to_date("sent_at").alias("day"), "channel", "n_deliveries", delay.alias("delay"))
+    return (first.select(utc_date("sent_at").alias("day"), "channel", "n_deliveries", delay.alias("delay"))
             .groupBy("day", "channel")
             .agg(F.count(F.lit(1)).alias("n_requests"),
                  F.count_if(F.col("delay") > late_after_seconds).alias("n_late"),

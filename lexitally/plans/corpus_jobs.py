@@ -147,7 +147,7 @@ def discriminative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.greatest(F.when(F.col("t1.label") != F.col("s.label"), F.col("t1.l"))
                                .otherwise(F.col("t2.l")), F.col("u")).alias("other")))
     rows = rows.where(F.col("other").isNotNull()).withColumn("log_ratio", F.col("l") - F.col("other"))
-    w = Window.partitionBy("label").orderBy(F.col("log_ratio").desc(), F.col("n").desc(), F.col("term"))
+    w = Window.partitionBy("label").orderBy(F.round("log_ratio", 9).desc(), F.col("n").desc(), F.col("term"))
     return (rows.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= TOP_TERMS)
             .select("label", F.col("rank").cast("int"), "term", "n", "log_ratio"))
@@ -207,7 +207,7 @@ def approx_class_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = docs.select("label").distinct()
     terms = (docs.where(~F.col("is_test"))
              .select("label", F.explode(whitespace_tokens("text")).alias("term")))
-    est = terms.groupBy("label").agg(F.approx_count_distinct("term", rsd=0.005).alias("est"))
+    est = terms.groupBy("label").agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", 16)).alias("est"))
     return (labels.join(est, "label", "left")
             .select("label", F.coalesce(F.col("est"), F.lit(0)).cast("double").alias("n_terms_estimate")))
 

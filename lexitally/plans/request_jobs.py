@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import ratio
+from lexitally.functions.text import utc_date
 from lexitally.operators import metrics, requests as req
 from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model
 from lexitally.operators import stats
@@ -38,10 +39,10 @@ def late_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct requests per sending day (HyperLogLog++, 0.5% relative deviation)."""
+    """Estimated distinct requests per sending day (a HyperLogLog sketch that counts small days exactly)."""
     rows = read_table(spark, data_dir, "score_requests").where(F.col("sent_at").isNotNull())
-    return (rows.groupBy(F.to_date("sent_at").alias("day"))
-            .agg(F.approx_count_distinct("request_id", rsd=0.005).cast("double").alias("n_estimate")))
+    return (rows.groupBy(utc_date("sent_at").alias("day"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("request_id", 16)).cast("double").alias("n_estimate")))
 
 
 def _reviewed_pairs(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
@@ -110,7 +111,7 @@ def class_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = fit_model(split_corpus(spark, data_dir))
     preds = (request_predictions(spark, data_dir, model).where(F.col("sent_at").isNotNull())
-             .select(F.to_date(F.date_trunc("week", "sent_at")).alias("week_start"), "predicted"))
+             .select(F.to_date(F.date_trunc("week", utc_date("sent_at"))).alias("week_start"), "predicted"))
     weekly = preds.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_week"))
     per_class = preds.groupBy("week_start", F.col("predicted").alias("label")).agg(
         F.count(F.lit(1)).alias("n_predicted"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import ratio
+from lexitally.functions.text import hour_start, utc_date
 from lexitally.operators.model import Model, fit
 from lexitally.operators.requests import current_request_labels, first_deliveries
 from lexitally.plans.common import split_corpus
@@ -104,7 +105,7 @@ def hourly_prediction_counts_stream(spark: SparkSession, data_dir: str) -> DataF
 
     def handle(scored: DataFrame, batch_id: int) -> None:
         rows = (scored.where(F.col("sent_at").isNotNull())
-                .withColumn("window_start", F.date_trunc("hour", "sent_at"))
+                .withColumn("window_start", hour_start("sent_at"))
                 .withColumn("late", F.col("received_at") > F.col("window_start") + F.expr(f"INTERVAL {LATE_AFTER}")))
         write_batch(rows.where("late"), late_table, batch_id)
         counts = (rows.groupBy("window_start", "predicted")
@@ -130,39 +131,27 @@ def hourly_prediction_counts_stream(spark: SparkSession, data_dir: str) -> DataF
 
 
 def streaming_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily accuracy of stream predictions joined with the stream of reviewed outcomes.
-
-    The prediction table written by the request stream is itself read as a
-    stream and joined with the outcome stream on request_id.  Watermarks on
-    arrival and review times, with reviews accepted up to 60 days after a
-    request arrives, let the join drop the state of requests that can no
-    longer be reviewed.  Joined rows go to a batch table; the current review
-    of each request then decides the pair, as later reviews replace earlier ones.
+    """Daily accuracy of stream predictions against the stream of reviewed outcomes.
+
+    Both streams are stored as they arrive, and a request meets its reviews by
+    id in the stored tables.  So no review is lost because it came long after
+    its request, or before a request that was delivered late.  The current
+    review of each request decides the pair, as later ones replace earlier ones.
     """
     work = new_work_dir(spark, "accuracy-stream")
-    predictions = f"{work}/predictions"
+    predictions, reviews = f"{work}/predictions", f"{work}/reviews"
     score_requests_to(spark, data_dir, predictions, f"{work}/score-checkpoint")
-    preds = (spark.readStream.schema(PREDICTION_SCHEMA + ", batch_id bigint").parquet(predictions)
-             .withWatermark("received_at", "60 days").alias("p"))
-    outcomes = (stream_table(spark, data_dir, "request_outcomes")
-                .withWatermark("labelled_at", "60 days").alias("o"))
-    joined = preds.join(outcomes, F.expr(
-        "p.request_id = o.request_id AND o.labelled_at >= p.received_at - INTERVAL 1 DAY "
-        "AND o.labelled_at <= p.received_at + INTERVAL 60 DAYS"))
-    pairs_table = f"{work}/pairs"
-    pairs = joined.select(F.col("p.request_id").alias("request_id"), F.col("p.sent_at").alias("sent_at"),
-                          F.col("p.predicted").alias("predicted"), F.col("o.label").alias("label"),
-                          F.col("o.reviewer").alias("reviewer"), F.col("o.labelled_at").alias("labelled_at"))
-    query = (pairs.writeStream.foreachBatch(lambda df, bid: write_batch(df, pairs_table, bid))
-             .option("checkpointLocation", f"{work}/join-checkpoint").trigger(availableNow=True).start())
+    query = (stream_table(spark, data_dir, "request_outcomes").writeStream
+             .foreachBatch(lambda df, bid: write_batch(df, reviews, bid))
+             .option("checkpointLocation", f"{work}/review-checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    rows = read_batches(spark, pairs_table, "request_id bigint, sent_at timestamp, predicted string, "
-                                            "label string, reviewer string, labelled_at timestamp")
+    scored = read_batches(spark, predictions, PREDICTION_SCHEMA).select("request_id", "sent_at", "predicted")
+    rows = read_batches(spark, reviews, SCHEMAS["request_outcomes"]).join(scored, "request_id")
     current = current_request_labels(rows).where(F.col("label").isNotNull())
     per_request = rows.select("request_id", "sent_at", "predicted").distinct()
     return (current.select("request_id", "label").join(per_request, "request_id")
             .where(F.col("sent_at").isNotNull())
-            .groupBy(F.to_date("sent_at").alias("day"))
+            .groupBy(utc_date("sent_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_evaluated"),
                  F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"))
             .withColumn("accuracy", ratio("n_correct", "n_evaluated")))
