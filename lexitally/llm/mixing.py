@@ -63,9 +63,12 @@ def learn_topics(vectors: DataFrame, topics: int = TOPICS) -> np.ndarray:
     """Centres of spherical k-means over all profiles (column ``vector``).
 
     Each round sums the vectors per centre before anything is shuffled.  The
-    first centres are the profiles whose hashes come first.
+    first centres are the profiles whose hashes come first; only hashes are
+    shuffled to find them.
     """
-    start = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(topics).collect()
+    hashed = F.xxhash64("vector")
+    first = [r[0] for r in vectors.select(hashed.alias("hash")).distinct().orderBy("hash").limit(topics).collect()]
+    start = vectors.where(hashed.isin(first)).groupBy(hashed.alias("hash")).agg(F.min("vector").alias("vector")).orderBy("hash").collect()
     centres = np.array([r.vector for r in start]).reshape(-1, _WIDTH)
     for _ in range(TOPIC_ROUNDS if len(centres) else 0):
         def sums(batches, centres=centres):
@@ -109,13 +112,16 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
     ``cells`` has the margins' columns and ``tokens``; ``targets`` maps a margin to
     its (value, share).  Values without a target are dropped (rate 0), null is a
     value of its own, and a rate stops at 1: where a target asks for more tokens
-    than there are, all are kept.  Every few rounds are stored.
+    than there are, all are kept.  Every few rounds are stored.  Cells are far
+    fewer than documents; where they fit one task, no round shuffles them.
     """
     goal = cells.agg(F.sum("tokens") * F.lit(keep_share)).first()[0] or 0.0
     for margin, target in targets.items():
         share = target.select(F.col(margin).alias("_value"), F.col("share").alias(f"_{margin}_goal"))
         cells = cells.join(share, F.col(margin).eqNullSafe(F.col("_value")), "left").drop("_value")
     cells = materialize(cells.withColumn("rate", F.lit(float(keep_share))))
+    if fits_broadcast(cells):
+        cells = cells.coalesce(1)
     for done in range(1, rounds + 1):
         for margin in targets:
             cells = cells.withColumn("_now", F.sum(F.col("tokens") * F.col("rate")).over(Window.partitionBy(margin)))
