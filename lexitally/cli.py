@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators.model import CLASS_COLUMNS, Model
 from lexitally.operators import metrics
@@ -53,17 +53,25 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("model", help="output folder of a training run")
     evaluate.add_argument("--tokenizer", choices=("whitespace", "line"), default="whitespace",
                           help="split scored text on white space (default) or treat each line as a token")
+    evaluate.add_argument("--zero-division", type=float,
+                          help="value of a class's undefined precision or recall in the macro average (default: none, the average is null)")
     evaluate.add_argument("--report", help="folder to write the contingency table and averages to")
     evaluate.add_argument("--overwrite", action="store_true", help="replace an existing report")
     return parser
 
 
+def print_rows(table: DataFrame, order: str) -> None:
+    """Print every row, tab-separated under a header."""
+    print("\t".join(table.columns))
+    for row in table.orderBy(order).toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def run_count(spark: SparkSession, args) -> None:
     files = corpus_tree.scan_tree(spark, args.input, with_content=False)
     counts = tree_jobs.count_documents(files)
     tree_jobs.write_document_counts(counts, args.output, "overwrite" if args.overwrite else "errorifexists")
-    for row in counts.orderBy("label").collect():
-        print(f"{row.label}\t{row.n_docs}")
+    print_rows(counts, "label")
 
 
 def run_train(spark: SparkSession, args) -> None:
@@ -71,20 +79,20 @@ def run_train(spark: SparkSession, args) -> None:
     model = tree_jobs.train_corpus(docs, args.output, count_scope=args.count_scope, vocabulary=args.vocabulary,
                                    mode="overwrite" if args.overwrite else "errorifexists",
                                    seed=args.seed, test_fraction=args.test_fraction)
-    model.classes.select(*CLASS_COLUMNS).orderBy("label").show(truncate=False)
+    print_rows(model.classes.select(*CLASS_COLUMNS), "label")
 
 
 def run_evaluate(spark: SparkSession, args) -> None:
     model = Model.load(spark, f"{args.model.rstrip('/')}/model")
     docs = corpus_tree.document_rows(corpus_tree.scan_tree(spark, args.data))
     _, table = tree_jobs.evaluate_corpus(model, docs, args.tokenizer)
-    report = metrics.averages_from_table(table)
+    report = metrics.averages_from_table(table, zero_division=args.zero_division)
     if args.report:
         mode = "overwrite" if args.overwrite else "errorifexists"
         table.write.mode(mode).parquet(f"{args.report.rstrip('/')}/contingency")
         report.write.mode(mode).parquet(f"{args.report.rstrip('/')}/averages")
-    table.orderBy("label").show(1000, truncate=False)
-    report.orderBy("average").show(truncate=False)
+    print_rows(table, "label")
+    print_rows(report, "average")
 
 
 COMMANDS = {"count": run_count, "train": run_train, "evaluate": run_evaluate}

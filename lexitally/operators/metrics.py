@@ -3,7 +3,8 @@
 All tables are built from (label, predicted) pairs with a few aggregations
 whose outputs have one row per class (or per pair of classes), so their size
 is bounded by the number of classes, never by the number of documents.
-Zero denominators give NULL, never NaN or an error.
+Zero denominators give NULL, never NaN or an error, unless the caller names a
+value (``zero_division``) to put in their place.
 """
 
 from __future__ import annotations
@@ -62,15 +63,19 @@ def contingency_from_confusion(cm: DataFrame, classes: DataFrame | None = None,
                         (total - F.col("tp") - F.col("fp") - F.col("fn")).cast("long").alias("tn"))
 
 
-def per_class_metrics(table: DataFrame, keys=()) -> DataFrame:
+def _or_value(measure: F.Column, zero_division: float | None) -> F.Column:
+    return measure if zero_division is None else F.coalesce(measure, F.lit(float(zero_division)))
+
+
+def per_class_metrics(table: DataFrame, keys=(), zero_division: float | None = None) -> DataFrame:
     """Precision, recall, F1 and support of each class of a contingency table."""
     k = list(keys)
-    p = ratio("tp", F.col("tp") + F.col("fp"))
-    r = ratio("tp", F.col("tp") + F.col("fn"))
+    p = _or_value(ratio("tp", F.col("tp") + F.col("fp")), zero_division)
+    r = _or_value(ratio("tp", F.col("tp") + F.col("fn")), zero_division)
     return (table.select(*k, "label", p.alias("precision"), r.alias("recall"),
                          (F.col("tp") + F.col("fn")).cast("long").alias("support"))
             .select(*k, "label", "precision", "recall",
-                    f1_score("precision", "recall").alias("f1"), "support"))
+                    _or_value(f1_score("precision", "recall"), zero_division).alias("f1"), "support"))
 
 
 def _mean_or_null(c: str) -> F.Column:
@@ -78,15 +83,16 @@ def _mean_or_null(c: str) -> F.Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
-def macro_average(table: DataFrame, keys=()) -> DataFrame:
+def macro_average(table: DataFrame, keys=(), zero_division: float | None = None) -> DataFrame:
     """Unweighted means of per-class precision and recall; F1 is their harmonic mean.
 
     F1 here is the harmonic mean of the two means, not the mean of per-class F1.
+    Without ``zero_division`` a class never predicted makes the mean precision NULL.
     """
     k = list(keys)
-    means = (per_class_metrics(table, k).groupBy(*k)
+    means = (per_class_metrics(table, k, zero_division).groupBy(*k)
              .agg(_mean_or_null("precision").alias("precision"), _mean_or_null("recall").alias("recall")))
-    return means.select(*k, "precision", "recall", f1_score("precision", "recall").alias("f1"))
+    return means.select(*k, "precision", "recall", _or_value(f1_score("precision", "recall"), zero_division).alias("f1"))
 
 
 def micro_average(table: DataFrame, keys=()) -> DataFrame:
@@ -106,10 +112,10 @@ def totals(table: DataFrame, keys=()) -> DataFrame:
                                  F.sum("tp").cast("long").alias("n_correct"))
 
 
-def averages_from_table(table: DataFrame, keys=()) -> DataFrame:
+def averages_from_table(table: DataFrame, keys=(), zero_division: float | None = None) -> DataFrame:
     """Two rows per model, 'macro' and 'micro': precision, recall, f1 and n_evaluated."""
     k = list(keys)
-    macro = macro_average(table, k).select(*k, F.lit("macro").alias("average"), "precision", "recall", "f1")
+    macro = macro_average(table, k, zero_division).select(*k, F.lit("macro").alias("average"), "precision", "recall", "f1")
     micro = micro_average(table, k).select(*k, F.lit("micro").alias("average"), "precision", "recall", "f1")
     both = macro.unionByName(micro)
     n = totals(table, k).select(*k, "n_evaluated")

@@ -60,15 +60,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it in the shared checkpoint folder and read it from there.
 

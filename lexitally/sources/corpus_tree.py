@@ -9,11 +9,11 @@ apply whether the files come from a folder scan or from a table of files.
 from __future__ import annotations
 
 import gzip
+import re
 import zlib
-from urllib.parse import unquote, urlparse
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import decode_utf8
@@ -72,39 +72,45 @@ def listing_rows(files: DataFrame) -> DataFrame:
             .select(F.col("path").alias("doc_id"), F.try_element_at(_segments(), F.lit(-2)).alias("label")))
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
+def qualified(spark: SparkSession, root: str) -> str:
+    """A folder's path with the scheme and host of its store."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(p).toString().rstrip("/")
 
 
-def _uri_path(uri: str) -> str:
-    parsed = urlparse(uri)
-    return unquote(parsed.path)
+# Scheme, host and leading slashes of an absolute path.
+_STORE = r"^([A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?)?/*"
+
+
+def relative_path(path: Column | str, root: str) -> Column:
+    """Path of a file below ``root``, both absolute and in one store of any scheme."""
+    prefix = re.sub(_STORE, "/", root).rstrip("/") + "/"
+    return F.substring(F.regexp_replace(path, _STORE, "/"), len(prefix) + 1, 2**31 - 1)
+
+
+def decoded_uri(uri: Column | str) -> Column:
+    """A file's URI without percent escapes; a plus sign in it stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def scan_tree(spark: SparkSession, root: str, with_content: bool = True) -> DataFrame:
     """Files under ``root`` as (path, modification_time, length, content), path relative to root.
 
-    Non-empty files come from the ``binaryFile`` source (its ``content``
-    column is not read unless selected).  That source skips zero-byte files,
-    so those are taken from the file index listing and added with empty
-    content: an empty document still counts.
+    ``root`` may lie in any store Spark reads.  Non-empty files come from the
+    ``binaryFile`` source (its ``content`` column is not read unless selected).
+    That source skips zero-byte files, so those are taken from its file index
+    (which Spark holds on the driver) and added with empty content: an empty
+    document still counts.
     """
-    base = _qualified(spark, root)
-    prefix = _uri_path(base).rstrip("/") + "/"
+    base = qualified(spark, root)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    cols = [F.col("path"), F.col("modificationTime").alias("modification_time"), F.col("length")]
-    if with_content:
-        cols.append(F.col("content"))
-    found = scan.select(*cols).withColumn(
-        "path", F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^/+", "/"))
-    found = found.withColumn("path", F.expr(f"substring(path, {len(prefix) + 1})"))
-    listed = [_uri_path(u) for u in scan.inputFiles()]
-    listed = [p[len(prefix):] for p in listed if p.startswith(prefix)]
-    all_paths = spark.createDataFrame([(p,) for p in listed], "path string")
-    empty = all_paths.join(found.select("path"), "path", "left_anti").select(
+    found = scan.select(relative_path("path", base).alias("path"), F.col("modificationTime").alias("modification_time"),
+                        "length", *(["content"] if with_content else []))
+    index = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    listed = index.select(relative_path(decoded_uri("uri"), base).alias("path"))
+    empty = listed.join(found.select("path"), "path", "left_anti").select(
         "path", F.lit(None).cast("timestamp").alias("modification_time"), F.lit(0).cast("long").alias("length"),
         *([F.lit(b"").cast("binary").alias("content")] if with_content else []))
     return found.unionByName(empty)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lexitally.sources import corpus_tree
 from lexitally.sources.count_files import (classify_count_lines, parse_count_line, quarantined_lines,
-                                           read_count_folders, read_count_lines, write_count_folders)
+                                           read_count_folders, read_count_lines, read_doc_count_lines, read_run_folder,
+                                           write_count_folders)
 
 
 def build_tree(root):
@@ -51,6 +52,31 @@ def test_scan_and_read_tree(spark, tmp_root):
     assert len(listing) == 7
 
 
+@pytest.mark.parametrize("root, path", [
+    ("hdfs://nn:8020/corpus", "hdfs://nn:8020/corpus/b c/1.txt"),
+    ("s3a://bucket/data/corpus/", "s3a://bucket/data/corpus/b c/1.txt"),
+    ("s3a://bucket", "s3a://bucket/b c/1.txt"),
+    ("file:/corpus", "file:///corpus/b c/1.txt"),
+    ("/corpus", "/corpus/b c/1.txt"),
+])
+def test_paths_below_a_root_in_any_store(spark, root, path):
+    row = spark.createDataFrame([(path,)], "path string").select(corpus_tree.relative_path("path", root)).first()
+    assert row[0] == "b c/1.txt"
+
+
+def test_read_run_folder(spark, tmp_root):
+    files = {"b c+%/part-r-00000": "x\t2\nbad\n", "b c+%/part-r-00001": "y\t1\r\nz\t3\n",
+             "filecount/part-r-00000": "b c+%\t4\n", "Classifier": "junk\t1\n", "filecount/_SUCCESS": ""}
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(f"{tmp_root}/run 1/{name}"), exist_ok=True)
+        with open(f"{tmp_root}/run 1/{name}", "w", newline="") as f:
+            f.write(content)
+    lines = read_run_folder(spark, f"{tmp_root}/run 1")
+    assert {tuple(r) for r in read_count_lines(lines).collect()} == {("run 1", "b c+%", "x", 2), ("run 1", "b c+%", "z", 3)}
+    assert [tuple(r) for r in read_doc_count_lines(lines).collect()] == [("run 1", "b c+%", 4)]
+    assert {r.line for r in quarantined_lines(lines).collect()} == {"bad", "y\t1\r"}
+
+
 def test_count_lines_parse(spark):
     lines = ["x\t2", "bad", "y\tz", "c\x0bd\t3", "a b\t1", "q\t0", "w\t-1", "v\t9223372036854775808",
              "u\t 5", "t\t5\t6", "s\t007"]

@@ -45,3 +45,11 @@ def test_averages_report(spark):
     report = {r.average: r for r in metrics.averages_report(pairs(spark, "aaaabbbccc", "aaabbbacaa")).collect()}
     assert report["micro"].n_evaluated == 10
     assert report["macro"].f1 == pytest.approx(0.645390, abs=1e-6)
+
+
+def test_zero_division_value_in_macro_average(spark):
+    # Class b is never predicted: its precision has no denominator.
+    table = spark.createDataFrame([("a", 3, 1, 0, 0), ("b", 0, 0, 1, 3)], "label string, tp long, fp long, fn long, tn long")
+    assert tuple(metrics.macro_average(table).first()) == (None, 0.5, None)
+    assert tuple(metrics.macro_average(table, zero_division=0).first()) == (0.375, 0.5, pytest.approx(3 / 7))
+    assert metrics.macro_average(table, zero_division=1).first().precision == 0.875
