@@ -120,9 +120,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
         share = target.select(F.col(margin).alias("_value"), F.col("share").alias(f"_{margin}_goal"))
         cells = cells.join(share, F.col(margin).eqNullSafe(F.col("_value")), "left").drop("_value")
     cells = materialize(cells.withColumn("rate", F.lit(float(keep_share))))
-    if fits_broadcast(cells):
-        cells = cells.coalesce(1)
+    fits_task = fits_broadcast(cells)
     for done in range(1, rounds + 1):
+        if fits_task:
+            cells = cells.coalesce(1)
         for margin in targets:
             cells = cells.withColumn("_now", F.sum(F.col("tokens") * F.col("rate")).over(Window.partitionBy(margin)))
             factor = F.when(F.col("_now") > 0, F.coalesce(f"_{margin}_goal", F.lit(0.0)) * goal / F.col("_now")).otherwise(0.0)
