@@ -234,11 +234,12 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _overlaps(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which rows of an incidence matrix are similar enough, as a square of booleans."""
+    """Which different rows of an incidence matrix are similar enough, as a square of booleans."""
     g = len(sizes)
     total = sizes[:, None] + sizes[None, :]
     need = -(-percent * total // (100 + percent))
     alive = np.minimum(sizes[:, None], sizes[None, :]) >= need
+    np.fill_diagonal(alive, False)
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     number = np.concatenate([[0], np.cumsum(columns[1:] != columns[:-1])])
@@ -248,7 +249,7 @@ def _overlaps(rows: np.ndarray, columns: np.ndarray, sizes: np.ndarray, percent:
     overlap = np.zeros((g, g), dtype=np.float32)
     for start in range(0, int(number[-1]) + 1 if len(number) else 0, BLOCK_COLUMNS):
         alive &= overlap + np.minimum(left[:, None], left[None, :]) >= need
-        if alive.sum() <= g:
+        if not alive.any():
             break
         low, high = np.searchsorted(number, [start, start + BLOCK_COLUMNS])
         block = np.zeros((g, min(BLOCK_COLUMNS, int(number[-1]) + 1 - start)), dtype=np.float32)

@@ -73,6 +73,21 @@ def test_large_clusters_are_multiplied_in_blocks(spark, monkeypatch):
     assert got == smallest_linked(list(range(len(texts))), [shingles(t) for t in texts])
 
 
+def test_few_links_among_rows_with_text_of_their_own(spark):
+    """Rows that share less with any other than a copy would are still linked."""
+    base = [f"w{i}" for i in range(104)]
+    longer = base + [f"b{i}" for i in range(31)]
+    near_miss = base[:102] + [f"c{i}" for i in range(32)]
+    template = [f"t{i}" for i in range(204)]
+    pages = [template + [f"p{page}x{i}" for i in range(20 + 10 * (page % 4))] for page in range(12)]
+    for texts in ([base, longer, near_miss], pages):
+        texts = [" ".join(words) for words in texts]
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()}
+        assert got == smallest_linked(list(range(len(texts))), [shingles(t) for t in texts])
+        assert got[1][1] == 0
+
+
 def test_no_documents_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
