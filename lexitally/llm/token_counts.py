@@ -1,16 +1,21 @@
-"""Count the pieces of a unigram tokenizer without writing them out.
+"""Count the pieces of a tokenizer without writing them out.
 
 Spaces become ``▁`` and one is put before a text.  No piece of the vocabulary
 has a ``▁`` after another character, so a text falls into words that are
 segmented independently; each distinct word is segmented once per slice of
-work.  An Aho-Corasick automaton lists the vocabulary's matches in a word, and
-dynamic programming carries the best score and its number of pieces.  Of equal
-scores the one found from the earlier start wins, as in the tokenizer itself.
+work, in the way the vocabulary file was trained for.
+
+Pair merges (BPE) are applied in the order of their ranks.  For unigram scores
+an Aho-Corasick automaton lists the vocabulary's matches in a word, and dynamic
+programming carries the best score and its number of pieces.  Of equal scores
+the one found from the earlier start wins, as in the tokenizer itself.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -20,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from lexitally.llm.wordscan import mix, scan_words, separators, text_slices
 from lexitally.sources.tables import read_table
@@ -43,12 +49,16 @@ def read_pieces(path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in ordinary]
 
 
+def _check_words(pieces: list[tuple[str, float]]) -> None:
+    if any(SPACE in piece.lstrip(SPACE) for piece, _ in pieces):
+        raise ValueError("the vocabulary has pieces that span words")
+
+
 class PieceCounter:
     """Number of pieces of words under a unigram vocabulary with bytes for unknown characters."""
 
     def __init__(self, pieces: list[tuple[str, float]]):
-        if any(SPACE in piece.lstrip(SPACE) for piece, _ in pieces):
-            raise ValueError("the vocabulary has pieces that span words")
+        _check_words(pieces)
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
@@ -85,6 +95,10 @@ class PieceCounter:
             at += 1
         return counts[-1]
 
+    def sizes(self, words: list[str]) -> list[int]:
+        """Pieces of each word; words start with a ▁."""
+        return [self.pieces(word) for word in words]
+
     def count(self, column: pa.Array) -> np.ndarray:
         """Pieces of each text of a column."""
         out = []
@@ -97,35 +111,62 @@ class PieceCounter:
             keys, place, inverse = np.unique(mix(words.hashes + spaces.astype(np.uint64)), return_index=True, return_inverse=True)
             if len(self.known) > MEMORY:
                 self.known.clear()
-            counts = np.empty(len(keys), np.int64)
-            for i, (key, at) in enumerate(zip(keys.tolist(), place.tolist())):
-                n = self.known.get(key)
-                if n is None:
-                    word = texts.data[words.starts[at]:words.ends[at]].tobytes().decode()
-                    n = self.known[key] = self.pieces(SPACE * int(spaces[at]) + word)
-                counts[i] = n
+            new = [(key, at) for key, at in zip(keys.tolist(), place.tolist()) if key not in self.known]
+            shown = [SPACE * int(spaces[at]) + texts.data[words.starts[at]:words.ends[at]].tobytes().decode() for _, at in new]
+            self.known.update(zip((key for key, _ in new), self.sizes(shown)))
+            counts = np.array([self.known[key] for key in keys.tolist()], np.int64)
             total = np.bincount(words.rows, weights=counts[inverse], minlength=len(texts)).astype(np.int64)
             last = texts.offsets[:-1] - 1
             last[words.rows] = words.ends
             trailing = np.where(np.diff(texts.offsets) > 0, texts.offsets[1:] - last, 0)
-            for row in np.flatnonzero(trailing):
-                total[row] += self.pieces(SPACE * int(trailing[row]))
+            rows = np.flatnonzero(trailing)
+            total[rows] += np.array(self.sizes([SPACE * n for n in trailing[rows].tolist()]), np.int64)
             out.append(total)
         return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
+class MergeCounter(PieceCounter):
+    """Number of pieces of words under a vocabulary of ranked pair merges."""
+
+    def __init__(self, model: bytes):
+        self.tokenizer = SentencePieceProcessor(model_proto=model)
+        self.known = {}
+        self.lead = len(self.tokenizer.encode("x"))
+
+    def pieces(self, word: str) -> int:
+        return self.sizes([word])[0]
+
+    def sizes(self, words: list[str]) -> list[int]:
+        # Behind another word, the tokenizer adds no ▁ to those that a word starts with.
+        return [len(ids) - self.lead for ids in self.tokenizer.encode(["x" + word for word in words], num_threads=1)]
+
+
+def counter_for(vocabulary: str) -> Callable[[], PieceCounter]:
+    """Maker of the counter that segments as a vocabulary file says; it holds all that tasks need of the file."""
+    with open(vocabulary, "rb") as file:
+        model = file.read()
+    kind = ModelProto.FromString(model).trainer_spec.model_type
+    pieces = read_pieces(vocabulary)
+    if kind == TrainerSpec.UNIGRAM:
+        return partial(PieceCounter, pieces)
+    if kind == TrainerSpec.BPE:
+        _check_words(pieces)
+        return partial(MergeCounter, model)
+    raise ValueError("the vocabulary has neither unigram scores nor pair merges")
+
+
 def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     """Tokens of a text.  Null and empty texts have none.
 
     The vocabulary file is read once by the session and sent to the tasks.
     """
-    pieces = read_pieces(vocabulary or default_vocabulary())
+    make = counter_for(vocabulary or default_vocabulary())
     counters: list[PieceCounter] = []
 
     @F.arrow_udf(LongType())
     def count(column: pa.Array) -> pa.Array:
         if not counters:
-            counters.append(PieceCounter(pieces))
+            counters.append(make())
         return pa.array(counters[0].count(column))
 
     return count(text)

@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from lexitally.llm.chat_windows import CONTROL_STRINGS, TURN_OVERHEAD, chat_windows, conversation_digests, read_turns
-from lexitally.llm.token_counts import PieceCounter, default_vocabulary, read_pieces
+from lexitally.llm.token_counts import counter_for, default_vocabulary
 
 SCHEMA = "conv_id long, turn long, role string, text string, window string"
 
@@ -43,7 +43,7 @@ def test_round_trip_and_budget(spark):
     windows = chat_windows(spark.createDataFrame(rows, SCHEMA).repartition(5), budget=300, history=80)
     got = {r.conv_id: tuple(r)[1:5] for r in conversation_digests(windows).collect()}
     assert got == expected(rows)
-    counter = PieceCounter(read_pieces(default_vocabulary()))
+    counter = counter_for(default_vocabulary())()
     tokens = lambda turn: counter.pieces("▁" + turn.text.replace(" ", "▁")) * bool(turn.text) + TURN_OVERHEAD
     repeated = 0
     for r in windows.select("*", read_turns(windows.formatted).alias("turns")).collect():
