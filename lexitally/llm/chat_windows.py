@@ -2,8 +2,9 @@
 
 The prefix sum of turn tokens says where a turn lies in its conversation.  A grid
 on that sum cuts the conversation between turns; a turn that crosses a grid line
-is a window of its own.  Every window starts with the system turn and repeats
-some history, and only assistant turns that are new to it count for the loss.
+is a window of its own.  Every window starts with the system turn, whose tokens
+make the grid narrower, and repeats as much history as its new turns leave room
+for.  Only assistant turns that are new to it count for the loss.
 No step needs a whole conversation in one task.
 """
 
@@ -45,18 +46,23 @@ def unescape(text: Column) -> Column:
 
 
 def _located(turns: DataFrame) -> DataFrame:
-    """Add each turn's place in its conversation, and the tokens before it and its own."""
+    """Add each turn's place in its conversation, the tokens before it and its own, and those of the leading system turn.
+
+    ``begin`` starts after the system turn, which itself lies before 0.
+    """
     block = F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK_TURNS)
     turns = turns.withColumn("block", block)
     within = Window.partitionBy("conv", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = turns.groupBy("conv", "block").agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"))
-    blocks = blocks.select("conv", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("turns_before"),
-                           F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("tokens_before"))
     counted = turns.select("*", F.count(F.lit(1)).over(within).alias("place"), F.coalesce(F.sum("tokens").over(within), F.lit(0)).alias("begin"))
+    leading = F.when((F.col("place") == 0) & (F.col("role") == "system"), F.col("tokens")).otherwise(0)
+    blocks = counted.groupBy("conv", "block").agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"), F.sum(leading).alias("s"))
+    blocks = blocks.select("conv", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("turns_before"),
+                           F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("tokens_before"),
+                           F.coalesce(F.first("s").over(earlier), "s").alias("system"))
     return counted.join(blocks, ["conv", "block"]).select(
         "conv", "role", "text", "tokens", (F.col("place") + F.col("turns_before")).alias("place"),
-        (F.col("begin") + F.col("tokens_before")).alias("begin"))
+        (F.col("begin") + F.col("tokens_before") - F.col("system")).alias("begin"), "system")
 
 
 def chat_windows(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
@@ -65,27 +71,30 @@ def chat_windows(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
 
     ``n_repeated`` leading turns of a window are context from earlier ones;
     ``loss_spans`` are ranges of code points of ``formatted`` that hold the new
-    assistant texts.  A window keeps to ``budget`` tokens unless its system turn
-    or a single turn is longer.  Turns go by number, nulls first, and equal ones
+    assistant texts.  A window keeps to ``budget`` tokens, repeated turns included,
+    unless the system turn and one new turn alone are longer.  Turns go by number, nulls first, and equal ones
     by role and text; repeated rows are turns too.  A null role or text is
     empty, and rows with a null id form one conversation.
     """
-    room = budget - history
     named = turns.select(F.struct(F.col(conv_id).alias("id")).alias("conv"), F.col(turn).cast("long").alias("turn"),
                          F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    located = _located(named.withColumn("tokens", token_count("text", vocabulary) + TURN_OVERHEAD))
+    located = _located(named.withColumn("tokens", token_count(escape(F.col("text")), vocabulary) + TURN_OVERHEAD))
+    free = budget - F.col("system")
+    # New turns get at least half of what the system turn leaves; with nothing left, each turn is a window.
+    room = F.greatest(free - history, F.floor(free / 2), F.lit(1))
     end, line = F.col("begin") + F.col("tokens"), F.floor(F.col("begin") / room)
     crosses = F.floor((end - 1) / room) > line
     leads = (F.col("place") == 0) & (F.col("role") == "system")
     placed = materialize(located.withColumns({"leads": leads, "end": end, "window": F.when(leads, 0).otherwise(2 * line + crosses.cast("int"))}))
 
-    windows = placed.groupBy("conv", "window").agg(F.min("begin").alias("at")).where("window > 0")
+    windows = placed.groupBy("conv", "window").agg(
+        F.min("begin").alias("at"), F.least(F.lit(history), budget - F.max("system") - F.sum("tokens")).alias("spare")).where("window > 0")
     columns = ["conv", "window", "place", "role", "text"]
     system = placed.where("leads").drop("window").join(windows, "conv").select(*columns)
     near = (placed.where("not leads").drop("window")
             .withColumn("slot", F.explode(F.array(F.floor(F.col("begin") / history), F.floor(F.col("begin") / history) + 1))))
     recent = near.join(windows.withColumn("slot", F.floor(F.col("at") / history)), ["conv", "slot"]).where(
-        (F.col("end") <= F.col("at")) & (F.col("at") - F.col("begin") <= history)).select(*columns)
+        (F.col("end") <= F.col("at")) & (F.col("at") - F.col("begin") <= F.col("spare"))).select(*columns)
     members = placed.select(*columns, F.lit(0).alias("repeated")).union(system.union(recent).select("*", F.lit(1)))
 
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))

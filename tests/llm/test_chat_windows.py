@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
-from lexitally.llm.chat_windows import CONTROL_STRINGS, TURN_OVERHEAD, chat_windows, conversation_digests, read_turns
+from lexitally.llm.chat_windows import CONTROL_STRINGS, END, TEXT, TURN_OVERHEAD, chat_windows, conversation_digests, read_turns
 from lexitally.llm.token_counts import counter_for, default_vocabulary
 
 SCHEMA = "conv_id long, turn long, role string, text string, window string"
@@ -22,6 +22,9 @@ def made_up_turns():
     rows += [(100, i, "assistant" if i % 2 else "user", f"turn {i}", "x") for i in range(2500)]
     rows += [(None, 0, "user", "a", "x"), (None, None, None, None, "x"), (101, 5, "system", "only", "x"), (102, 1, "assistant", "", "x"),
              (103, 0, "assistant", "long " * 3000, "x"), (103, 1, "assistant", "b", "x"), (103, 1, "assistant", "b", "x")]
+    for conv, words in [(201, 60), (202, 200), (203, 400)]:
+        rows += [(conv, 0, "system", "rule " * words, "x")]
+        rows += [(conv, i, "assistant" if i % 2 else "user", "word " * (200 if i % 9 == 0 else 20), "x") for i in range(1, 60)]
     return rows
 
 
@@ -44,15 +47,15 @@ def test_round_trip_and_budget(spark):
     got = {r.conv_id: tuple(r)[1:5] for r in conversation_digests(windows).collect()}
     assert got == expected(rows)
     counter = counter_for(default_vocabulary())()
-    tokens = lambda turn: counter.pieces("▁" + turn.text.replace(" ", "▁")) * bool(turn.text) + TURN_OVERHEAD
     repeated = 0
     for r in windows.select("*", read_turns(windows.formatted).alias("turns")).collect():
-        system = sum(tokens(t) for t in r.turns[:1] if t.role == "system")
-        rest = [tokens(t) for t in r.turns if t.role != "system"]
-        assert sum(rest) <= 300 or len(r.turns) - r.n_repeated == 1, r
-        assert r.window == 0 or r.conv_id is None or r.conv_id % 3 or r.conv_id > 99 or r.turns[0].role == "system"
+        shown = [turn.split(TEXT)[1] for turn in r.formatted.split(END)[:-1]]
+        tokens = sum(counter.pieces("▁" + text.replace(" ", "▁")) * bool(text) + TURN_OVERHEAD for text in shown)
+        alone = len(r.turns) - r.n_repeated == 1 and r.n_repeated <= (r.turns[0].role == "system")
+        assert tokens <= 300 or alone, r
+        assert r.window == 0 or r.conv_id is None or r.conv_id % 3 or 99 < r.conv_id < 200 or r.turns[0].role == "system"
         repeated += r.n_repeated
-    assert repeated > 100 and system >= 0
+    assert repeated > 100
 
 
 def test_no_conversations(spark):
