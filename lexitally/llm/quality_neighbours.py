@@ -1,10 +1,11 @@
 """Quality score by the vote of the nearest labelled texts in a latent space.
 
-A text is described by how often short runs of character kinds occur in it
-(letters by case, digits, white space, each punctuation mark).  Latent-semantic
-analysis of the labelled texts turns these counts into short vectors; every text
-is compared with all labelled vectors, block by block, and the labels of its
-nearest ones are weighted by their cosine.
+A text is described by its words, by its pairs of neighbouring words, which tell
+sentences from the same words in disorder, and by short runs of character kinds
+(letters by case, digits, white space, each punctuation mark); all are hashed and
+counted over the whole text.  Latent-semantic analysis of the labelled texts turns
+these counts into short vectors; every text is compared with all labelled vectors,
+block by block, and the labels of its nearest ones are weighted by their cosine.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from lexitally.llm.wordscan import Texts, text_slices
+from lexitally.llm.wordscan import NON_WORD, Texts, scan_words, text_slices, window_hashes
 from lexitally.sources.tables import read_table, table_path
 
 # Labelled texts to learn from: those whose hashed ids come first, at most so many.
 MAX_LABELLED = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 15
-BUCKETS = 2048
+# Hashed counts of words, of pairs of words and of runs of character kinds.
+WORD_BUCKETS, PAIR_BUCKETS, KIND_BUCKETS = 2048, 1024, 1024
+BUCKETS = WORD_BUCKETS + PAIR_BUCKETS + KIND_BUCKETS
+# Rounds in which the main axes of the labelled texts are approached.
+ROUNDS = 12
 _SLICE, _BLOCK = 256 << 10, 256
 
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -33,20 +38,36 @@ _KIND[0x30:0x3A], _KIND[0x41:0x5B], _KIND[0x61:0x7B], _KIND[0x80:] = 1, 2, 3, 3
 _KIND[0x0A] = 4
 
 
-def _counts(texts: Texts) -> np.ndarray:
-    """Hashed counts of the runs of three kinds of each text."""
+def _kind_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each run of three character kinds."""
     kinds = np.frombuffer(texts.data.tobytes().translate(_KIND.tobytes()), np.uint8).astype(np.int64)
     rows = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
     same = rows[2:] == rows[:-2]
     runs = (kinds[:-2] * 128 + kinds[1:-1]) * 128 + kinds[2:]
-    bucket = (runs[same] * 2654435761 >> 12) % BUCKETS
-    return np.bincount(rows[2:][same] * BUCKETS + bucket, minlength=len(texts) * BUCKETS).reshape(len(texts), BUCKETS)
+    return rows[2:][same], runs[same] * 2654435761 >> 12
 
 
 def _frequencies(texts: Texts) -> np.ndarray:
-    """Damped relative frequencies, so that long and short texts are alike."""
-    counts = _counts(texts).astype(np.float32)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    """Damped relative frequencies of each sort of feature, so that long and short texts are alike."""
+    words = scan_words(texts, NON_WORD, lower=True)
+    pairs, first = window_hashes(words, 2)
+    found = [(words.rows, words.hashes >> np.uint64(20), WORD_BUCKETS), (words.rows[first], pairs >> np.uint64(20), PAIR_BUCKETS),
+             (*_kind_runs(texts), KIND_BUCKETS)]
+    parts = []
+    for rows, hashes, size in found:
+        at = rows * size + hashes.astype(np.int64) % size
+        counts = np.bincount(at, minlength=len(texts) * size).reshape(len(texts), size).astype(np.float32)
+        parts.append(np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
+    return np.concatenate(parts, axis=1)
+
+
+def _main_axes(matrix: np.ndarray) -> np.ndarray:
+    """Right singular vectors of the largest singular values, by subspace iteration from a fixed start."""
+    axes = np.random.default_rng(0).standard_normal((matrix.shape[1], 2 * DIMENSIONS)).astype(np.float32)
+    for _ in range(ROUNDS):
+        axes = np.linalg.qr(matrix.T @ (matrix @ axes))[0]
+    _, turned = np.linalg.eigh((matrix @ axes).T @ (matrix @ axes))
+    return axes @ turned[:, ::-1][:, :DIMENSIONS]
 
 
 @F.arrow_udf(ArrayType(FloatType()))
@@ -93,8 +114,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", order:
         return Neighbours(np.ones(BUCKETS, np.float32), np.zeros((BUCKETS, DIMENSIONS), np.float32), none, labels)
     matrix = rows["f"].combine_chunks().flatten().to_numpy().reshape(len(labels), BUCKETS)
     weights = np.log((1 + len(labels)) / (1 + (matrix > 0).sum(axis=0))).astype(np.float32) + 1
-    _, vectors = np.linalg.eigh((matrix * weights).T @ (matrix * weights))
-    model = Neighbours(weights, vectors[:, ::-1][:, :DIMENSIONS].astype(np.float32), matrix, labels)
+    model = Neighbours(weights, _main_axes(matrix * weights), matrix, labels)
     model.vectors = model.place(matrix)
     return model
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from lexitally.llm import language_id, quality_neighbours
 
 
@@ -17,3 +19,22 @@ def test_held_out_texts(spark):
         assert 0 <= r.q <= 1 and 0 <= r.p.score <= 1
         assert r.p.lang == (r.lang if r.doc_id < 900 else "und")
         assert r.doc_id >= 900 or (r.q >= 0.5) == bool(r.label)
+
+
+@pytest.mark.parametrize("flaw", ["keywords", "disorder"])
+def test_low_quality_that_lies_in_the_words(spark, flaw):
+    """Made-up sentences against keyword lists and disordered words of the same lengths, without punctuation."""
+    rng = random.Random(5)
+    kinds = [["the", "one", "her"], ["cat", "dog", "man", "fox"], ["saw", "met", "fed", "hit"], ["our", "his", "any"], ["cow", "hen", "pig", "ram"]]
+    adverts = ["buy", "win", "hot", "bet", "vip", "pro", "max", "top", "now", "fun"]
+
+    def say(good):
+        words = [rng.choice(kind) for _ in range(12) for kind in kinds]
+        if not good:
+            words = rng.choices(adverts, k=len(words)) if flaw == "keywords" else rng.sample(words, len(words))
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, say(i % 2), i % 2) for i in range(300)], "doc_id long, text string, label int")
+    model = quality_neighbours.train(docs.where("doc_id < 200"))
+    held_out = docs.where("doc_id >= 200").select("label", quality_neighbours.quality_of("text", model).alias("q")).collect()
+    assert sum((r.q >= 0.5) == bool(r.label) for r in held_out) >= 95
