@@ -38,7 +38,7 @@ LEAST_PARITY_BITS = 256
 BLOCK_SHINGLES, BLOCK_ROWS = 1 << 20, 1000
 BLOCK_COLUMNS = 4096
 
-_INFO = "doc_id bigint, node bigint, n bigint, parity array<bigint>, part int, counts binary"
+_INFO = "doc_id bigint, text_hash bigint, node bigint, n bigint, parity array<bigint>, part int, counts binary"
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -86,7 +86,7 @@ def _folded(parity: Column, size: Column) -> Column:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text, then the task's counts of all shingles in parts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
                         ("parity", pa.list_(pa.int64())), ("part", pa.int32()), ("counts", pa.binary())])
     counts = np.zeros(1 << SKETCH_BITS, dtype=np.uint32)
     for batch in batches:
@@ -102,13 +102,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _count(counts, pending)
         none = [None] * len(nodes)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+            [batch.column(0).cast(pa.int64()), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
              pa.array(parities, pa.list_(pa.int64())), pa.array(none, pa.int32()), pa.array(none, pa.binary())], schema=schema)
     if counts.any():
         none = [None] * SKETCH_PARTS
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, SKETCH_PARTS)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(none, t) for t in schema.types[:4]] + [pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts)], schema=schema)
+            [pa.array(none, t) for t in schema.types[:5]] + [pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts)], schema=schema)
 
 
 def _count(counts: np.ndarray, sets: list[np.ndarray]) -> None:
@@ -336,13 +336,15 @@ def _candidate_pairs(texts: DataFrame, info: DataFrame, levels: np.ndarray, pair
 
 def _similar_pairs(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Ties between similar nodes of each cluster, enough to connect all that are linked."""
-    members = materialize(clusters.join(nodes.select("node", "n", "first_id"), "node"))
+    members = materialize(clusters.join(nodes.select("node", "n", "first"), "node"))
     blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_ROWS)).cast("int")
     members = materialize(members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component")
-                          .select("first_id", F.col("component").alias("cluster"), "blocks", "node"))
+                          .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"),
+                                  F.col("component").alias("cluster"), "blocks", "node"))
     if fits_broadcast(members):
         members = F.broadcast(members)
-    sets = (docs.join(members, docs["doc_id"] == members["first_id"]).select("cluster", "blocks", "node", "text")
+    first = docs["doc_id"].eqNullSafe(members["first_id"]) & (docs["text_hash"] == members["first_hash"])
+    sets = (docs.join(members, first).select("cluster", "blocks", "node", "text")
             .mapInArrow(_sets, "cluster bigint, blocks int, node bigint, shingles array<bigint>"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -353,22 +355,19 @@ def _similar_pairs(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, perce
     return materialize(grouped.mapInArrow(_products(percent), "a bigint, b bigint, split boolean"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = MIN_PERCENT) -> DataFrame:
-    """Group documents linked by similar shingle sets: (doc_id, n_shingles, component_id), a row per document.
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """A row per document: (doc_id, text_hash, n_shingles, first), where ``first`` is what its group is named after.
 
-    A set holds the distinct runs of five words, A-Z lowered; a text of fewer
-    words is one shingle.  Two documents link when their sets' intersection is at
-    least ``percent`` hundredths of their union, and ``component_id`` is the
-    smallest id that links lead to.  A null or empty text has no shingles and its
-    own id; rows with a null id are grouped too, but never name a group.
-    Repeated rows each get a row.  An empty table gives an empty table.
+    ``first`` is null for texts without shingles; else it holds the smallest id
+    of the group, known ones before null, and the hash of a text that has it.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     described = materialize(docs.mapInArrow(_describe, _INFO))
-    info = described.where("part is null").select("doc_id", "node", "n", "parity")
+    info = described.where("part is null").select("doc_id", "text_hash", "node", "n", "parity")
     levels, paired_rows = _commonness(described.where("part is not null").select("part", "counts"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     nodes = info.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity"))
+        F.min(place).alias("first"), F.first("n").alias("n"), F.first("parity").alias("parity"))
     nodes = materialize(nodes)
 
     pairs = _candidate_pairs(docs.select("text"), nodes, levels, paired_rows, percent)
@@ -377,11 +376,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     split = ties.where("split").select("a", "b")
     stars = whole.union(connected_components(split)) if split.take(1) else whole
 
-    named = nodes.join(stars, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = named.join(smallest, "component").select("node", "component_id")
-    return info.join(found, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    named = nodes.join(stars, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    found = named.join(smallest, "component").select("node", F.col("smallest").alias("first"))
+    return info.join(found, "node", "left").select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "first")
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = MIN_PERCENT) -> DataFrame:
+    """Group documents linked by similar shingle sets: (doc_id, n_shingles, component_id), a row per document.
+
+    A set holds the distinct runs of five words, A-Z lowered; a text of fewer
+    words is one shingle.  Two documents link when their sets' intersection is at
+    least ``percent`` hundredths of their union, and ``component_id`` is the
+    smallest id that links lead to.  A null or empty text has no shingles and its
+    own id; rows with a null id are grouped too, but never name a group that has
+    an id.  Repeated rows each get a row.  An empty table gives an empty table.
+    """
+    groups = _grouped(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), percent)
+    return groups.select("doc_id", "n_shingles", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,14 +402,24 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a smaller id; columns as they were."""
-    groups = materialize(near_duplicates(docs))
-    surplus = materialize(groups.where("doc_id > component_id").select("doc_id").distinct())
-    repeated = materialize(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    """The documents without those that are near-duplicates of one with a smaller id; columns as they were.
+
+    Rows are told apart by id and text, so different texts with one id are
+    different documents, and a row that repeats both is kept once.
+    """
+    groups = materialize(_grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), MIN_PERCENT))
+    own = [F.col("doc_id").alias("row_id"), F.col("text_hash").alias("row_hash")]
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    surplus = materialize(groups.where(F.col("first").isNotNull() & ~is_first).select(*own).distinct())
+    repeated = materialize(groups.where("doc_id is not null or first is not null").groupBy(*own).count().where("count > 1").drop("count"))
+
+    def same(rows: DataFrame, others: DataFrame) -> Column:
+        return rows["doc_id"].cast("long").eqNullSafe(others["row_id"]) & (F.xxhash64(rows["text"]) == others["row_hash"])
+
     if fits_broadcast(surplus):
         surplus = F.broadcast(surplus)
-    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(surplus, same(docs, surplus), "left_anti").select(*docs.columns)
     if repeated.take(1):
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").union(once.select(*docs.columns))
+        once = kept.join(repeated, same(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, same(kept, repeated), "left_anti").union(once.select(*docs.columns))
     return kept

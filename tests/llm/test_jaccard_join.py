@@ -95,6 +95,17 @@ def test_no_documents_and_repeated_ids(spark):
     assert sorted(r.doc_id or 0 for r in keep_one_of_each_group(df).collect()) in ([1, 2], [0, 1, 2])
 
 
+def test_one_id_with_different_texts_and_null_ids(spark):
+    say = lambda word, n=40, end="": " ".join(f"{word}{i}" for i in range(n)) + end
+    rows = [(1, say("a")), (1, say("b")), (2, say("a", end=" z")), (3, say("c")), (4, say("d")), (4, say("c", end=" z")),
+            (None, say("e")), (None, say("e", end=" z")), (None, say("d", end=" z")), (None, say("f")), (None, say("f")), (5, None), (5, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_of_each_group(df).collect()]
+    named = [rows[i] for i in (0, 1, 3, 4, 11, 12)]
+    assert sorted(map(str, (r for r in kept if r[0]))) == sorted(map(str, named))
+    assert sorted(t.split()[0] for i, t in kept if i is None) == ["e0", "f0"]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 200), (300, 300)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
