@@ -101,7 +101,7 @@ def _unused_bits(lengths: np.ndarray) -> np.ndarray:
     return ((8 - np.minimum(lengths, 8)) << 3).astype(np.uint64)
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash words from eight-byte loads; words of over ``LONG_WORD`` bytes are digested one by one."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     loads = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
@@ -136,7 +136,7 @@ def scan_words(texts: Texts, is_separator: np.ndarray, lower: bool = False) -> W
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     per_text = np.diff(np.searchsorted(starts, texts.offsets))
     rows = np.repeat(np.arange(len(texts)), per_text)
-    return Words(starts, ends, rows, _word_hashes(data, starts, ends - starts))
+    return Words(starts, ends, rows, span_hashes(data, starts, ends - starts))
 
 
 def counts_per_row(rows: np.ndarray, n: int) -> np.ndarray:
