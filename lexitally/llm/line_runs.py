@@ -131,7 +131,8 @@ def remove_later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     def cut(texts: pa.Array, own: pa.Array) -> pa.Array:
         return _without_runs(texts, own)
 
-    joined = docs.join(cuts, key == F.col("_doc"), "left").withColumn("lines", cut(F.col(text), F.col("_runs")))
+    # Not repeatable in name only: a filter on the result would else run the cut a second time.
+    joined = docs.join(cuts, key == F.col("_doc"), "left").withColumn("lines", cut.asNondeterministic()(F.col(text), F.col("_runs")))
     return (joined.withColumn(text, F.coalesce("lines.text", text))
             .withColumn("lines", F.struct("lines.n_lines", "lines.n_removed")).drop("_doc", "_runs"))
 

@@ -96,7 +96,8 @@ def described(text: Column | str, centres: np.ndarray) -> Column:
         topic = (vectors @ centres.T).argmax(axis=1) if len(centres) else np.zeros(len(sizes), np.int64)
         return pa.StructArray.from_arrays([pa.array(topic), pa.array(sizes)], names=["topic", "n_words"])
 
-    return describe(text)
+    # Not repeatable in name only: the join on the topic would else describe each text a second time.
+    return describe.asNondeterministic()(text)
 
 
 def evened_shares(cells: DataFrame, margin: str, tokens: str = "tokens", power: float = EVENNESS) -> DataFrame:
