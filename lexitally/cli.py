@@ -1,11 +1,12 @@
 """Command-line entry points over folder-per-class corpus trees.
 
-Three commands, each a Spark job over a real folder:
+Four commands, each a Spark job over a real folder:
 
 * ``count INPUT OUTPUT``  files per parent folder, written as ``label<TAB>count`` lines;
 * ``train DATA OUTPUT``   hold out documents, count documents and terms, save the model;
 * ``evaluate DATA MODEL`` reload a saved model, classify the held-out documents of its
-  manifest, and write and print the contingency table and the macro and micro averages.
+  manifest, and write and print the contingency table and the macro and micro averages;
+* ``classify DATA MODEL OUTPUT``  propose a class for every file of a tree, filed or not.
 
 Existing output is replaced only with ``--overwrite``.  Any failure is printed
 to standard error and the command exits with status 1.
@@ -57,6 +58,12 @@ def _parser() -> argparse.ArgumentParser:
                           help="value of a class's undefined precision or recall in the macro average (default: none, the average is null)")
     evaluate.add_argument("--report", help="folder to write the contingency table and averages to")
     evaluate.add_argument("--overwrite", action="store_true", help="replace an existing report")
+
+    classify = sub.add_parser("classify", help="propose a class for every file of a folder tree")
+    classify.add_argument("data", help="root folder of the files; they need not be in class folders")
+    classify.add_argument("model", help="output folder of a training run")
+    classify.add_argument("output", help="folder for the table of files and their proposed classes")
+    classify.add_argument("--overwrite", action="store_true", help="replace existing output")
     return parser
 
 
@@ -95,7 +102,15 @@ def run_evaluate(spark: SparkSession, args) -> None:
     print_rows(report, "average")
 
 
-COMMANDS = {"count": run_count, "train": run_train, "evaluate": run_evaluate}
+def run_classify(spark: SparkSession, args) -> None:
+    model = Model.load(spark, f"{args.model.rstrip('/')}/model")
+    proposed = tree_jobs.classify_files(model, corpus_tree.scan_tree(spark, args.data))
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    proposed.select("doc_id", "predicted").write.mode(mode).parquet(args.output)
+    print_rows(spark.read.parquet(args.output).groupBy("predicted").count(), "predicted")
+
+
+COMMANDS = {"count": run_count, "train": run_train, "evaluate": run_evaluate, "classify": run_classify}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -70,6 +70,11 @@ def utc_date(at: Column | str) -> Column:
     return F.to_date(F.to_utc_timestamp(_col(at), F.current_timezone()))
 
 
+def week_start(at: Column | str) -> Column:
+    """Monday of the UTC week of an instant."""
+    return F.to_date(F.date_trunc("week", utc_date(at)))
+
+
 def hour_start(at: Column | str) -> Column:
     """Start of the UTC hour of an instant, whatever the session's time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(at)) / 3600) * 3600)

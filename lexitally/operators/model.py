@@ -93,7 +93,7 @@ class Model:
         """Documents with an array column ``_scores`` of (label, log_score) per candidate class.
 
         One row per document; the K scores of a document stay in one row, so
-        ranking, softmax and top-k need no further shuffle.
+        ranking, softmax and top-k need no further shuffle.  Ids must not be null.
         """
         ids = list(ids)
         k = list(self.keys)
@@ -101,6 +101,11 @@ class Model:
         base = docs.select(*k, *ids, F.size(toks).cast("long").alias("_len"))
         tf = (docs.select(*k, *ids, F.explode(toks).alias("term"))
               .groupBy(*k, *ids, "term").agg(F.count(F.lit(1)).alias("_tf")))
+        return self._scores_of_terms(base, tf, ids)
+
+    def _scores_of_terms(self, base: DataFrame, tf: DataFrame, ids: list[str]) -> DataFrame:
+        """Scores of documents (keys, ids, ``_len`` tokens) from their term frequencies (keys, ids, term, ``_tf``)."""
+        k = list(self.keys)
         seen = (tf.join(self.term_counts.select(*k, "label", "term", "n"), [*k, "term"])
                 .groupBy(*k, *ids, "label")
                 .agg(F.sum(F.col("_tf") * F.log1p(F.col("n"))).alias("_seen")))
@@ -140,11 +145,24 @@ class Model:
 
     def predict(self, docs: DataFrame, tokenizer="whitespace", ids=("doc_id",)) -> DataFrame:
         """Best class per document, ties to the smallest label: (keys..., ids..., predicted)."""
+        return self._best(self.scores_per_document(docs, ids, tokenizer), list(ids))
+
+    def predict_terms(self, docs: DataFrame, frequencies: DataFrame, ids=("doc_id",)) -> DataFrame:
+        """Best class per document from chosen terms only.
+
+        ``docs`` has the keys and ids of every document, ``frequencies`` the keys,
+        ids, ``term`` and ``n`` of those terms that count; others are as if they
+        were not in the text.
+        """
         k, ids = list(self.keys), list(ids)
+        lengths = frequencies.groupBy(*k, *ids).agg(F.sum("n").alias("_len"))
+        base = docs.select(*k, *ids).join(lengths, [*k, *ids], "left").fillna(0, ["_len"])
+        return self._best(self._scores_of_terms(base, frequencies.withColumnRenamed("n", "_tf"), ids), ids)
+
+    def _best(self, scored: DataFrame, ids: list[str]) -> DataFrame:
         keyed = F.transform("_scores", lambda s: F.struct(
             (-F.round(s["log_score"], 6)).alias("neg"), s["label"].alias("label")))
-        return (self.scores_per_document(docs, ids, tokenizer)
-                .select(*k, *ids, F.array_min(keyed).getField("label").alias("predicted")))
+        return scored.select(*self.keys, *ids, F.array_min(keyed).getField("label").alias("predicted"))
 
     # ----------------------------------------------------------- persistence
     def save(self, path: str, mode: str = "errorifexists") -> str:
@@ -223,9 +241,11 @@ def fit(split_docs: DataFrame, count_scope: str = "train", vocabulary: str = "cl
     Priors always come from training documents.  ``count_scope='all'`` adds
     held-out documents to the term counts (the original job's behaviour).
     With ``checkpoint`` (the default) the term counts and the classes table
-    are computed once and stored in the shared checkpoint folder.
+    are computed once and stored in the shared checkpoint folder.  Documents
+    without a label teach nothing and are left out.
     """
     k = list(keys)
+    split_docs = split_docs.where(F.col("label").isNotNull())
     counts = stats.term_counts(split_docs, count_scope, k)
     if checkpoint:
         counts = materialize(counts)

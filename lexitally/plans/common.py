@@ -54,7 +54,7 @@ def holdout_pairs(model: Model, split_docs: DataFrame, tokenizer: str = "whitesp
 
 
 def lang_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared multi-language documents with ``label = lang``, split by the hash rule."""
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", F.col("lang").alias("label"), "text", "source")
+    """The shared multi-language documents of a known ``lang``, which is their label, split by the hash rule."""
+    docs = labelled(read_table(spark, data_dir, "documents").select(
+        "doc_id", F.col("lang").alias("label"), "text", "source"))
     return holdout_split(docs, caller_split=None)

@@ -17,6 +17,8 @@ from lexitally.operators.tokens import term_frequencies
 from lexitally.operators.tokens import tokenize as tokenize_docs
 from lexitally.operators.tokens import tokenize_lines as tokenize_doc_lines
 from lexitally.plans.common import corpus, split_corpus
+from lexitally.session import new_work_dir
+from lexitally.sources.publishing import KeyedTable
 from lexitally.sources.tables import read_table
 
 TOP_TERMS = 20
@@ -24,8 +26,13 @@ LABELS_ONLY = ("doc_id", "label", "is_test")
 
 
 def current_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest revision of every document of the export, columns as stored."""
-    return corpus(spark, data_dir)
+    """Latest revision of every document, merged into a corpus table that later exports can be merged into."""
+    return update_corpus(KeyedTable(spark, new_work_dir(spark, "corpus-table")), read_table(spark, data_dir, "labelled_docs"))
+
+
+def update_corpus(table: KeyedTable, export: DataFrame) -> DataFrame:
+    """Merge an export, or a part of one, into a stored corpus table; higher revisions win."""
+    return table.upsert(export, corpus_ops.upsert_corpus)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,11 @@ def term_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of each problem of the raw export that a training run has to handle."""
+    """Counts of each problem of the raw export that a training run has to handle.
+
+    Current documents without a label are set aside in a table of their own.
+    """
+    corpus_ops.quarantine_unlabelled(corpus(spark, data_dir)).write.parquet(new_work_dir(spark, "unlabelled"))
     return corpus_ops.corpus_quality_report(read_table(spark, data_dir, "labelled_docs"))
 
 

@@ -14,8 +14,10 @@ from lexitally.functions.text import utc_date
 from lexitally.operators import metrics, requests as req
 from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model
 from lexitally.operators import stats
+from lexitally.operators.ranking import with_positions
 from lexitally.plans.common import held_out, split_corpus
-from lexitally.session import new_work_dir
+from lexitally.session import materialize, new_work_dir
+from lexitally.sources.publishing import KeyedTable
 from lexitally.sources.tables import read_table
 
 
@@ -33,6 +35,16 @@ def current_request_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.current_request_labels(read_table(spark, data_dir, "request_outcomes"))
 
 
+def update_request_labels(table: KeyedTable, outcomes: DataFrame) -> DataFrame:
+    """Merge a batch of reviews into a stored table of reviews and return the current label of each request."""
+    return req.current_request_labels(table.upsert(outcomes, req.upsert_request_labels))
+
+
+def stored_request_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reviewed labels by way of a table of reviews that later batches can be merged into."""
+    return update_request_labels(KeyedTable(spark, new_work_dir(spark, "reviews")), read_table(spark, data_dir, "request_outcomes"))
+
+
 def late_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sending day and channel: late and redelivered requests and the largest delay."""
     return req.late_request_report(read_table(spark, data_dir, "score_requests"))
@@ -103,6 +115,55 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count_if(new_ok & ~old_ok).alias("n_changed_correct"))
 
 
+def unreviewed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that nobody has reviewed, with the text of their first delivery: (request_id, text)."""
+    reviewed = read_table(spark, data_dir, "request_outcomes").select("request_id").distinct()
+    first = req.first_deliveries(read_table(spark, data_dir, "score_requests"))
+    return first.select("request_id", "text").join(reviewed, "request_id", "left_anti")
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreviewed requests in the order in which each class's reviewers should see them, least certain first."""
+    model = fit_model(split_corpus(spark, data_dir), vocabulary="global")
+    ranked = model.ranked(unreviewed_requests(spark, data_dir), ids=("request_id",))
+    first, second = (F.try_element_at("_ranked", F.lit(i)) for i in (1, 2))
+    margins = ranked.select("request_id", first["label"].alias("predicted"), (first["log_score"] - second["log_score"]).alias("margin"))
+    order = [F.col("margin").isNull().alias("single"), F.round("margin", 6).alias("rounded"), F.col("request_id")]
+    return with_positions(margins, order, by=F.col("predicted"), name="queue_pos")
+
+
+MAX_ROUNDS = 10
+
+
+def self_training_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy while unreviewed requests, labelled by the model itself, are added to its training.
+
+    Rounds follow one another until no request changes its label.  Each stores its
+    predictions, which is all that the next one needs, and the last model is saved.
+    """
+    docs = split_corpus(spark, data_dir).select("doc_id", "label", "text", "is_test")
+    unlabelled = materialize(unreviewed_requests(spark, data_dir).select(F.col("request_id").alias("doc_id"), "text"))
+    scored = unlabelled.select("doc_id", F.lit("").alias("label"), "text", F.lit(False).alias("is_test")).unionByName(held_out(docs))
+    scored = materialize(scored.withColumnRenamed("label", "true_label"))
+    train, before, rounds = docs, None, []
+    for number in range(MAX_ROUNDS + 1):
+        model = fit_model(train, vocabulary="global")
+        found = materialize(model.predict(scored, ids=("doc_id", "is_test", "true_label")))
+        own = found.where("not is_test").select("doc_id", "predicted")
+        if before is None:
+            n_changed = own.count()
+        else:
+            n_changed = own.join(before.withColumnRenamed("predicted", "earlier"), "doc_id").where(~F.col("predicted").eqNullSafe(F.col("earlier"))).count()
+        test = found.where("is_test").agg(F.count(F.lit(1)), F.count_if(F.col("predicted") == F.col("true_label"))).first()
+        rounds.append((number, n_changed, *test))
+        if number and not n_changed:
+            break
+        before = own
+        train = docs.unionByName(unlabelled.join(own, "doc_id").select("doc_id", F.col("predicted").alias("label"), "text", F.lit(False).alias("is_test")))
+    model.save(new_work_dir(spark, "self-trained"))
+    return spark.createDataFrame(rounds, "round int, n_changed bigint, n_test bigint, n_correct bigint")
+
+
 def class_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly share of each predicted class among requests against its share of training documents.
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from lexitally.operators import metrics, stats
 from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model, path_exists
 from lexitally.operators.split import DEFAULT_SEED, DEFAULT_TEST_FRACTION, holdout_split
-from lexitally.plans.common import labelled_predictions
-from lexitally.session import new_work_dir
+from lexitally.plans.common import labelled_predictions, split_corpus
+from lexitally.session import materialize, new_work_dir
 from lexitally.sources import corpus_tree
 from lexitally.sources.count_files import write_count_folders
+from lexitally.sources.publishing import publish
 from lexitally.sources.tables import read_table
 
 PATH_SPLIT_SCHEMA = "doc_id string, label string, is_test boolean"
@@ -63,21 +64,38 @@ def train_corpus(docs: DataFrame, out: str, count_scope: str = "train", vocabula
 
     Writes under ``out``: the split manifest, document counts and per-class
     term counts as ``key<TAB>count`` text, and the model as Parquet tables.
-    The split is a pure function of the path, so it is recomputed rather
-    than stored; the counts and classes are computed and checked first (the
-    fitted tables are stored in the shared checkpoint folder), so a failing
-    step raises before anything is written under ``out``.  An
-    existing ``out`` is refused unless ``mode='overwrite'``.
+    All of it appears at once: a failing step leaves ``out`` as it was.  An
+    existing ``out`` is refused unless ``mode='overwrite'``, which moves it aside.
     """
-    if mode != "overwrite" and path_exists(docs.sparkSession, out):
+    spark = docs.sparkSession
+    if mode != "overwrite" and path_exists(spark, out):
         raise FileExistsError(f"{out} exists; pass mode='overwrite' to replace it")
     split = holdout_split(docs, seed=seed, test_fraction=test_fraction, caller_split=None)
     model = fit_model(split, count_scope=count_scope, vocabulary=vocabulary).validate()
     doc_counts = stats.class_doc_counts(split).select(F.col("label").alias("key"), F.col("n_docs").alias("n"))
-    split.select("doc_id", "label", "is_test").write.mode(mode).parquet(f"{out}/split")
-    write_count_folders(doc_counts, model.term_counts, f"{out}/counts", mode=mode)
-    model.save(f"{out}/model", mode=mode)
-    return Model.load(docs.sparkSession, f"{out}/model")
+
+    def write(folder: str) -> None:
+        split.select("doc_id", "label", "is_test").write.parquet(f"{folder}/split")
+        write_count_folders(doc_counts, model.term_counts, f"{folder}/counts")
+        model.save(f"{folder}/model")
+
+    publish(spark, out, write, overwrite=mode == "overwrite")
+    return Model.load(spark, f"{out.rstrip('/')}/model")
+
+
+def classify_files(model: Model, files: DataFrame) -> DataFrame:
+    """Proposed class of every visible file of a tree, unfiled ones included: (doc_id, folder, predicted)."""
+    proposed = model.predict(corpus_tree.unfiled_rows(files))
+    return proposed.select("doc_id", corpus_tree.top_folder("doc_id").alias("folder"), "predicted")
+
+
+def classify_corpus_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification entry point: propose a class for every file with a model saved earlier, and write it down."""
+    saved = fit_model(split_corpus(spark, data_dir), vocabulary="global").save(new_work_dir(spark, "model"))
+    session = spark.newSession()
+    proposed = materialize(classify_files(Model.load(session, saved), corpus_file_table(session, data_dir)))
+    proposed.select("doc_id", "predicted").write.parquet(new_work_dir(spark, "proposed-classes"))
+    return proposed
 
 
 def evaluate_corpus(model: Model, docs: DataFrame, tokenizer: str = "whitespace") -> tuple[DataFrame, DataFrame]:

@@ -25,10 +25,15 @@ def _segments():
     return F.split(F.col("path"), "/", -1)
 
 
-def _visible_document():
-    """A file inside at least one folder whose name does not start with '_' or '.'."""
+def _visible():
+    """A file whose name does not start with '_' or '.'."""
     name = F.try_element_at(_segments(), F.lit(-1))
-    return (F.size(_segments()) >= 2) & ~name.startswith("_") & ~name.startswith(".")
+    return ~name.startswith("_") & ~name.startswith(".")
+
+
+def _visible_document():
+    """A visible file inside at least one folder."""
+    return (F.size(_segments()) >= 2) & _visible()
 
 
 def _gunzip_bytes(b):
@@ -57,13 +62,28 @@ def document_rows(files: DataFrame) -> DataFrame:
     everything else is decoded inside the JVM: UTF-8 with each ill-formed
     subsequence replaced by U+FFFD and one leading byte order mark removed.
     """
-    docs = files.where(_visible_document())
+    return _with_text(files.where(_visible_document())).select(
+        F.col("path").alias("doc_id"), F.try_element_at(_segments(), F.lit(1)).alias("label"), "text", "modification_time")
+
+
+def unfiled_rows(files: DataFrame) -> DataFrame:
+    """All visible files of a tree, those in its root included: (doc_id, text)."""
+    return _with_text(files.where(_visible())).select(F.col("path").alias("doc_id"), "text")
+
+
+def top_folder(path: Column | str) -> Column:
+    """Name of a path's first folder as stored, null for a file in the root."""
+    segments = F.split(path, "/", -1)
+    return F.when(F.size(segments) >= 2, segments[0])
+
+
+def _with_text(docs: DataFrame) -> DataFrame:
+    """Files with their decoded ``text`` instead of their bytes."""
     is_gz = F.col("path").endswith(".gz")
     plain = docs.where(~is_gz).select("path", "modification_time", "content")
     packed = docs.where(is_gz).select("path", "modification_time", gunzip("content").alias("content"))
     both = plain.unionByName(packed)
-    return both.select(F.col("path").alias("doc_id"), F.try_element_at(_segments(), F.lit(1)).alias("label"),
-                       F.coalesce(decode_utf8("content"), F.lit("")).alias("text"), "modification_time")
+    return both.select("path", "modification_time", F.coalesce(decode_utf8("content"), F.lit("")).alias("text"))
 
 
 def listing_rows(files: DataFrame) -> DataFrame:
