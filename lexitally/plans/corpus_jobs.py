@@ -6,6 +6,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,19 +210,30 @@ def global_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("n_docs").cast("long").alias("n_docs")))
 
 
+# Registers per class: a relative standard deviation below 0.7% at every size.
+REGISTER_BITS = 16
+
+
 def approx_class_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct training terms per label (HyperLogLog++, 0.5% relative deviation).
+    """Estimated distinct training terms per label, within 2%.
 
-    A sketch per class is merged across tasks, so no exact term list is
-    shuffled; 0.5% relative standard deviation keeps estimates within 2%.
+    Each term's hash picks a register, which keeps the longest run of zeros seen;
+    maxima are the same in any order of rows.  While enough registers are empty,
+    their share tells the number of terms, else the harmonic mean of all does.
     """
     docs = split_corpus(spark, data_dir)
     labels = docs.select("label").distinct()
-    terms = (docs.where(~F.col("is_test"))
-             .select("label", F.explode(whitespace_tokens("text")).alias("term")))
-    est = terms.groupBy("label").agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", 16)).alias("est"))
-    return (labels.join(est, "label", "left")
-            .select("label", F.coalesce(F.col("est"), F.lit(0)).cast("double").alias("n_terms_estimate")))
+    registers = 1 << REGISTER_BITS
+    terms = docs.where(~F.col("is_test")).select("label", F.explode(whitespace_tokens("text")).alias("term"))
+    hashed = terms.select("label", F.xxhash64("term").alias("h"))
+    rest = F.shiftrightunsigned("h", REGISTER_BITS)
+    zeros = F.when(rest > 0, 64 - REGISTER_BITS - F.floor(F.log2(rest))).otherwise(64 - REGISTER_BITS + 1)
+    longest = hashed.groupBy("label", F.col("h").bitwiseAND(registers - 1).alias("register")).agg(F.max(zeros).alias("zeros"))
+    sums = longest.groupBy("label").agg((registers - F.count(F.lit(1))).alias("empty"), F.sum(F.pow(F.lit(2.0), -F.col("zeros"))).alias("filled"))
+    estimate = F.when(F.col("empty") > registers * math.exp(-4), registers * F.log(registers / F.col("empty"))).otherwise(
+        0.7213 / (1 + 1.079 / registers) * registers ** 2 / (F.col("empty") + F.col("filled")))
+    return (labels.join(sums.select("label", estimate.alias("n")), "label", "left")
+            .select("label", F.coalesce("n", F.lit(0.0)).alias("n_terms_estimate")))
 
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:

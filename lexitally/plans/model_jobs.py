@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators import metrics, stats
@@ -10,7 +10,7 @@ from lexitally.operators.corpus import corpus_quality_report, labelled, quaranti
 from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model
 from lexitally.operators.tokens import term_frequencies
 from lexitally.plans.common import corpus, held_out, holdout_pairs, split_corpus
-from lexitally.session import new_work_dir
+from lexitally.session import materialize, new_work_dir
 from lexitally.sources.count_files import read_count_folders, write_count_folders
 from lexitally.sources.tables import read_table
 
@@ -176,3 +176,24 @@ def evaluate_table_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = split_corpus(spark, data_dir)
     model = fit_model(docs)
     return metrics.averages_report(holdout_pairs(model, docs), model.classes)
+
+
+def folded_label(label: Column | str) -> Column:
+    """A label without white space at its ends, in lower case."""
+    return F.lower(F.regexp_replace(label, r"\A[ \t\n\r\f]+|[ \t\n\r\f]+\z", ""))
+
+
+def train_folded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and evaluate with stray spellings of a label folded into one class.
+
+    The map from stored to folded labels and the model are saved.
+    """
+    docs = materialize(split_corpus(spark, data_dir).withColumn("stored", F.col("label")).withColumn("label", folded_label("label")))
+    out = new_work_dir(spark, "folded")
+    spellings = materialize(docs.select("stored", "label").distinct())
+    spellings.write.parquet(f"{out}/labels")
+    model = fit_model(docs)
+    model.save(f"{out}/model")
+    measures = metrics.per_class_metrics(metrics.contingency(holdout_pairs(model, docs), model.classes))
+    return (spellings.groupBy("label").agg(F.count(F.lit(1)).alias("n_spellings")).join(model.classes, "label").join(measures, "label")
+            .select("label", "n_spellings", "n_docs", "n_test", "n_train", "precision", "recall", "f1"))

@@ -6,11 +6,11 @@ compute the same final results from the tables at rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import ratio
-from lexitally.functions.text import utc_date
+from lexitally.functions.text import utc_date, week_start, whitespace_tokens
 from lexitally.operators import metrics, requests as req
 from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model
 from lexitally.operators import stats
@@ -122,12 +122,79 @@ def unreviewed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select("request_id", "text").join(reviewed, "request_id", "left_anti")
 
 
+def prediction_margins(model: Model, docs: DataFrame, ids: list[str]) -> DataFrame:
+    """Best class and how far its log score is ahead, null without a second candidate: (ids, predicted, margin)."""
+    first, second = (F.try_element_at("_ranked", F.lit(i)) for i in (1, 2))
+    return model.ranked(docs, ids=ids).select(*ids, first["label"].alias("predicted"), (first["log_score"] - second["log_score"]).alias("margin"))
+
+
+RELIABLE_PERCENT = 90
+
+
+def safe_margins(judged: DataFrame) -> DataFrame:
+    """Per predicted class, the smallest margin from which on 90% are right: (predicted, threshold).
+
+    ``judged`` has label, predicted and margin.  Equal margins are taken together.
+    """
+    from_here = Window.partitionBy("predicted").orderBy(F.desc("margin"))
+    steps = judged.where("margin is not null").groupBy("predicted", "margin").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("predicted")).alias("right"))
+    steps = steps.select("predicted", "margin", F.sum("n").over(from_here).alias("n"), F.sum("right").over(from_here).alias("right"))
+    return steps.where(100 * F.col("right") >= RELIABLE_PERCENT * F.col("n")).groupBy("predicted").agg(F.min("margin").alias("threshold"))
+
+
+def auto_file_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split all requests into those that can be filed without review and the rest.
+
+    A class's safe margin is learned from held-out documents.  The margins, the
+    filed requests and those left for review are written to tables of their own.
+    """
+    docs, out = split_corpus(spark, data_dir), new_work_dir(spark, "auto-filed")
+    model, rounded = fit_model(docs, vocabulary="global"), F.round("margin", 6)
+    judged = prediction_margins(model, held_out(docs).withColumnRenamed("label", "true_label"), ["doc_id", "true_label"])
+    safe = materialize(safe_margins(judged.withColumnRenamed("true_label", "label").withColumn("margin", rounded)))
+    safe.write.parquet(f"{out}/thresholds")
+    first = req.first_deliveries(read_table(spark, data_dir, "score_requests"))
+    requests = prediction_margins(model, first, ["request_id"]).withColumn("margin", rounded)
+    filed = materialize(stats.attach_per_model(requests, safe, ["predicted"]).select(
+        "request_id", "predicted", "margin", "threshold", F.coalesce(F.col("margin") >= F.col("threshold"), F.lit(False)).alias("auto_filed")))
+    filed.where("auto_filed").write.parquet(f"{out}/filed")
+    filed.where("not auto_filed").write.parquet(f"{out}/to_review")
+    return filed
+
+
+EMERGING_TERMS = 20
+
+
+def emerging_terms_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms whose use in a week's requests rose most against all earlier weeks, with their training counts."""
+    first = req.first_deliveries(read_table(spark, data_dir, "score_requests")).where("sent_at is not null")
+    requests = first.select(week_start("sent_at").alias("week_start"), F.array_distinct(whitespace_tokens("text")).alias("terms"))
+    earlier = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per week: small enough for a window without partitions.
+    weeks = materialize(requests.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_week")).withColumn("n_before", F.sum("n_week").over(earlier)))
+    used = requests.select("week_start", F.explode("terms").alias("term")).groupBy("term", "week_start").agg(F.count(F.lit(1)).alias("n_requests"))
+    before = F.sum("n_requests").over(Window.partitionBy("term").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1))
+    used = stats.attach_per_model(used.withColumn("n_earlier", F.coalesce(before, F.lit(0))), weeks, ["week_start"]).where("n_before > 0")
+    a, b, now, then = (F.col(c).cast("double") for c in ("n_requests", "n_earlier", "n_week", "n_before"))
+    rate = (a + b) / (now + then)
+
+    def cell(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    surprise = 2 * (cell(a, now * rate) + cell(now - a, now * (1 - rate)) + cell(b, then * rate) + cell(then - b, then * (1 - rate)))
+    order = Window.partitionBy("week_start").orderBy(F.desc(F.round("surprise", 6)), "term")
+    top = (used.where(a * then > b * now).withColumn("surprise", surprise).withColumn("rank", F.row_number().over(order))
+           .where(F.col("rank") <= EMERGING_TERMS))
+    trained = stats.term_counts(split_corpus(spark, data_dir)).groupBy("term").agg(F.sum("n").alias("n_trained"))
+    return top.join(trained, "term", "left").select("week_start", "rank", "term", "n_requests", "n_earlier", "surprise",
+                                                    F.coalesce("n_trained", F.lit(0)).cast("long").alias("n_trained"))
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreviewed requests in the order in which each class's reviewers should see them, least certain first."""
     model = fit_model(split_corpus(spark, data_dir), vocabulary="global")
-    ranked = model.ranked(unreviewed_requests(spark, data_dir), ids=("request_id",))
-    first, second = (F.try_element_at("_ranked", F.lit(i)) for i in (1, 2))
-    margins = ranked.select("request_id", first["label"].alias("predicted"), (first["log_score"] - second["log_score"]).alias("margin"))
+    margins = prediction_margins(model, unreviewed_requests(spark, data_dir), ["request_id"])
     order = [F.col("margin").isNull().alias("single"), F.round("margin", 6).alias("rounded"), F.col("request_id")]
     return with_positions(margins, order, by=F.col("predicted"), name="queue_pos")
 

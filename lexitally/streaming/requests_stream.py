@@ -116,11 +116,10 @@ def hourly_prediction_counts_stream(spark: SparkSession, data_dir: str) -> DataF
         horizon = so_far.agg(F.max("max_received").alias("h"))  # a global aggregate: exactly one row
         totals = (so_far.groupBy("window_start", "predicted")
                   .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_late").alias("n_late")))
-        emitted = read_batches(spark, closed_table, "window_start timestamp, predicted string, "
-                                                    "n_requests bigint, n_late bigint", before=batch_id)
+        emitted = read_batches(spark, closed_table, "window_start timestamp", before=batch_id).select("window_start").distinct()
         closed = (totals.join(F.broadcast(horizon), F.col("window_start") + F.expr(f"INTERVAL {LATE_AFTER}")
                               < F.col("h"), "left_semi")
-                  .join(emitted.select("window_start", "predicted"), ["window_start", "predicted"], "left_anti"))
+                  .join(emitted, "window_start", "left_anti"))
         write_batch(closed, closed_table, batch_id)
 
     run_request_stream(spark, data_dir, model, handle, f"{work}/checkpoint")
@@ -130,25 +129,39 @@ def hourly_prediction_counts_stream(spark: SparkSession, data_dir: str) -> DataF
             .where((F.col("n_requests") + F.col("n_late")) > 0))
 
 
-def streaming_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily accuracy of stream predictions against the stream of reviewed outcomes.
+# How long before its request's arrival, and how long after, a review may be given.
+EARLIEST_REVIEW, LATEST_REVIEW = "90 days", "180 days"
+# How far rows of one stream may be out of order.
+DISORDER = "90 days"
+
+
+def join_reviews(spark: SparkSession, data_dir: str, predictions: str, output: str, checkpoint: str) -> DataFrame:
+    """Join the stream of predictions to that of reviews into the batch table ``output``; resumable from ``checkpoint``.
 
-    Both streams are stored as they arrive, and a request meets its reviews by
-    id in the stored tables.  So no review is lost because it came long after
-    its request, or before a request that was delivered late.  The current
-    review of each request decides the pair, as later ones replace earlier ones.
+    Both sides wait in the state store for their partner, until the watermarks
+    show that no review can come any more.  Returns all pairs so far.
     """
-    work = new_work_dir(spark, "accuracy-stream")
-    predictions, reviews = f"{work}/predictions", f"{work}/reviews"
-    score_requests_to(spark, data_dir, predictions, f"{work}/score-checkpoint")
-    query = (stream_table(spark, data_dir, "request_outcomes").writeStream
-             .foreachBatch(lambda df, bid: write_batch(df, reviews, bid))
-             .option("checkpointLocation", f"{work}/review-checkpoint").trigger(availableNow=True).start())
+    scored = (spark.readStream.schema(f"{PREDICTION_SCHEMA}, batch_id bigint").option("basePath", predictions).parquet(predictions)
+              .select("request_id", "sent_at", "received_at", "predicted").withWatermark("received_at", DISORDER))
+    reviews = (stream_table(spark, data_dir, "request_outcomes").withColumnRenamed("request_id", "reviewed_id")
+               .withWatermark("labelled_at", DISORDER))
+    in_time = F.col("labelled_at").between(F.col("received_at") - F.expr(f"INTERVAL {EARLIEST_REVIEW}"),
+                                           F.col("received_at") + F.expr(f"INTERVAL {LATEST_REVIEW}"))
+    pairs = scored.join(reviews, (F.col("request_id") == F.col("reviewed_id")) & in_time).drop("reviewed_id")
+    query = (pairs.writeStream.foreachBatch(lambda df, bid: write_batch(df, output, bid))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    scored = read_batches(spark, predictions, PREDICTION_SCHEMA).select("request_id", "sent_at", "predicted")
-    rows = read_batches(spark, reviews, SCHEMAS["request_outcomes"]).join(scored, "request_id")
-    current = current_request_labels(rows).where(F.col("label").isNotNull())
-    per_request = rows.select("request_id", "sent_at", "predicted").distinct()
+    return read_batches(spark, output, PAIR_SCHEMA).drop("batch_id")
+
+
+PAIR_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp, predicted string, label string, "
+               "reviewer string, labelled_at timestamp")
+
+
+def daily_accuracy(pairs: DataFrame) -> DataFrame:
+    """Accuracy per sending day from pairs of predictions and reviews; a request's latest review decides."""
+    current = current_request_labels(pairs).where(F.col("label").isNotNull())
+    per_request = pairs.select("request_id", "sent_at", "predicted").distinct()
     return (current.select("request_id", "label").join(per_request, "request_id")
             .where(F.col("sent_at").isNotNull())
             .groupBy(utc_date("sent_at").alias("day"))
@@ -157,5 +170,12 @@ def streaming_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("accuracy", ratio("n_correct", "n_evaluated")))
 
 
+def streaming_accuracy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily accuracy of stream predictions against the stream of reviewed outcomes."""
+    work = new_work_dir(spark, "accuracy-stream")
+    score_requests_to(spark, data_dir, f"{work}/predictions", f"{work}/score-checkpoint")
+    return daily_accuracy(join_reviews(spark, data_dir, f"{work}/predictions", f"{work}/pairs", f"{work}/pair-checkpoint"))
+
+
 __all__ = ["score_request_stream", "hourly_prediction_counts_stream", "streaming_accuracy_daily",
            "score_requests_to", "new_first_deliveries"]

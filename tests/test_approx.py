@@ -21,6 +21,17 @@ def test_class_vocabulary_within_two_percent(spark):
         assert abs(est[label] - n) <= 0.02 * n
 
 
+def test_class_vocabulary_in_any_order_of_rows(spark, tmp_path):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("revision"), F.lit("a").alias("label"),
+                                      F.concat(F.lit("w"), "id", F.lit(" v"), "id").alias("text"), F.lit(False).alias("is_test"),
+                                      F.lit("s").alias("source"), F.timestamp_seconds("id").alias("added_at"))
+    found = set()
+    for name, ordered in (("up", rows.orderBy("doc_id")), ("down", rows.orderBy(F.desc("doc_id"))), ("mixed", rows.repartition(7))):
+        ordered.write.parquet(str(tmp_path / name / "labelled_docs.parquet"))
+        found.add(corpus_jobs.approx_class_vocabulary(spark, str(tmp_path / name)).first().n_terms_estimate)
+    assert len(found) == 1 and abs(found.pop() - 60_000) < 1200
+
+
 def test_heavy_terms_bounds(spark):
     train = split_corpus(spark, data_dir(SCALE)).where(~F.col("is_test"))
     counts = {r.term: r.n for r in train.select(F.explode(whitespace_tokens("text")).alias("term"))

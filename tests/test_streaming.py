@@ -10,7 +10,7 @@ import tempfile
 from lexitally.operators.model import fit
 from lexitally.sources.tables import SCHEMAS
 from lexitally.streaming import maintain_term_counts, score_requests_to
-from lexitally.streaming.requests_stream import new_first_deliveries
+from lexitally.streaming.requests_stream import PREDICTION_SCHEMA, daily_accuracy, join_reviews, new_first_deliveries
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 
@@ -96,3 +96,20 @@ def test_new_first_deliveries_keep_earliest_and_skip_handled(spark):
     assert sorted(rows) == [1, 3]
     assert rows[1].received_at == at(3)
     assert rows[3].text is None
+
+
+def test_reviews_meet_predictions_across_restarts(spark, tmp_root):
+    data, predictions = f"{tmp_root}/data", f"{tmp_root}/predictions"
+
+    def arrive(batch, scored, reviews):
+        spark.createDataFrame(scored, PREDICTION_SCHEMA).write.parquet(f"{predictions}/batch_id={batch}")
+        spark.createDataFrame(reviews, SCHEMAS["request_outcomes"]).write.mode("append").parquet(f"{data}/request_outcomes.parquet")
+        return daily_accuracy(join_reviews(spark, data, predictions, f"{tmp_root}/pairs", f"{tmp_root}/checkpoint")).collect()
+
+    day = 24 * 60
+    first = arrive(0, [(1, "web", at(0), at(5), "a"), (2, "web", at(0), at(5), "a"), (3, "web", None, at(5), "a")],
+                   [(1, "a", "r", at(9)), (3, "a", "r", at(9)), (4, "b", "r", at(9))])
+    assert [tuple(r) for r in first] == [(T0.date(), 1, 1, 1.0)]
+    # A review weeks after its request, one before its late request, and one that replaces another.
+    second = arrive(1, [(4, "web", at(0), at(30 * day), "b")], [(2, "b", "r", at(40 * day)), (1, "b", "r", at(41 * day)), (1, "b", "r", at(41 * day))])
+    assert [tuple(r) for r in second] == [(T0.date(), 3, 1, 1 / 3)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitally.operators.ranking import with_positions
-from lexitally.plans import request_jobs, study_jobs
+from lexitally.plans import model_jobs, request_jobs, study_jobs
 
 from helpers import assert_same_rows
 from plain_model import PlainModel, current, example_tables, tokens
@@ -135,3 +135,64 @@ def test_positions_of_a_group_that_holds_most_rows(spark):
         own = sorted((size, i) for i, k, size in rows if k == kind)
         expected += [(i, kind, size, at + 1) for at, (size, i) in enumerate(own)]
     assert_same_rows(with_positions(df, [F.col("size"), F.col("id")], by=F.col("kind")).collect(), expected)
+
+
+def test_filing_needs_a_safe_margin(spark, tables):
+    _, export, requests, _ = tables
+    train, test, labels = split(export)
+    model, judged = PlainModel(train, labels), defaultdict(list)
+
+    def margin(words):
+        first, second = model.ranked(words)[:2]
+        return first[1], round(first[0] - second[0], 6)
+
+    for _, label, words in test:
+        predicted, own = margin(words)
+        judged[predicted].append((own, predicted == label))
+    safe = {}
+    for label, own in judged.items():
+        reached = [t for t, _ in own if 10 * sum(ok for m, ok in own if m >= t) >= 9 * sum(m >= t for m, _ in own)]
+        safe[label] = min(reached, default=None)
+    expected = []
+    for request_id, words in {r[0]: tokens(r[2]) for r in requests}.items():
+        predicted, own = margin(words)
+        limit = safe.get(predicted)
+        expected.append((request_id, predicted, own, limit, limit is not None and own >= limit))
+    assert len({row[4] for row in expected}) == 2
+    assert_same_rows(request_jobs.auto_file_requests(spark, tables[0]).collect(), expected, places=5)
+
+
+def test_emerging_terms(spark, tmp_path):
+    start = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    example_tables(spark, str(tmp_path / "rest"))
+    texts = [(0, "a b"), (0, "a a c"), (0, None), (8, "b new"), (9, "new c"), (9, "a"), (15, "new x"), (16, "x"), (16, "x b"), (None, "x new")]
+    rows = [(i, "web", text, None if day is None else start + dt.timedelta(days=day), start) for i, (day, text) in enumerate(texts)]
+    spark.createDataFrame(rows * 2, "request_id long, channel string, text string, sent_at timestamp, received_at timestamp").write.parquet(str(tmp_path / "score_requests.parquet"))
+    spark.read.parquet(str(tmp_path / "rest/labelled_docs.parquet")).write.parquet(str(tmp_path / "labelled_docs.parquet"))
+    weeks = defaultdict(list)
+    for day, text in texts:
+        if day is not None:
+            weeks[monday(start + dt.timedelta(days=day))].append(set(tokens(text)))
+    expected, past = [], []
+    for week, own in sorted(weeks.items()):
+        found = []
+        for term in set().union(*own) if past else ():
+            a, b = sum(term in t for t in own), sum(term in t for t in past)
+            rate = (a + b) / (len(own) + len(past))
+            cells = [(a, len(own) * rate), (len(own) - a, len(own) * (1 - rate)), (b, len(past) * rate), (len(past) - b, len(past) * (1 - rate))]
+            if a / len(own) > b / len(past):
+                surprise = 2 * sum(o * math.log(o / e) for o, e in cells if o)
+                found.append((-round(surprise, 6), term, a, b, surprise))
+        expected += [(week, rank + 1, term, a, b, s, 0) for rank, (_, term, a, b, s) in enumerate(sorted(found))]
+        past += own
+    assert_same_rows(request_jobs.emerging_terms_weekly(spark, str(tmp_path)).collect(), expected, places=5)
+
+
+def test_folded_labels_are_one_class(spark, tables):
+    rows = {r.label: r for r in model_jobs.train_folded_labels(spark, tables[0]).collect()}
+    docs = current(tables[1])
+    assert {label: r.n_spellings for label, r in rows.items()} == {"art": 1, "b c": 1, "zoo": 2}
+    assert rows["zoo"].n_docs == sum(d[1].lower() == "zoo" for d in docs)
+    assert rows["zoo"].n_test == sum(d[1].lower() == "zoo" and d[3] for d in docs)
+    folded = spark.createDataFrame([(" \tB c\r\n",), (" \f ",), ("a\u00a0",)], "label string").select(model_jobs.folded_label("label"))
+    assert [r[0] for r in folded.collect()] == ["b c", "", "a\u00a0"]
