@@ -30,7 +30,7 @@ CURVE_STEPS = 10
 CURVE_SEED = 7
 
 
-def _complement_counts(totals: DataFrame | None, excluded: DataFrame, key: str, key_values: list) -> DataFrame:
+def complement_counts(totals: DataFrame | None, excluded: DataFrame, key: str, key_values: list) -> DataFrame:
     """Per model key k: total counts minus the counts of the documents model k leaves out.
 
     ``excluded`` is (key, label, term, n) over the left-out documents of each
@@ -110,7 +110,7 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("doc_fold", (hash_bucket("doc_id", 42) % N_FOLDS).cast("int")))
     folds = list(range(N_FOLDS))
     by_fold = term_frequencies(docs, by=["doc_fold", "label"]).withColumnRenamed("doc_fold", "fold")
-    counts = materialize(_complement_counts(None, by_fold, "fold", folds))
+    counts = materialize(complement_counts(None, by_fold, "fold", folds))
     meta = docs.select("label", "doc_fold", F.explode(F.array(*[F.lit(f) for f in folds])).alias("fold"))
     meta = meta.withColumn("is_test", F.col("doc_fold") == F.col("fold"))
     model = Model(classes=materialize(build_classes(meta, counts, "class", ["fold"])), term_counts=counts,
@@ -137,7 +137,7 @@ def repeated_holdout_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = term_frequencies(docs, by=["label"])
     held = flagged.select("doc_id", "label", "text", F.explode("_test_seeds").alias("seed"))
     held_counts = term_frequencies(held, by=["seed", "label"])
-    counts = materialize(_complement_counts(totals, held_counts, "seed", SEEDS))
+    counts = materialize(complement_counts(totals, held_counts, "seed", SEEDS))
     meta = flagged.select("label", "_test_seeds", F.explode(F.array(*[F.lit(s) for s in SEEDS])).alias("seed"))
     meta = meta.withColumn("is_test", F.array_contains("_test_seeds", F.col("seed")))
     model = Model(classes=materialize(build_classes(meta, counts, "class", ["seed"])), term_counts=counts,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import ratio
@@ -13,6 +13,7 @@ from lexitally.operators.ranking import with_positions
 from lexitally.operators.selection import term_information
 from lexitally.operators.tokens import term_frequencies
 from lexitally.plans.common import held_out, holdout_pairs, labelled_predictions, split_corpus
+from lexitally.plans.experiment_jobs import complement_counts
 from lexitally.session import materialize
 from lexitally.sources.tables import read_table
 
@@ -85,6 +86,34 @@ def class_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
                            ratio(F.col("n_a_as_b") + F.col("n_b_as_a"), F.col("label_a_support") + F.col("label_b_support")).alias("confusion"))
 
 
+def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the full model and of one without each source's training documents.
+
+    The counts of all models come from one aggregation: a source's model has the
+    totals less its own counts.
+    """
+    docs = materialize(split_corpus(spark, data_dir))
+    removed = materialize(docs.where("not is_test").groupBy("source").agg(F.count(F.lit(1)).alias("n_removed")))
+    sources = [row.source for row in removed.select("source").collect()]
+    each = F.explode(F.array(*map(F.lit, sources)).cast("array<string>"))
+    counts = materialize(complement_counts(None, term_frequencies(docs.where("not is_test"), ["source", "label"]), "source", sources))
+    left = docs.select("label", "is_test", F.col("source").alias("own"), each.alias("source")).where("is_test or own != source")
+    model = Model(materialize(build_classes(left, counts, "global", ["source"])), counts, keys=("source",))
+
+    test = held_out(docs)
+    predicted = labelled_predictions(model, test.select("doc_id", "label", "text", each.alias("source")))
+    full = holdout_pairs(fit(docs, vocabulary="global"), docs)
+    results = predicted.groupBy("source").agg(_correct().alias("n_correct_without"))
+    n_test, n_full = full.agg(F.count(F.lit(1)), _correct()).first()
+    return removed.join(results, "source", "left").select(
+        "source", "n_removed", F.lit(n_test).cast("long").alias("n_test"), F.lit(n_full).cast("long").alias("n_correct_full"), "n_correct_without")
+
+
+def _correct() -> Column:
+    """Correct predictions of a model; null if it could predict nothing."""
+    return F.when(F.count("predicted") > 0, F.count_if(F.col("predicted") == F.col("label")))
+
+
 def active_spans(revisions: DataFrame) -> DataFrame:
     """Weeks in which each revision is a document's latest known one: adds ``first_week`` and ``end_week`` (null: still).
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.ranking import with_positions
 from lexitally.plans import model_jobs, request_jobs, study_jobs
+from lexitally.plans.import_jobs import evaluate_runs
 
 from helpers import assert_same_rows
 from plain_model import PlainModel, current, example_tables, tokens
@@ -196,3 +197,35 @@ def test_folded_labels_are_one_class(spark, tables):
     assert rows["zoo"].n_test == sum(d[1].lower() == "zoo" and d[3] for d in docs)
     folded = spark.createDataFrame([(" \tB c\r\n",), (" \f ",), ("a\u00a0",)], "label string").select(model_jobs.folded_label("label"))
     assert [r[0] for r in folded.collect()] == ["b c", "", "a\u00a0"]
+
+
+def test_leaving_out_each_source(spark, tables):
+    docs = current(tables[1])
+    test, labels = [(d[1], d[2]) for d in docs if d[3]], {d[1] for d in docs}
+
+    def right(train, names):
+        model = PlainModel(train, names)
+        return sum(model.best(words) == label for label, words in test)
+
+    full = right([(d[1], d[2]) for d in docs if not d[3]], labels)
+    expected = []
+    for source in {d[4] for d in docs if not d[3]}:
+        rest = [d for d in docs if d[3] or d[4] != source]
+        expected.append((source, len(docs) - len(rest), len(test), full, right([(d[1], d[2]) for d in rest if not d[3]], {d[1] for d in rest})))
+    assert_same_rows(study_jobs.source_ablation(spark, tables[0]).collect(), expected)
+
+
+def test_runs_of_count_files_are_judged_one_by_one(spark):
+    most = 2 ** 63 - 1
+    # Invented count files: one run that knows both classes, one with huge counts, one without any term.
+    files = {"r1/a/part-r-0": ["x\t3", "y\t1", "bad"], "r1/b/part-r-0": ["z\t2"], "r1/filecount/part-r-0": ["a\t2", "b\t1", "c\t0"],
+             "r2/a/part-r-0": [f"x\t{most}", f"z\t{most}"], "r2/filecount/part-r-0": ["a\t5"], "r3/filecount/part-r-0": ["a\t5"]}
+    lines = spark.createDataFrame([(path, i, line) for path, own in files.items() for i, line in enumerate(own)], "path string, line_no long, line string")
+    docs = spark.createDataFrame([(1, "a", "x x"), (2, "b", "z"), (3, "b", "x"), (4, "d", None)], "doc_id long, label string, text string")
+    # The first run says a, b, a, a: precision is 1/3 for a, 1 for b and 0 for d, recall 1, 1/2 and 0.
+    # A count of 0 is malformed, so c is no class.
+    p, r = (1 / 3 + 1) / 3, 1.5 / 3
+    # The second says a throughout: of a, b and d, only a has a precision (1/4) and a recall (1).
+    q, t = 0.25 / 3, 1 / 3
+    expected = [("r1", 4, 2, p, r, 2 * p * r / (p + r)), ("r2", 4, 1, q, t, 2 * q * t / (q + t))]
+    assert_same_rows(evaluate_runs(lines, docs).collect(), expected)
