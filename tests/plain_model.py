@@ -74,7 +74,6 @@ def example_tables(spark, folder, seed=4):
         export += [row] * (1 + (i % 10 == 0))
         if i % 6 == 0:
             export.append((i, 2, rng.choice(LABELS), row[3], *row[4:6], row[6] + dt.timedelta(days=rng.choice([-9, 0, 1, 9, 20]))))
-    # A document that is at hand before any model can be.
     requests = [(i, "web", rng.choice([None, ""]) if i % 19 == 0 else text(rng.choice(LABELS)), start, start + dt.timedelta(minutes=i)) for i in range(60)]
     requests += [(*row[:4], row[4] + dt.timedelta(days=1)) for row in requests[::7]]
     reviews = [(i, None if i % 10 == 0 else rng.choice(LABELS), "r1", start) for i in range(0, 70, 5)]
