@@ -29,24 +29,23 @@ def brute_force(rows, is_anchor):
     return sorted(out)
 
 
+def exact(x):
+    """A number near x that a 32-bit float holds exactly."""
+    return math.floor(x * 4096) / 4096
+
+
 def vectors(rng, n, width=12):
     centres = [[rng.gauss(0, 1) for _ in range(width)] for _ in range(6)]
     rows = []
     for i in range(n):
         centre, size = rng.choice(centres), rng.choice([0.2, 1, 1, 3])
-        rows.append((i, [round((c + rng.gauss(0, 0.5)) * size / 4, 3) / 1 for c in centre], rng.randrange(4)))
-    rows = [(i, [float(F32(x)) for x in v], label) for i, v, label in rows]
+        rows.append((i, [exact((c + rng.gauss(0, 0.5)) * size / 4) for c in centre], rng.randrange(4)))
     same = rows[10][1]
     rows += [(n + i, same, i % 3) for i in range(40)]
     return rows + [(n + 50, None, 1), (n + 51, same, None), (n + 52, [math.nan] * width, 1), (n + 53, [None] * width, 1),
                    (n + 54, [math.inf] + same[1:], 2), (n + 55, [0.0] * width, 2), (n + 56, same[:3], 2), (n + 57, [], 1)]
 
 
-def F32(x):
-    """A number that a 32-bit float holds exactly."""
-    return math.floor(x * 4096) / 4096
-
-
 @pytest.mark.parametrize("bucket,chunk,cost", [(2048, 8192, 8), (16, 10, 1)])
 def test_agrees_with_all_scores(spark, monkeypatch, bucket, chunk, cost):
     monkeypatch.setattr(mining, "BUCKET_ROWS", bucket)
