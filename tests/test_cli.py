@@ -71,3 +71,17 @@ def test_train_refuses_a_tree_without_tokens(spark, tmp_root):
     out = f"{tmp_root}/run"
     assert cli.main(["train", f"{tmp_root}/tree", out]) == 1
     assert not os.path.exists(out)
+
+
+def test_classify_files_outside_class_folders(spark, tmp_root, capsys):
+    build_two_class_tree(f"{tmp_root}/tree")
+    assert cli.main(["train", f"{tmp_root}/tree", f"{tmp_root}/run", "--vocabulary", "global"]) == 0
+    os.makedirs(f"{tmp_root}/inbox/later")
+    for name, text in (("new one.txt", "a song for the band"), ("later/x.txt", "goal after goal"), ("_draft", "goal")):
+        with open(f"{tmp_root}/inbox/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    arguments = ["classify", f"{tmp_root}/inbox", f"{tmp_root}/run", f"{tmp_root}/proposed"]
+    assert cli.main(arguments) == 0
+    proposed = {r.doc_id: r.predicted for r in spark.read.parquet(f"{tmp_root}/proposed").collect()}
+    assert proposed == {"new one.txt": "music", "later/x.txt": "sport"}
+    assert cli.main(arguments) == 1
