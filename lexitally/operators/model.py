@@ -14,19 +14,21 @@ Scores follow the smoothed multinomial model
 computed in sparse form: because ln(0 + 1) = 0, only the terms a class has
 seen need a join, and the unseen charge is folded into one product per
 document, ``- L(d) * ln D(c)``.  The join is an equi-join on the term between
-per-document term frequencies and the term table; adaptive execution picks a
-broadcast when the term table is small and splits hot terms otherwise.
+per-document term frequencies and a stored table with one row per term, which
+holds the counts of all classes; adaptive execution picks a broadcast when that
+table is small and splits hot terms otherwise.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import tokens_for
+from lexitally.functions.text import tokens_for, whitespace_tokens
 from lexitally.operators import stats
 from lexitally.session import materialize
 
@@ -43,6 +45,31 @@ VOCABULARIES = ("class", "global")
 COUNT_SCOPES = ("train", "all")
 TOKENIZERS = ("whitespace", "line")
 
+IS_CANDIDATE = "n_tokens > 0 and denominator > 0"
+
+
+def class_table(classes: DataFrame, keys=()) -> DataFrame:
+    """One row per model: ``_classes``, the array of candidate classes with their constants."""
+    constants = F.struct("label", "log_prior", F.log("denominator").alias("log_d"))
+    return classes.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(F.expr(IS_CANDIDATE), constants))).alias("_classes"))
+
+
+def class_scores(seen: Callable[[Column], Column]) -> Column:
+    """(label, log_score) of each entry of ``_classes`` for a document of ``_len`` tokens.
+
+    ``seen`` gives a label's sum over the terms that its class has seen, NULL for none.
+    """
+    return F.transform(F.coalesce("_classes", F.array()), lambda c: F.struct(
+        c["label"].alias("label"),
+        (c["log_prior"] - F.col("_len") * c["log_d"] + F.coalesce(seen(c["label"]), F.lit(0.0))).alias("log_score")))
+
+
+def best_label(scores: Column | str) -> Column:
+    """The label with the highest score, rounded to 6 places; ties go to the smallest label."""
+    return F.array_min(F.transform(scores, lambda s: F.struct(
+        (-F.round(s["log_score"], 6)).alias("neg"), s["label"].alias("label")))).getField("label")
+
 
 @dataclass
 class Model:
@@ -51,11 +78,23 @@ class Model:
     split: DataFrame | None = None
     keys: tuple = ()
     options: dict = field(default_factory=dict)
+    by_term: DataFrame | None = None
 
     # ----------------------------------------------------------------- views
     def candidates(self) -> DataFrame:
         """Classes that can be predicted: some training token and a positive denominator."""
-        return self.classes.where((F.col("n_tokens") > 0) & (F.col("denominator") > 0))
+        return self.classes.where(IS_CANDIDATE)
+
+    def terms(self) -> DataFrame:
+        """(keys, term, labels): one row per term with the (label, n) of every class that uses it.
+
+        Stored on first use, as Spark can split a hot term only in a stored
+        table, not in the aggregate itself.
+        """
+        if self.by_term is None:
+            self.by_term = materialize(self.term_counts.groupBy(*self.keys, "term")
+                                       .agg(F.collect_list(F.struct("label", "n")).alias("labels")))
+        return self.by_term
 
     def term_likelihoods(self, with_counts: bool = False) -> DataFrame:
         """ln((n + 1) / D) per seen (label, term), plus the unseen charge -ln D of the class.
@@ -74,21 +113,12 @@ class Model:
     def validate(self) -> "Model":
         """Raise if no class can be predicted.  Checkpoints the (small) classes table first."""
         classes = self.classes.checkpoint(eager=True)
-        if classes.where((F.col("n_tokens") > 0) & (F.col("denominator") > 0)).limit(1).count() == 0:
+        if classes.where(IS_CANDIDATE).limit(1).count() == 0:
             raise ValueError("no class has a positive denominator: every class is empty or held out")
         self.classes = classes
         return self
 
     # --------------------------------------------------------------- scoring
-    def _class_table(self) -> DataFrame:
-        """One row per model: the array of candidate classes with their constants (K entries)."""
-        k = list(self.keys)
-        return (self.candidates()
-                .groupBy(*k)
-                .agg(F.sort_array(F.collect_list(F.struct(
-                    F.col("label"), F.col("log_prior"),
-                    F.log(F.col("denominator")).alias("log_d")))).alias("_classes")))
-
     def scores_per_document(self, docs: DataFrame, ids=("doc_id",), tokenizer="whitespace") -> DataFrame:
         """Documents with an array column ``_scores`` of (label, log_score) per candidate class.
 
@@ -106,18 +136,14 @@ class Model:
     def _scores_of_terms(self, base: DataFrame, tf: DataFrame, ids: list[str]) -> DataFrame:
         """Scores of documents (keys, ids, ``_len`` tokens) from their term frequencies (keys, ids, term, ``_tf``)."""
         k = list(self.keys)
-        seen = (tf.join(self.term_counts.select(*k, "label", "term", "n"), [*k, "term"])
+        seen = (tf.join(self.terms(), [*k, "term"]).select(*k, *ids, "_tf", F.inline("labels"))
                 .groupBy(*k, *ids, "label")
                 .agg(F.sum(F.col("_tf") * F.log1p(F.col("n"))).alias("_seen")))
         per_doc = (seen.groupBy(*k, *ids)
                    .agg(F.map_from_entries(F.collect_list(F.struct("label", "_seen"))).alias("_seen")))
         joined = base.join(per_doc, [*k, *ids], "left")
-        joined = stats.attach_per_model(joined, self._class_table(), k, size_of=self.classes)
-        scores = F.transform(F.coalesce(F.col("_classes"), F.array()), lambda c: F.struct(
-            c["label"].alias("label"),
-            (c["log_prior"] - F.col("_len") * c["log_d"]
-             + F.coalesce(F.try_element_at(F.col("_seen"), c["label"]), F.lit(0.0))).alias("log_score")))
-        return joined.select(*k, *ids, scores.alias("_scores"))
+        joined = stats.attach_per_model(joined, class_table(self.classes, k), k, size_of=self.classes)
+        return joined.select(*k, *ids, class_scores(lambda label: F.try_element_at("_seen", label)).alias("_scores"))
 
     def score(self, docs: DataFrame, tokenizer="whitespace", ids=("doc_id",)) -> DataFrame:
         """Unnormalised log score of every document for every candidate class.
@@ -160,9 +186,7 @@ class Model:
         return self._best(self._scores_of_terms(base, frequencies.withColumnRenamed("n", "_tf"), ids), ids)
 
     def _best(self, scored: DataFrame, ids: list[str]) -> DataFrame:
-        keyed = F.transform("_scores", lambda s: F.struct(
-            (-F.round(s["log_score"], 6)).alias("neg"), s["label"].alias("label")))
-        return scored.select(*self.keys, *ids, F.array_min(keyed).getField("label").alias("predicted"))
+        return scored.select(*self.keys, *ids, best_label("_scores").alias("predicted"))
 
     # ----------------------------------------------------------- persistence
     def save(self, path: str, mode: str = "errorifexists") -> str:
@@ -212,55 +236,70 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def build_classes(split_docs: DataFrame, counts: DataFrame, vocabulary: str = "class",
-                  keys=()) -> DataFrame:
-    """The classes table from a split corpus and its term counts.
+                  keys=(), vocabulary_sizes: DataFrame | None = None) -> DataFrame:
+    """The classes table from a split corpus and its term counts; see ``classes_of_counts``."""
+    return classes_of_counts(stats.split_doc_counts(split_docs, keys), counts, vocabulary, keys, vocabulary_sizes)
+
+
+def classes_of_counts(doc_counts: DataFrame, counts: DataFrame, vocabulary: str = "class",
+                      keys=(), vocabulary_sizes: DataFrame | None = None) -> DataFrame:
+    """The classes table from documents per class (n_docs, n_test, n_train) and term counts.
 
     ``vocabulary='class'`` smooths with each class's own vocabulary size
     (denominator = n_tokens + n_terms); ``'global'`` with the number of
-    distinct terms over all classes of the model (n_tokens + V).
+    distinct terms over all classes of the model (n_tokens + V), counted here
+    unless ``vocabulary_sizes`` (keys, vocabulary_size) is given.
     """
     if vocabulary not in VOCABULARIES:
         raise ValueError(f"vocabulary must be one of {VOCABULARIES}, not {vocabulary!r}")
     k = list(keys)
-    docs = stats.with_log_prior(stats.split_doc_counts(split_docs, k), k)
+    docs = stats.with_log_prior(doc_counts, k)
     cstats = stats.class_stats(counts, docs, k)
     classes = docs.join(cstats, [*k, "label"], "left")
     if vocabulary == "class":
         denominator = F.col("n_tokens") + F.col("n_terms")
     else:
-        classes = stats.attach_per_model(classes, stats.vocabulary_size(counts, k), k)
+        sizes = stats.vocabulary_size(counts, k) if vocabulary_sizes is None else vocabulary_sizes
+        classes = stats.attach_per_model(classes, sizes, k)
         denominator = F.col("n_tokens") + F.coalesce(F.col("vocabulary_size"), F.lit(0))
     return classes.select(*k, "label", "n_docs", "n_test", "n_train", "log_prior",
                           "n_tokens", "n_terms", denominator.cast("long").alias("denominator"))
 
 
 def fit(split_docs: DataFrame, count_scope: str = "train", vocabulary: str = "class",
-        keys=(), id_col: str = "doc_id", checkpoint: bool = True) -> Model:
+        keys=(), id_col: str = "doc_id") -> Model:
     """Fit a model on documents carrying ``label``, ``text`` and ``is_test``.
 
     Priors always come from training documents.  ``count_scope='all'`` adds
     held-out documents to the term counts (the original job's behaviour).
-    With ``checkpoint`` (the default) the term counts and the classes table
-    are computed once and stored in the shared checkpoint folder.  Documents
-    without a label teach nothing and are left out.
+    Documents without a label teach nothing and are left out.
+
+    One pass over the texts counts documents and terms: each document adds a
+    NULL term, whose counts are the documents per class.  The table of terms
+    and the classes are stored in the shared checkpoint folder.
     """
+    if count_scope not in COUNT_SCOPES:
+        raise ValueError(f"count_scope must be one of {COUNT_SCOPES}, not {count_scope!r}")
     k = list(keys)
     split_docs = split_docs.where(F.col("label").isNotNull())
-    counts = stats.term_counts(split_docs, count_scope, k)
-    if checkpoint:
-        counts = materialize(counts)
-    classes = build_classes(split_docs, counts, vocabulary, k)
-    if checkpoint:
-        classes = materialize(classes)
+    tokens = whitespace_tokens("text")
+    if count_scope == "train":
+        tokens = F.when(~F.col("is_test"), tokens).otherwise(F.array())
+    found = (split_docs.select(*k, "label", "is_test",
+                               F.explode(F.concat(F.array(F.lit(None).cast("string")), tokens)).alias("term"))
+             .groupBy(*k, "term", "label")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("n_test")))
+    by_term = materialize(found.groupBy(*k, "term")
+                          .agg(F.collect_list(F.struct("label", "n", "n_test")).alias("labels")))
+    rows = by_term.select(*k, "term", F.inline("labels"))
+    counts = rows.where(F.col("term").isNotNull()).select(*k, "label", "term", "n")
+    doc_counts = rows.where(F.col("term").isNull()).select(
+        *k, "label", F.col("n").alias("n_docs"), "n_test", (F.col("n") - F.col("n_test")).alias("n_train"))
+    classes = materialize(classes_of_counts(doc_counts, counts, vocabulary, k))
     split = split_docs.select(*k, id_col, "label", "is_test")
     if id_col != "doc_id":
         split = split.withColumnRenamed(id_col, "doc_id")
     id_type = split.schema["doc_id"].dataType.simpleString()
-    return Model(classes=classes, term_counts=counts, split=split, keys=tuple(k),
+    return Model(classes=classes, term_counts=counts, split=split, keys=tuple(k), by_term=by_term,
                  options={"count_scope": count_scope, "vocabulary": vocabulary,
                           "split_schema": f"doc_id {id_type}, label string, is_test boolean"})
-
-
-def model_from_counts(classes: DataFrame, counts: DataFrame, keys=(), options=None) -> Model:
-    return Model(classes=classes, term_counts=counts, keys=tuple(keys), options=options or {})
-

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import ratio
 from lexitally.operators import metrics, stats
-from lexitally.operators.model import Model, build_classes, fit as fit_model
+from lexitally.operators.model import Model, fit as fit_model
+from lexitally.operators.model_set import fit_together, held_out_parts
 from lexitally.operators.split import holdout_split
 from lexitally.plans.common import held_out, holdout_pairs, labelled_predictions, lang_documents, split_corpus
-from lexitally.session import materialize
 from lexitally.sources.tables import read_table
 
 
@@ -173,9 +171,8 @@ def evaluate_documents_lang(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity labels under both vocabulary modes, against a constant guess.
 
-    Both targets and both vocabulary modes are fitted in one job: documents
-    carry a ``target`` key, and the two vocabulary modes share term counts and
-    differ only in the per-class denominators.
+    The two targets are parts of one corpus, in which a document appears once
+    per target.  Both vocabulary modes share the counts and the sums over them.
     """
     labelled_docs = (read_table(spark, data_dir, "documents").select("doc_id", "text")
                      .join(read_table(spark, data_dir, "labels"), "doc_id"))
@@ -186,27 +183,12 @@ def evaluate_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("toxic").alias("target"), F.col("toxic").cast("string").alias("label")))).alias("t")
     ).select("doc_id", "t.target", "t.label", "text").where(F.col("label").isNotNull())
     docs = holdout_split(by_target, caller_split=None)
-    model = fit_both_vocabularies(docs, keys=["target"])
-    test = held_out(docs)
-    test_keyed = test.select("target", "doc_id", "label", "text", F.explode(F.array(
-        F.lit("class"), F.lit("global"))).alias("vocabulary"))
-    pairs = labelled_predictions(model, test_keyed)
-    report = metrics.averages_report(pairs, model.classes, keys=["target", "vocabulary"])
+    part = F.when(F.col("target") == "quality", 0).otherwise(1)
+    docs = docs.withColumn("trains", F.array(*[F.when(part == i, ~F.col("is_test")) for i in range(2)]))
+    model = fit_together(docs, docs, 2, ("class", "global"))
+    pairs = labelled_predictions(model, held_out_parts(docs.select("doc_id", "label", "text", "trains")))
+    report = metrics.averages_report(pairs, model.classes, keys=["part", "vocabulary"])
+    report = report.withColumn("target", F.when(F.col("part") == 0, "quality").otherwise("toxic"))
     guess = constant_guess(docs, keys=["target"]).select("target", F.col("accuracy").alias("constant_accuracy"))
     return (report.join(guess, "target", "left")
             .select("target", "vocabulary", "average", "precision", "recall", "f1", "constant_accuracy"))
-
-
-def fit_both_vocabularies(split_docs: DataFrame, keys=(), counts: DataFrame | None = None) -> Model:
-    """Models of both vocabulary modes at once, keyed by ``vocabulary`` after ``keys``.
-
-    The term counts are computed once; only the classes tables differ.
-    """
-    k = list(keys)
-    if counts is None:
-        counts = materialize(stats.term_counts(split_docs, "train", k))
-    meta = split_docs.select(*k, "label", "is_test")
-    classes = materialize(reduce(DataFrame.unionByName, [
-        build_classes(meta, counts, v, k).withColumn("vocabulary", F.lit(v)) for v in ("class", "global")]))
-    keyed_counts = counts.select("*", F.explode(F.array(F.lit("class"), F.lit("global"))).alias("vocabulary"))
-    return Model(classes=classes, term_counts=keyed_counts, keys=tuple(k + ["vocabulary"]))

@@ -1,28 +1,20 @@
 """Model-selection experiments: option grid, k-fold, repeated splits and learning curve.
 
-Each experiment fits many models, and each does so in a single job: every
-document row carries the key of the model(s) it belongs to, and term counts
-are derived from one pass over the tokens (by subtracting a fold's own counts
-from the totals, or by accumulating deciles) rather than by re-tokenizing the
-corpus once per model.  The number of shuffles is fixed, whatever the number
-of models.  As in a single fit, the per-model term counts and classes are
-stored once in the checkpoint folder: class statistics, scoring and the
-contingency tables all read them.
+Each experiment fits many models on parts of one corpus.  All of them come from
+one pass over the tokens, and every held-out document meets the term table
+once, whatever the number of models (see ``operators.model_set``).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import hash_bucket
 from lexitally.operators import metrics
-from lexitally.operators.model import Model, build_classes
-from lexitally.operators.tokens import term_frequencies
-from lexitally.plans.common import labelled_predictions, split_corpus
-from lexitally.session import materialize
+from lexitally.operators.model_set import ModelSet, fit_together, held_out_parts
+from lexitally.operators.split import holdout_flag
+from lexitally.plans.common import held_out, labelled_predictions, split_corpus
 
 N_FOLDS = 5
 SEEDS = list(range(1, 11))
@@ -30,33 +22,17 @@ CURVE_STEPS = 10
 CURVE_SEED = 7
 
 
-def complement_counts(totals: DataFrame | None, excluded: DataFrame, key: str, key_values: list) -> DataFrame:
-    """Per model key k: total counts minus the counts of the documents model k leaves out.
+def fit_parts(spark: SparkSession, data_dir: str, trains: list[Column],
+              vocabularies=("class",)) -> tuple[DataFrame, ModelSet]:
+    """The labelled corpus with its parts, and the models of the parts.
 
-    ``excluded`` is (key, label, term, n) over the left-out documents of each
-    model and ``totals`` is (label, term, n) over all documents; ``None``
-    means the left-out sets partition the corpus, so the totals are their
-    sum.  One hash aggregation per (label, term) sums the total and the
-    left-out count of each model (one column per key value, a short fixed
-    list), and each model's count follows from it: no join, and the term
-    table is shuffled once whatever the number of models.
+    ``trains`` tells for each part whether a document (doc_id, is_test) trains
+    its model (true), is held out (false) or isn't in it (NULL).
     """
-    rows = excluded.select(key, "label", "term", "n")
-    if totals is None:
-        total = F.sum("n")
-    else:
-        rows = rows.unionByName(totals.select(F.lit(None).cast(rows.schema[key].dataType).alias(key),
-                                              "label", "term", "n"))
-        total = F.sum(F.when(F.col(key).isNull(), F.col("n")))
-    outs = [F.sum(F.when(F.col(key) == F.lit(v), F.col("n"))).alias(f"_out{i}") for i, v in enumerate(key_values)]
-    per_term = rows.groupBy("label", "term").agg(total.alias("_total"), *outs)
-    per_model = F.array(*[F.struct(F.lit(v).alias(key), F.coalesce(F.col(f"_out{i}"), F.lit(0)).alias("out"))
-                          for i, v in enumerate(key_values)])
-    return (per_term.where(F.col("_total").isNotNull())
-            .select("label", "term", "_total", F.explode(per_model).alias("_m"))
-            .select(F.col(f"_m.{key}").alias(key), "label", "term",
-                    (F.col("_total") - F.col("_m.out")).cast("long").alias("n"))
-            .where(F.col("n") > 0))
+    parts = F.array(*trains)
+    docs = split_corpus(spark, data_dir).withColumn("trains", parts)
+    members = split_corpus(spark, data_dir, ("label",)).withColumn("trains", parts)
+    return docs, fit_together(docs, members, len(trains), vocabularies)
 
 
 def _summary(table: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,108 +48,60 @@ def _summary(table: DataFrame, keys: list[str]) -> DataFrame:
 def option_grid_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out results of all eight combinations of vocabulary, count scope and scoring tokenizer.
 
-    Term counts are computed once per (label, term, held-out flag); the
-    'train' and 'all' scopes are sums of those, and the two vocabulary modes
-    share them.  Held-out documents are scored once per combination.
+    The count scopes are two parts that differ in their counts only: 'all'
+    counts the terms of held-out documents too.  Priors come from training
+    documents in both.
     """
     docs = split_corpus(spark, data_dir)
-    by_flag = term_frequencies(docs, by=["label", "is_test"])
-    train_counts = by_flag.where(~F.col("is_test")).select(F.lit("train").alias("count_scope"), "label", "term", "n")
-    all_counts = (by_flag.groupBy("label", "term").agg(F.sum("n").alias("n"))
-                  .select(F.lit("all").alias("count_scope"), "label", "term", "n"))
-    counts = materialize(train_counts.unionByName(all_counts))
-    meta = docs.select("label", "is_test", F.explode(F.array(F.lit("train"), F.lit("all"))).alias("count_scope"))
-    classes = materialize(reduce(DataFrame.unionByName, [
-        build_classes(meta, counts, v, ["count_scope"]).withColumn("vocabulary", F.lit(v))
-        for v in ("class", "global")]))
-    keyed_counts = counts.select("*", F.explode(F.array(F.lit("class"), F.lit("global"))).alias("vocabulary"))
-    model = Model(classes=classes, term_counts=keyed_counts, keys=("count_scope", "vocabulary"))
-    test = docs.where(F.col("is_test")).select(
-        "doc_id", "label", "text",
-        F.explode(F.array(F.lit("train"), F.lit("all"))).alias("count_scope"))
-    test = test.select("*", F.explode(F.array(F.lit("class"), F.lit("global"))).alias("vocabulary"))
-    test = test.select("*", F.explode(F.array(F.lit("whitespace"), F.lit("line"))).alias("tokenizer"))
-    keys = ["vocabulary", "count_scope", "tokenizer"]
+    members = split_corpus(spark, data_dir, ("label",)).withColumn("trains", F.array(~F.col("is_test"), ~F.col("is_test")))
+    counted = docs.withColumn("trains", F.array(~F.col("is_test"), F.lit(True)))
+    model = fit_together(counted, members, 2, ("class", "global"))
+    tokenizers = F.explode(F.array(F.lit("whitespace"), F.lit("line"))).alias("tokenizer")
+    test = held_out(docs).select("doc_id", "label", "text", tokenizers)
     pairs = labelled_predictions(model, test, tokenizer=F.col("tokenizer"), ids=("tokenizer", "doc_id"))
-    classes_by_key = model.classes.select("vocabulary", "count_scope", "label").select(
-        "*", F.explode(F.array(F.lit("whitespace"), F.lit("line"))).alias("tokenizer"))
-    table = metrics.contingency(pairs, classes_by_key, keys)
-    return _summary(table, keys).select(*keys, "n_test", "n_correct", "macro_f1", "micro_f1")
+    keys = ["vocabulary", "part", "tokenizer"]
+    table = metrics.contingency(pairs, model.classes.select("vocabulary", "part", "label", tokenizers), keys)
+    scope = F.when(F.col("part") == 0, "train").otherwise("all").alias("count_scope")
+    return _summary(table, keys).select("vocabulary", scope, "tokenizer", "n_test", "n_correct", "macro_f1", "micro_f1")
 
 
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validation of the default model; the caller's split is ignored.
-
-    Model f's term counts are the corpus totals minus fold f's own counts.
-    """
-    docs = (split_corpus(spark, data_dir).drop("is_test")
-            .withColumn("doc_fold", (hash_bucket("doc_id", 42) % N_FOLDS).cast("int")))
-    folds = list(range(N_FOLDS))
-    by_fold = term_frequencies(docs, by=["doc_fold", "label"]).withColumnRenamed("doc_fold", "fold")
-    counts = materialize(complement_counts(None, by_fold, "fold", folds))
-    meta = docs.select("label", "doc_fold", F.explode(F.array(*[F.lit(f) for f in folds])).alias("fold"))
-    meta = meta.withColumn("is_test", F.col("doc_fold") == F.col("fold"))
-    model = Model(classes=materialize(build_classes(meta, counts, "class", ["fold"])), term_counts=counts,
-                  keys=("fold",))
-    test = docs.select(F.col("doc_fold").alias("fold"), "doc_id", "label", "text")
-    pairs = labelled_predictions(model, test)
-    table = metrics.contingency(pairs, model.classes.select("fold", "label"), ["fold"])
-    return _summary(table, ["fold"]).select(
-        F.col("fold").cast("int"), "n_test", "n_correct", "macro_precision", "macro_recall", "macro_f1",
-        "micro_f1")
+    """Five-fold cross-validation of the default model; the caller's split is ignored."""
+    fold = hash_bucket("doc_id", 42) % N_FOLDS
+    docs, model = fit_parts(spark, data_dir, [fold != f for f in range(N_FOLDS)])
+    return _judge_parts(docs, model).select(
+        F.col("part").alias("fold"), "n_test", "n_correct", "macro_precision", "macro_recall", "macro_f1", "micro_f1")
 
 
 def repeated_holdout_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy under ten split seeds; the caller's split is ignored.
 
-    A document is held out under about one seed in ten, so the held-out
-    counts of all seeds together cost about one pass over the corpus; each
-    seed's model is the totals minus its held-out counts.
+    A document is held out under about one seed in ten, so scoring the held-out
+    documents of all seeds costs about one pass over the corpus.
     """
-    docs = split_corpus(spark, data_dir).drop("is_test")
-    test_seeds = F.filter(F.array(*[F.lit(s) for s in SEEDS]),
-                          lambda s: hash_bucket(F.col("doc_id"), s) < F.lit(1000))
-    flagged = docs.withColumn("_test_seeds", test_seeds)
-    totals = term_frequencies(docs, by=["label"])
-    held = flagged.select("doc_id", "label", "text", F.explode("_test_seeds").alias("seed"))
-    held_counts = term_frequencies(held, by=["seed", "label"])
-    counts = materialize(complement_counts(totals, held_counts, "seed", SEEDS))
-    meta = flagged.select("label", "_test_seeds", F.explode(F.array(*[F.lit(s) for s in SEEDS])).alias("seed"))
-    meta = meta.withColumn("is_test", F.array_contains("_test_seeds", F.col("seed")))
-    model = Model(classes=materialize(build_classes(meta, counts, "class", ["seed"])), term_counts=counts,
-                  keys=("seed",))
-    pairs = labelled_predictions(model, held)
-    table = metrics.contingency(pairs, model.classes.select("seed", "label"), ["seed"])
-    return _summary(table, ["seed"]).select(
-        F.col("seed").cast("int"), "n_test", "n_correct", "macro_f1", "micro_f1")
+    docs, model = fit_parts(spark, data_dir, [~holdout_flag(seed=s) for s in SEEDS])
+    return _judge_parts(docs, model).select(
+        (F.col("part") + SEEDS[0]).alias("seed"), "n_test", "n_correct", "macro_f1", "micro_f1")
+
+
+def _judge_parts(docs: DataFrame, model: ModelSet) -> DataFrame:
+    """Results of each part's model on the documents that the part holds out."""
+    pairs = labelled_predictions(model, held_out_parts(docs))
+    return _summary(metrics.contingency(pairs, model.classes.select("part", "label"), ["part"]), ["part"])
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy as the share of training documents used grows from 10% to 100%.
 
-    Training documents fall into ten nested subsets by a second hash bucket;
-    counts per decile are accumulated into each step's model, so the corpus
-    is tokenized once.
+    Training documents fall into ten nested subsets by a second hash bucket.
     """
-    docs = split_corpus(spark, data_dir).withColumn(
-        "_decile", (hash_bucket("doc_id", CURVE_SEED) / 1000).cast("int"))
-    steps = list(range(1, CURVE_STEPS + 1))
-    train = docs.where(~F.col("is_test"))
-    by_decile = term_frequencies(train, by=["_decile", "label"])
-    counts = materialize(
-        by_decile.select(F.explode(F.sequence(F.col("_decile") + 1, F.lit(CURVE_STEPS))).alias("step"),
-                         "label", "term", "n")
-        .groupBy("step", "label", "term").agg(F.sum("n").alias("n")))
-    member_steps = F.when(F.col("is_test"), F.sequence(F.lit(1), F.lit(CURVE_STEPS))).otherwise(
-        F.sequence(F.col("_decile") + 1, F.lit(CURVE_STEPS)))
-    meta = docs.select("label", "is_test", F.explode(member_steps).alias("step"))
-    model = Model(classes=materialize(build_classes(meta, counts, "class", ["step"])), term_counts=counts,
-                  keys=("step",))
-    test = docs.where(F.col("is_test")).select(
-        "doc_id", "label", "text", F.explode(F.array(*[F.lit(s) for s in steps])).alias("step"))
-    pairs = labelled_predictions(model, test)
-    table = metrics.contingency(pairs, model.classes.select("step", "label"), ["step"])
-    n_train = model.classes.groupBy("step").agg(F.sum("n_train").cast("long").alias("n_train"))
-    return (_summary(table, ["step"]).join(n_train, "step", "left")
-            .select((F.col("step") / F.lit(float(CURVE_STEPS))).alias("fraction"),
+    bucket = hash_bucket("doc_id", CURVE_SEED)
+    docs, model = fit_parts(spark, data_dir, [
+        F.when(F.col("is_test"), False).when(bucket * CURVE_STEPS < 10000 * step, True)
+        for step in range(1, CURVE_STEPS + 1)])
+    pairs = labelled_predictions(model, held_out(docs))
+    table = metrics.contingency(pairs, model.classes.select("part", "label"), ["part"])
+    n_train = model.classes.groupBy("part").agg(F.sum("n_train").cast("long").alias("n_train"))
+    return (_summary(table, ["part"]).join(n_train, "part", "left")
+            .select(((F.col("part") + 1) / F.lit(float(CURVE_STEPS))).alias("fraction"),
                     F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"), "n_correct", "micro_f1"))

@@ -9,11 +9,11 @@ from lexitally.functions.ratios import ratio
 from lexitally.functions.text import week_start
 from lexitally.operators import metrics, stats
 from lexitally.operators.model import Model, build_classes, fit
+from lexitally.operators.model_set import fit_together
 from lexitally.operators.ranking import with_positions
 from lexitally.operators.selection import term_information
 from lexitally.operators.tokens import term_frequencies
 from lexitally.plans.common import held_out, holdout_pairs, labelled_predictions, split_corpus
-from lexitally.plans.experiment_jobs import complement_counts
 from lexitally.session import materialize
 from lexitally.sources.tables import read_table
 
@@ -89,23 +89,23 @@ def class_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the full model and of one without each source's training documents.
 
-    The counts of all models come from one aggregation: a source's model has the
-    totals less its own counts.
+    All models are parts of one corpus: one part per source, which leaves out the
+    source's training documents, and a last one with all of them.
     """
     docs = materialize(split_corpus(spark, data_dir))
     removed = materialize(docs.where("not is_test").groupBy("source").agg(F.count(F.lit(1)).alias("n_removed")))
     sources = [row.source for row in removed.select("source").collect()]
-    each = F.explode(F.array(*map(F.lit, sources)).cast("array<string>"))
-    counts = materialize(complement_counts(None, term_frequencies(docs.where("not is_test"), ["source", "label"]), "source", sources))
-    left = docs.select("label", "is_test", F.col("source").alias("own"), each.alias("source")).where("is_test or own != source")
-    model = Model(materialize(build_classes(left, counts, "global", ["source"])), counts, keys=("source",))
-
-    test = held_out(docs)
-    predicted = labelled_predictions(model, test.select("doc_id", "label", "text", each.alias("source")))
-    full = holdout_pairs(fit(docs, vocabulary="global"), docs)
-    results = predicted.groupBy("source").agg(_correct().alias("n_correct_without"))
-    n_test, n_full = full.agg(F.count(F.lit(1)), _correct()).first()
-    return removed.join(results, "source", "left").select(
+    trains = [F.when(F.col("is_test"), False).when(~F.col("source").eqNullSafe(F.lit(s)), True) for s in sources]
+    docs = docs.withColumn("trains", F.array(*trains, ~F.col("is_test")))
+    model = fit_together(docs, docs, len(trains) + 1, ("global",))
+
+    results = (labelled_predictions(model, held_out(docs)).groupBy("part")
+               .agg(F.count(F.lit(1)).alias("n_test"), _correct().alias("n_correct")))
+    results = {row.part: row for row in results.collect()}
+    n_test, n_full = (results[len(sources)].n_test, results[len(sources)].n_correct) if results else (0, None)
+    without = spark.createDataFrame([(s, results[i].n_correct if results else None) for i, s in enumerate(sources)],
+                                    "source string, n_correct_without long").withColumnRenamed("source", "left_out")
+    return removed.join(F.broadcast(without), F.col("source").eqNullSafe(F.col("left_out"))).select(
         "source", "n_removed", F.lit(n_test).cast("long").alias("n_test"), F.lit(n_full).cast("long").alias("n_correct_full"), "n_correct_without")
 
 
