@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lexitally.functions.ratios import ratio
 from lexitally.functions.text import utc_date, week_start, whitespace_tokens
 from lexitally.operators import metrics, requests as req
-from lexitally.operators.model import CLASS_COLUMNS, Model, fit as fit_model
+from lexitally.operators.model import CLASS_COLUMNS, Model, best_label, fit as fit_model
 from lexitally.operators import stats
 from lexitally.operators.ranking import with_positions
+from lexitally.operators.shares import class_shares
 from lexitally.plans.common import held_out, split_corpus
 from lexitally.session import materialize, new_work_dir
 from lexitally.sources.publishing import KeyedTable
@@ -199,6 +200,29 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_positions(margins, order, by=F.col("predicted"), name="queue_pos")
 
 
+def request_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requests that truly belongs to each class, beside the number predicted as it.
+
+    Counting predictions repeats the training mix and turns every doubt into a
+    whole request; the shares take neither from the model, only how well each
+    class explains each request's words.
+    """
+    model = fit_model(split_corpus(spark, data_dir), vocabulary="global")
+    classes = model.candidates().select("label", "log_prior").orderBy("label").collect()
+    schema = "label string, share double"
+    if not classes:
+        return spark.createDataFrame([], schema).select("label", F.lit(0).cast("long").alias("n_predicted"), "share")
+    first = req.first_deliveries(read_table(spark, data_dir, "score_requests")).select("request_id", "text")
+    priors = F.array(*[F.lit(c.log_prior) for c in classes])
+    scored = materialize(model.scores_per_document(first, ["request_id"]).select(
+        best_label("_scores").alias("label"),
+        F.zip_with("_scores", priors, lambda score, prior: score["log_score"] - prior).alias("likelihoods")))
+    shares = class_shares(scored.select("likelihoods"), len(classes))
+    predicted = scored.groupBy("label").agg(F.count(F.lit(1)).alias("n_predicted"))
+    return (spark.createDataFrame([(c.label, share) for c, share in zip(classes, shares)], schema)
+            .join(predicted, "label", "left").fillna(0, ["n_predicted"]).select("label", "n_predicted", "share"))
+
+
 MAX_ROUNDS = 10
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitally.operators.ranking import with_positions
+from lexitally.operators.shares import class_shares
 from lexitally.plans import model_jobs, request_jobs, study_jobs
 from lexitally.plans.import_jobs import evaluate_runs
 
@@ -113,6 +114,36 @@ def test_review_queue(spark, tables):
     assert_same_rows(request_jobs.review_queue(spark, tables[0]).collect(), expected)
 
 
+def test_request_class_shares(spark, tables):
+    _, export, requests, _ = tables
+    train, _, labels = split(export)
+    model = PlainModel(train, labels)
+    texts = [tokens(text) for text in {r[0]: r[2] for r in requests}.values()]
+    names = sorted(c for c in model.labels if model.counts[c])
+    likelihoods = [{c: math.exp(sum(model.likelihood(c, w) for w in words)) for c in names} for words in texts]
+    shares = {c: 1 / len(names) for c in names}
+    for _ in range(5000):
+        sums = Counter()
+        for likelihood in likelihoods:
+            mixed = sum(shares[c] * likelihood[c] for c in names)
+            sums.update({c: shares[c] * likelihood[c] / mixed for c in names})
+        shares = {c: (1 + sums[c]) / (len(texts) + len(names)) for c in names}
+    predicted = Counter(model.best(words) for words in texts)
+    expected = [(c, predicted[c], shares[c]) for c in names]
+    assert_same_rows(request_jobs.request_class_shares(spark, tables[0]).collect(), expected, places=8)
+
+
+def test_class_shares_of_doubtful_very_long_and_no_texts(spark):
+    rows = [([-9000.0, -9001.0, -9900.0],)] * 30 + [([-2.0, -1.9, -2.1],)] * 50 + [([0.0, 0.0, 0.0],)] * 5
+    texts = spark.createDataFrame(rows, "likelihoods array<double>").repartition(3).cache()
+    assert class_shares(texts.limit(0), 3) == pytest.approx([1 / 3] * 3)
+    quick = class_shares(texts, 3)
+    logs = [row[0] for row in rows]
+    for c in range(3):
+        posterior = sum(quick[c] * math.exp(x[c] - max(x)) / sum(q * math.exp(y - max(x)) for q, y in zip(quick, x)) for x in logs)
+        assert quick[c] == pytest.approx((1 + posterior) / (len(rows) + 3), rel=1e-8)
+
+
 def test_self_training_stops_when_labels_settle(spark, tables):
     _, export, requests, reviews = tables
     train, test, labels = split(export)
