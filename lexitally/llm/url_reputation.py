@@ -38,8 +38,8 @@ PAGE_RULES = [
 
 # Rules become part of the query plan, so a list is kept to what a plan holds well.
 MAX_RULES = 1000
-# Suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in")
+# Labels under which countries register domains, as in co.uk, com.mx or or.jp.
+COUNTRY_CATEGORIES = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org", "sch")
 MIN_READABLE_WORDS = 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -56,16 +56,33 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _name_of(host: Column) -> Column:
+    """The host without user, port and final dot."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$|\.(?=(:[0-9]*)?$)", "")
+
+
+def _is_address(name: Column) -> Column:
+    return F.rlike(name, F.lit(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$"))
+
+
+def _suffix_labels(name: Column) -> Column:
+    """2 for a country's category such as co.uk, else 1."""
+    registry = rf"(^|\.)({'|'.join(COUNTRY_CATEGORIES)})\.[a-z][a-z]$"
+    return F.when(F.rlike(name, F.lit(registry)), 2).otherwise(1)
+
+
 def suffix_of(host: Column) -> Column:
-    """The last label of a host, or the last two where domains are registered below them."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    """What domains are registered under: the last label or a country's category; '' for an IP address."""
+    name = _name_of(host)
+    return F.when(_is_address(name), "").when(
+        _suffix_labels(name) == 2, F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1))
 
 
 def domain_of(host: Column) -> Column:
-    """The registered domain: the suffix and the label before it."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    """The registered domain: the suffix and the label before it; an IP address is its own.  Ports share it."""
+    name = _name_of(host)
+    return F.when(_is_address(name), name).when(
+        _suffix_labels(name) == 2, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
 
 
 def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -128,20 +145,22 @@ def filter_urls(pages: DataFrame, reputation: DataFrame, rules: list[Rule], max_
     A rule decides where one fits; else a host is blocked if the bound of its
     failure rate exceeds ``max_rate``, and allowed if it has no labelled page.
     A null url, or one without ``://``, has an empty host and path.  Repeated
-    rows are judged alike; a column named ``url_filter`` is replaced.
+    rows are judged alike; a column named ``url_filter`` is replaced, all others stay.
     """
-    blocked = materialize(reputation.where(F.col("bound") > max_rate)
-                          .select(F.col("host").alias("_host"), F.lit(True).alias("_blocked")))
+    helper = "_blocked_host"
+    while helper in map(str.lower, pages.columns):
+        helper = "_" + helper
+    blocked = materialize(reputation.where(F.col("bound") > max_rate).select(F.col("host").alias(helper)))
     if fits_broadcast(blocked):
         blocked = F.broadcast(blocked)
     host, path = host_of(F.col(url)), path_of(F.col(url))
     parsed = pages.withColumn("url_filter", F.struct(host.alias("host"), path.alias("path")))
-    joined = parsed.join(blocked, F.col("url_filter.host") == F.col("_host"), "left")
+    joined = parsed.join(blocked, F.col("url_filter.host") == F.col(helper), "left")
     found = longest_rule(F.col("url_filter.host"), F.col("url_filter.path"), rules)
-    by_host = F.when(F.col("_blocked"), "block").otherwise("allow")
+    by_host = F.when(F.col(helper).isNotNull(), "block").otherwise("allow")
     return joined.withColumn("url_filter", F.struct(
         "url_filter.*", found["rule"].alias("rule"),
-        F.coalesce(found["verdict"], by_host).alias("verdict"))).drop("_host", "_blocked")
+        F.coalesce(found["verdict"], by_host).alias("verdict"))).drop(helper)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

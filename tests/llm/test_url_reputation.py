@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lexitally.llm.url_reputation import PAGE_RULES, domain_of, filter_urls, host_of, host_reputation, path_of
+from lexitally.llm.url_reputation import PAGE_RULES, domain_of, filter_urls, host_of, host_reputation, path_of, suffix_of
 
 
 def plain_parts(url):
@@ -41,8 +41,21 @@ def test_small_hosts_lean_on_their_domain(spark):
     assert "x.org" not in got and got[""].n == 1
 
 
+DOMAINS = {
+    "a.b.co.uk": ("b.co.uk", "co.uk"), "x.y.com.mx": ("y.com.mx", "com.mx"), "co.kr": ("co.kr", "co.kr"), "a.b.org": ("b.org", "org"),
+    "org": ("org", "org"), "": ("", ""), "a.b.org:8080": ("b.org", "org"), "me:pw@a.b.org.:80": ("b.org", "org"), "acom.de": ("acom.de", "de"),
+    "10.1.0.7": ("10.1.0.7", ""), "93.2.0.7:81": ("93.2.0.7", ""), "[2001:db8::1]:81": ("[2001:db8::1]", ""), "1.2.3.4.org": ("4.org", "org")}
+
+
 def test_registered_domain(spark):
-    df = spark.createDataFrame([("a.b.co.uk",), ("a.b.org",), ("org",), ("",)], "h string")
-    assert [r[0] for r in df.select(domain_of(F.col("h"))).collect()] == ["b.co.uk", "b.org", "org", ""]
+    df = spark.createDataFrame([(h,) for h in DOMAINS], "h string")
+    assert {r[0]: (r[1], r[2]) for r in df.select("h", domain_of(F.col("h")), suffix_of(F.col("h"))).collect()} == DOMAINS
     urls = spark.createDataFrame([("HTTP://X/y",)], "u string").select(host_of(F.col("u")), path_of(F.col("u"))).first()
     assert tuple(urls) == ("x", "/y")
+
+
+def test_columns_of_the_caller_stay(spark):
+    pages = spark.createDataFrame([("http://bad.org/", 1, 2, 3, 4)], "url string, host int, _host int, _blocked_host int, bound int")
+    reputation = spark.createDataFrame([("bad.org", 0.9)], "host string, bound double")
+    row = filter_urls(pages, reputation, PAGE_RULES).first()
+    assert tuple(row)[:5] == ("http://bad.org/", 1, 2, 3, 4) and row.url_filter.verdict == "block"
