@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.session import materialize
+from lexitally.session import new_work_dir
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read from there.
+
+    Files tell the planner their true size.  A checkpoint keeps the estimate it
+    was planned with, which self-joins multiply round by round until working it
+    out takes longer than the join.
+    """
+    path = new_work_dir(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,24 +27,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node's larger neighbours, then its smaller ones, to its smallest neighbour,
     until all that is left is a star around each component's smallest node.
     Minima are pre-aggregated, so a node with very many neighbours is not
-    gathered in one task.  Every round is stored, which cuts the lineage.
+    gathered in one task, and stored before they are joined back, so that Spark can
+    split such a node's rows.  Every round is stored too, which cuts the lineage.
     """
     a, b = edges.columns
     stars = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).where("node > component")
-    stars, before = materialize(stars.distinct()), None
+    stars, before = _stored(stars.distinct()), None
     while True:
         after = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if after == before:
             break
         before = after
-        stars = materialize(_tie_smaller(_tie_larger(stars)).distinct())
+        stars = _stored(_tie_smaller(_stored(_tie_larger(stars))).distinct())
     roots = stars.select(F.col("component").alias("node"), "component").distinct()
     return stars.union(roots)
 
 
 def _tie_larger(stars: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of its neighbours and itself."""
-    least = stars.groupBy("node").agg(F.min("component").alias("least"))
+    least = _stored(stars.groupBy("node").agg(F.min("component").alias("least")))
     joined = stars.join(least.withColumnRenamed("node", "component"), "component", "left")
     return joined.select("node", F.coalesce("least", "component").alias("component")).union(
         least.select("node", F.col("least").alias("component"))).distinct()
@@ -40,6 +53,6 @@ def _tie_larger(stars: DataFrame) -> DataFrame:
 
 def _tie_smaller(stars: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    least = stars.groupBy("node").agg(F.min("component").alias("least"))
+    least = _stored(stars.groupBy("node").agg(F.min("component").alias("least")))
     moved = stars.join(least, "node").where("component > least").select(F.col("component").alias("node"), F.col("least").alias("component"))
     return moved.union(least.select("node", F.col("least").alias("component")))

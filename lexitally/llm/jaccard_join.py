@@ -290,7 +290,7 @@ def _products(percent: int):
             for *key, node, shingles in rows:
                 if key != group:
                     if len(nodes) > 1:
-                        found.append((*close(nodes, sets), group[-1] > 1))
+                        found.append((*close(nodes, sets), group[-1]))
                     group, nodes, sets = key, [], []
                 if node is not None:
                     nodes.append(node)
@@ -303,12 +303,12 @@ def _products(percent: int):
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingle set of each text that still is the one its node stands for."""
     for batch in batches:
-        names = ["cluster", "blocks", "node", "shingles"]
+        names = [*batch.schema.names[:-1], "shingles"]
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            sets = [s.view(np.int64) for s in _shingle_sets(part.column(3))]
-            same = [i for i, node in enumerate(part.column(2).to_pylist()) if len(sets[i]) and _node(sets[i].view(np.uint64)) == node]
-            columns = [part.column(i).take(pa.array(same, pa.int64())) for i in range(3)]
+            sets = [s.view(np.int64) for s in _shingle_sets(part.column("text"))]
+            same = [i for i, node in enumerate(part.column("node").to_pylist()) if len(sets[i]) and _node(sets[i].view(np.uint64)) == node]
+            columns = [part.column(i).take(pa.array(same, pa.int64())) for i in range(len(names) - 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([sets[i] for i in same], pa.list_(pa.int64()))], names=names)
 
 
@@ -334,27 +334,75 @@ def _candidate_pairs(texts: DataFrame, info: DataFrame, levels: np.ndarray, pair
     return met.where("tied").select("a", "b").union(near.select("a", "b"))
 
 
-def _similar_pairs(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """Ties between similar nodes of each cluster, enough to connect all that are linked."""
-    members = materialize(clusters.join(nodes.select("node", "n", "first"), "node"))
-    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_ROWS)).cast("int")
-    members = materialize(members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component")
-                          .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"),
-                                  F.col("component").alias("cluster"), "blocks", "node"))
+def _n_blocks(rows: Column, shingles: Column) -> Column:
+    """Blocks of rows that a part of a cluster is multiplied in."""
+    return F.ceil(F.greatest(shingles / BLOCK_SHINGLES, rows / BLOCK_ROWS)).cast("int")
+
+
+def _ties(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b, split) between similar nodes whose blocks meet.
+
+    ``members`` has a node's document (first), cluster, block (own) and the range of blocks that it meets (low, high).
+    """
+    members = materialize(members.select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"), "cluster", "own", "low", "high", "split", "node"))
     if fits_broadcast(members):
         members = F.broadcast(members)
     first = docs["doc_id"].eqNullSafe(members["first_id"]) & (docs["text_hash"] == members["first_hash"])
-    sets = (docs.join(members, first).select("cluster", "blocks", "node", "text")
-            .mapInArrow(_sets, "cluster bigint, blocks int, node bigint, shingles array<bigint>"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    grouped = (sets.select("*", own.alias("own"), other.alias("other"))
-               .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "blocks",
-                       "node", "shingles")
+    sets = (docs.join(members, first).select("cluster", "own", "low", "high", "split", "node", "text")
+            .mapInArrow(_sets, "cluster bigint, own int, low int, high int, split boolean, node bigint, shingles array<bigint>"))
+    met = sets.select("*", F.explode(F.sequence("low", "high")).alias("other")).where("other != own or low = high")
+    grouped = (met.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "split", "node", "shingles")
                .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "node"))
     return materialize(grouped.mapInArrow(_products(percent), "a bigint, b bigint, split boolean"))
 
 
+def _unmet(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks for the nodes of large clusters that may still have links between the components found so far.
+
+    Rows of a cluster's largest component need no comparison with each other, so
+    they meet the blocks of the remaining rows only.
+    """
+    placed = materialize(members.where("own > 0").join(found.withColumnRenamed("component", "part"), "node", "left")
+                         .withColumn("part", F.coalesce("part", "node")))
+    parts = placed.groupBy("cluster", "part").agg(F.struct(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("shingles"), "part").alias("size"))
+    size = F.col("largest")
+    sizes = parts.groupBy("cluster").agg(F.max("size").alias("largest"), F.sum("size.rows").alias("rows"), F.sum("size.shingles").alias("shingles"))
+    blocks = materialize(sizes.where(F.col("rows") > size["rows"]).select(
+        "cluster", size["part"].alias("main"), _n_blocks(size["rows"], size["shingles"]).alias("main_blocks"),
+        _n_blocks(F.col("rows") - size["rows"], F.col("shingles") - size["shingles"]).alias("loose_blocks")))
+    is_main, number = F.col("part") == F.col("main"), F.hash("node")
+    return placed.drop("own", "low", "high").join(blocks, "cluster").withColumns({
+        "own": F.when(is_main, F.col("loose_blocks") + F.pmod(number, F.col("main_blocks"))).otherwise(F.pmod(number, F.col("loose_blocks"))),
+        "low": F.lit(0),
+        "high": F.col("loose_blocks") - 1 + F.when(is_main, 0).otherwise(F.col("main_blocks"))})
+
+
+def _linked(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """First node that similar ones lead to from each node of the clusters: (node, component), for linked nodes.
+
+    The blocks of a large cluster first meet its first block only, which ties
+    nearly all of a family of near copies together at a cost in proportion to its
+    size.  Then what is left apart is compared with all other blocks.
+    """
+    members = materialize(clusters.join(nodes.select("node", "n", "first"), "node"))
+    blocks = materialize(members.groupBy("component").agg(_n_blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks")))
+    own, last = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("blocks") - 1
+    members = (members.join(blocks, "component").withColumnRenamed("component", "cluster")
+               .withColumns({"own": own, "split": F.col("blocks") > 1})
+               .withColumns({"low": F.when(F.col("own") == 0, F.least(F.lit(1), last)).otherwise(0), "high": F.when(F.col("own") == 0, last).otherwise(0)}))
+    ties = _ties(docs, members, percent)
+    whole = ties.where("not split").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    if not blocks.where("blocks > 1").take(1):
+        return whole
+    found = connected_components(ties.where("split").select("a", "b"))
+    if blocks.where("blocks > 2").take(1):
+        more = _ties(docs, _unmet(members.where("blocks > 2"), found), percent)
+        if more.take(1):
+            found = connected_components(found.union(more.select("a", "b")))
+    return whole.union(found)
+
+
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     """A row per document: (doc_id, text_hash, n_shingles, first), where ``first`` is what its group is named after.
 
@@ -371,13 +419,10 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     nodes = materialize(nodes)
 
     pairs = _candidate_pairs(docs.select("text"), nodes, levels, paired_rows, percent)
-    ties = _similar_pairs(docs, nodes, connected_components(pairs), percent)
-    whole = ties.where("not split").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    split = ties.where("split").select("a", "b")
-    stars = whole.union(connected_components(split)) if split.take(1) else whole
-
+    stars = _linked(docs, nodes, connected_components(pairs), percent)
     named = nodes.join(stars, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    # Stored, so that Spark can split a group that holds very many nodes.
+    smallest = materialize(named.groupBy("component").agg(F.min("first").alias("smallest")))
     found = named.join(smallest, "component").select("node", F.col("smallest").alias("first"))
     return info.join(found, "node", "left").select("doc_id", "text_hash", F.col("n").alias("n_shingles"), "first")
 

@@ -73,6 +73,22 @@ def test_large_clusters_are_multiplied_in_blocks(spark, monkeypatch):
     assert got == smallest_linked(list(range(len(texts))), [shingles(t) for t in texts])
 
 
+def test_large_clusters_of_several_groups(spark, monkeypatch):
+    """Rows that share most of their text with others without being similar end up in one cluster and stay apart."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 12)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(100)]
+    texts = family(rng, words, 60, 3)
+    for k in range(25):
+        own = words[:84 - k // 5] + [f"k{k}x{i}" for i in range(16 + k // 5)]
+        texts += family(rng, own, 1 + k % 4, 2)
+    rng.shuffle(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()}
+    want = smallest_linked(list(range(len(texts))), [shingles(t) for t in texts])
+    assert got == want and len({c for _, c in want.values()}) > 3
+
+
 def test_few_links_among_rows_with_text_of_their_own(spark):
     """Rows that share less with any other than a copy would are still linked."""
     base = [f"w{i}" for i in range(104)]
