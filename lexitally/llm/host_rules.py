@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lexitally.llm.columns import unused_name
 from lexitally.llm.shrinkage import lower_bound, prior_moments, shrunk_rate
 from lexitally.llm.wordscan import (WHITE_SPACE, Texts, counts_per_row, mix, over_slices, repeated, scan_words,
                                     separators, sums_per_text, window_hashes)
@@ -86,29 +87,30 @@ def rejected_hosts(outcomes: DataFrame, host: str, failed: str, max_rate: float
 
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", max_rate: float = 0.5,
-                    deviations: float = 3.0) -> DataFrame:
-    """Add a struct ``rules`` of measures, ``base_failed`` and ``kept`` to every document.
+                    deviations: float = 3.0, column: str = "rules") -> DataFrame:
+    """Add a struct ``column`` of measures, ``base_failed`` and ``kept`` to every document.
 
     Null and empty texts have no words and fail; documents of a null host share
-    one host.  Repeated rows are judged alike and all stay.  A column named
-    ``rules`` is replaced.  An empty table gives an empty table.
+    one host.  Repeated rows are judged alike and all stay.  A column of that
+    name is replaced, all others stay.  An empty table gives an empty table.
     """
-    measured = docs.withColumn("rules", text_measures(F.col(text)))
+    measured = docs.withColumn(column, text_measures(F.col(text)))
     outcomes = materialize(docs.select(F.col(host).alias("host"), text_measures(F.col(text)).alias("m"))
                            .select("host", fails(F.col("m")).alias("failed")))
-    return _attach_verdict(measured, rejected_hosts(outcomes, "host", "failed", max_rate, deviations), host)
+    return _attach_verdict(measured, rejected_hosts(outcomes, "host", "failed", max_rate, deviations), host, column)
 
 
-def _attach_verdict(measured: DataFrame, rejected: DataFrame, host: str) -> DataFrame:
+def _attach_verdict(measured: DataFrame, rejected: DataFrame, host: str, column: str) -> DataFrame:
     """Join the rejected hosts to measured documents and settle ``kept``."""
-    rejected = materialize(rejected.select(F.col("host").alias("_host"), F.lit(True).alias("_rejected")))
+    name, mark = unused_name(measured, "_host"), unused_name(measured, "_rejected")
+    rejected = materialize(rejected.select(F.col("host").alias(name), F.lit(True).alias(mark)))
     if fits_broadcast(rejected):
         rejected = F.broadcast(rejected)
-    joined = measured.join(rejected, F.col(host).eqNullSafe(F.col("_host")), "left")
-    base_failed = fails(F.col("rules"))
-    return joined.withColumn("rules", F.struct(
-        "rules.*", base_failed.alias("base_failed"),
-        (~base_failed & F.col("_rejected").isNull()).alias("kept"))).drop("_host", "_rejected")
+    joined = measured.join(rejected, F.col(host).eqNullSafe(F.col(name)), "left")
+    base_failed = fails(F.col(column))
+    return joined.withColumn(column, F.struct(
+        f"{column}.*", base_failed.alias("base_failed"),
+        (~base_failed & F.col(mark).isNull()).alias("kept"))).drop(name, mark)
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +118,14 @@ def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", spread=False)
     measured = materialize(docs.select("doc_id", "source", text_measures("text").alias("rules")))
     failed = measured.select("source", fails(F.col("rules")).alias("failed"))
-    judged = _attach_verdict(measured, rejected_hosts(failed, "source", "failed"), "source")
+    judged = _attach_verdict(measured, rejected_hosts(failed, "source", "failed"), "source", "rules")
     return judged.select("doc_id", "rules.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules and whose host is not rejected, with their columns as they were."""
-    return judge_documents(docs).where("rules.kept").select(*docs.columns)
+    """The documents that pass the rules and whose host is not rejected, with their columns as they were.
+
+    Null and empty texts have no words and go; repeated rows stay or go alike.
+    """
+    column = unused_name(docs, "rules")
+    return judge_documents(docs, column=column).where(F.col(column)["kept"]).select(*docs.columns)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm.columns import unused_name
 from lexitally.llm.wordscan import WHITE_SPACE, scan_words, separators, text_slices
 from lexitally.operators.stats import fits_broadcast
 from lexitally.session import materialize
@@ -95,7 +96,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = materialize(found.withColumn("seq", shifted).join(
         ranks.select("doc", "seq", "level", F.col("rank").alias("b")), ["doc", "seq", "level"])
         .select("length", "a", "b", F.struct("doc_id", "doc", "start").alias("place")).distinct())
-    first = found.groupBy("length", "a", "b").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that Spark can split a run that very many documents share.
+    first = materialize(found.groupBy("length", "a", "b").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     return found.join(first, ["length", "a", "b"]).where("place > first").select("place.doc", "place.start", "length").distinct()
 
 
@@ -113,17 +115,20 @@ def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
                                       names=["text", "n_lines", "n_removed"])
 
 
-def remove_later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut later copies of repeated passages out of the texts and add a struct ``lines`` (n_lines, n_removed).
+def remove_later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
+                        column: str = "lines") -> DataFrame:
+    """Cut later copies of repeated passages out of the texts and add a struct ``column`` (n_lines, n_removed).
 
     The first copy in the order of ids stays, also within one text.  Lines
     without a word separate nothing and stay; shorter repeats stay too.  Rows
     equal in id and text are one document and stay or lose lines alike; null and
-    empty texts are left as they are.  A column named ``lines`` is replaced.
+    empty texts are left as they are.  A column named ``column`` is replaced, all
+    others stay.
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
     runs = later_copies(docs.select(F.col(doc_id).cast("long").alias("doc_id"), key.alias("doc"), F.col(text).alias("text")), min_words)
-    cuts = materialize(runs.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("_runs")).withColumnRenamed("doc", "_doc"))
+    doc, own_runs = unused_name(docs, "_doc"), unused_name(docs, "_runs")
+    cuts = materialize(runs.groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "length")).alias(own_runs)))
     if fits_broadcast(cuts):
         cuts = F.broadcast(cuts)
 
@@ -132,9 +137,9 @@ def remove_later_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         return _without_runs(texts, own)
 
     # Not repeatable in name only: a filter on the result would else run the cut a second time.
-    joined = docs.join(cuts, key == F.col("_doc"), "left").withColumn("lines", cut.asNondeterministic()(F.col(text), F.col("_runs")))
-    return (joined.withColumn(text, F.coalesce("lines.text", text))
-            .withColumn("lines", F.struct("lines.n_lines", "lines.n_removed")).drop("_doc", "_runs"))
+    joined = docs.join(cuts, key == F.col(doc), "left").withColumn(column, cut.asNondeterministic()(F.col(text), F.col(own_runs)))
+    return (joined.withColumn(text, F.coalesce(f"{column}.text", text))
+            .withColumn(column, F.struct(f"{column}.n_lines", f"{column}.n_removed")).drop(doc, own_runs))
 
 
 def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +149,12 @@ def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """The documents without later copies of passages; those of which no line is left are dropped."""
-    cut = remove_later_copies(docs)
-    return cut.where("lines.n_removed = 0 or lines.n_removed < lines.n_lines").select(*docs.columns)
+    """The documents without later copies of passages; those of which no line is left are dropped.
+
+    Null and empty texts stay, rows equal in id and text are treated alike, and
+    all other columns are as they were.
+    """
+    column = unused_name(docs, "lines")
+    lines = F.col(column)
+    cut = remove_later_copies(docs, column=column)
+    return cut.where((lines["n_removed"] == 0) | (lines["n_removed"] < lines["n_lines"])).select(*docs.columns)

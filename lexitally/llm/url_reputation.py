@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm.columns import unused_name
 from lexitally.llm.shrinkage import lower_bound, prior_moments, shrunk_rate
 from lexitally.operators.stats import fits_broadcast
 from lexitally.session import materialize
@@ -147,9 +148,7 @@ def filter_urls(pages: DataFrame, reputation: DataFrame, rules: list[Rule], max_
     A null url, or one without ``://``, has an empty host and path.  Repeated
     rows are judged alike; a column named ``url_filter`` is replaced, all others stay.
     """
-    helper = "_blocked_host"
-    while helper in map(str.lower, pages.columns):
-        helper = "_" + helper
+    helper = unused_name(pages, "_blocked_host")
     blocked = materialize(reputation.where(F.col("bound") > max_rate).select(F.col("host").alias(helper)))
     if fits_broadcast(blocked):
         blocked = F.broadcast(blocked)
