@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from lexitally.llm.wordscan import WHITE_SPACE, counts_per_row, mix, scan_words, text_slices
+from lexitally.llm.columns import unused_name
+from lexitally.llm.wordscan import WHITE_SPACE, counts_per_row, mix, scan_words, sums_per_text, text_slices
 from lexitally.operators.stats import fits_broadcast
 from lexitally.session import materialize
 from lexitally.sources.tables import read_table
@@ -29,8 +30,16 @@ TOPIC_ROUNDS = 4
 _WIDTH = 64
 
 
+# First bytes of characters that take three bytes or more.
+_WIDE = np.arange(256) >= 0xE0
+
+
 def _profiles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text, and a unit vector of how it uses hashed words."""
+    """Tokens of each text, and a unit vector of how it uses hashed words.
+
+    A word is a token, but where it starts with a wide character, as in scripts
+    without spaces, each of its wide characters is one.
+    """
     sizes, vectors = [], []
     for texts in text_slices(column):
         words = scan_words(texts, WHITE_SPACE, lower=True)
@@ -39,7 +48,8 @@ def _profiles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         slot = words.rows * _WIDTH + ((hashed >> np.uint64(8)) % np.uint64(_WIDTH)).astype(np.int64)
         vector = np.bincount(slot, weights=sign, minlength=len(texts) * _WIDTH).reshape(-1, _WIDTH)
         vectors.append(vector / np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1))
-        sizes.append(counts_per_row(words.rows, len(texts)))
+        narrow = ~_WIDE[texts.data[words.starts]]
+        sizes.append(counts_per_row(words.rows[narrow], len(texts)) + sums_per_text(_WIDE[texts.data], texts))
     return (np.concatenate(sizes), np.concatenate(vectors)) if sizes else (np.zeros(0, np.int64), np.zeros((0, _WIDTH)))
 
 
@@ -89,12 +99,12 @@ def learn_topics(vectors: DataFrame, topics: int = TOPICS) -> np.ndarray:
 
 
 def described(text: Column | str, centres: np.ndarray) -> Column:
-    """Struct (topic, n_words) of a text; empty and null texts are of topic 0."""
-    @F.arrow_udf("struct<topic:bigint,n_words:bigint>")
+    """Struct (topic, n_tokens) of a text; empty and null texts are of topic 0."""
+    @F.arrow_udf("struct<topic:bigint,n_tokens:bigint>")
     def describe(column: pa.Array) -> pa.Array:
         sizes, vectors = _profiles(column)
         topic = (vectors @ centres.T).argmax(axis=1) if len(centres) else np.zeros(len(sizes), np.int64)
-        return pa.StructArray.from_arrays([pa.array(topic), pa.array(sizes)], names=["topic", "n_words"])
+        return pa.StructArray.from_arrays([pa.array(topic), pa.array(sizes)], names=["topic", "n_tokens"])
 
     # Not repeatable in name only: the join on the topic would else describe each text a second time.
     return describe.asNondeterministic()(text)
@@ -135,12 +145,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
 
 
 def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
-                  keep_share: float = KEEP_SHARE, seed: int = 1) -> DataFrame:
-    """Sample the documents to evened-out shares; the sample has a struct ``mix`` (topic, n_words, rate) added.
+                  keep_share: float = KEEP_SHARE, seed: int = 1, column: str = "mix") -> DataFrame:
+    """Sample the documents to evened-out shares; the sample has a struct ``column`` (topic, n_tokens, rate) added.
 
     Rows with equal ids are kept or left together, and rows with a null id share
     one draw.  Texts without a word weigh nothing and are kept at their cell's
-    rate.  A column named ``mix`` is replaced; an empty table gives an empty one.
+    rate.  A column named ``column`` is replaced, all others stay; an empty table
+    gives an empty one.
     """
     profiles = materialize(docs.select(F.col(source).alias("source"), F.col(lang).alias("lang"), _profile(text).alias("p"))
                            .select("source", "lang", "p.n", "p.vector"))
@@ -148,14 +159,14 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     assigned = profiles.withColumn("topic", _nearest("vector", centres))
     cells = materialize(assigned.groupBy("source", "lang", "topic").agg(F.sum("n").cast("double").alias("tokens")))
     raked = rake(cells, {margin: evened_shares(cells, margin) for margin in ("source", "lang", "topic")}, keep_share)
-    rates = raked.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), F.col("rate").alias("_rate"))
+    own_source, own_lang, own_topic, rate = helpers = [unused_name(docs, name) for name in ("_source", "_lang", "_topic", "_rate")]
+    rates = raked.select("source", "lang", "topic", "rate").toDF(*helpers)
     if fits_broadcast(rates):
         rates = F.broadcast(rates)
-    joined = docs.withColumn("mix", described(text, centres)).join(
-        rates, F.col(source).eqNullSafe(F.col("_source")) & F.col(lang).eqNullSafe(F.col("_lang")) & (F.col("mix.topic") == F.col("_topic")))
+    joined = docs.withColumn(column, described(text, centres)).join(
+        rates, F.col(source).eqNullSafe(F.col(own_source)) & F.col(lang).eqNullSafe(F.col(own_lang)) & (F.col(column)["topic"] == F.col(own_topic)))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 40)) / float(1 << 40)
-    return (joined.where(draw < F.col("_rate"))
-            .withColumn("mix", F.struct("mix.*", F.col("_rate").alias("rate"))).drop("_source", "_lang", "_topic", "_rate"))
+    return joined.where(draw < F.col(rate)).withColumn(column, F.struct(f"{column}.*", F.col(rate).alias("rate"))).drop(*helpers)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

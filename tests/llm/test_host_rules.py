@@ -49,3 +49,10 @@ def test_a_bad_host_takes_its_good_documents_with_it(spark):
 def test_an_empty_table_gives_an_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judge_documents(df).count() == 0
+
+
+def test_columns_of_the_caller_stay(spark):
+    names = ["rules", "_host", "_Rejected", "host", "failed"]
+    good = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, good, "a", *range(5)), (2, "short", None, *range(5))], ["doc_id", "text", "source", *names])
+    assert [tuple(r) for r in keep_good_documents(docs).collect()] == [(1, good, "a", *range(5))]

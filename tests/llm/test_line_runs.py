@@ -39,3 +39,10 @@ def test_emptied_documents_are_dropped(spark):
     assert sorted((r.doc_id, r.text) for r in kept.where("text is not null").collect()) == [(1, passage), (2, "own line\nend"), (5, "")]
     assert kept.where("text is null").count() == 2
     assert keep_first_copies(df.limit(0)).count() == 0
+
+
+def test_columns_of_the_caller_stay(spark):
+    passage = "\n".join(" ".join(f"w{i}{k}" for k in range(20)) for i in range(3))
+    names = ["lines", "_doc", "_Runs", "doc", "start"]
+    docs = spark.createDataFrame([(1, passage, *range(5)), (2, f"own\n{passage}", *range(5))], ["doc_id", "text", *names])
+    assert sorted(tuple(r) for r in keep_first_copies(docs).collect()) == [(1, passage, *range(5)), (2, "own", *range(5))]

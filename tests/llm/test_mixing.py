@@ -1,8 +1,9 @@
 """Raking against numpy, and the shares of a sample."""
 
 import numpy as np
+import pyarrow as pa
 
-from lexitally.llm.mixing import mix_documents, rake
+from lexitally.llm.mixing import _profiles, mix_documents, rake
 
 
 def test_rates_meet_all_margins(spark):
@@ -32,3 +33,17 @@ def test_a_dominant_source_loses_weight(spark):
     assert 0.4 < len(sample) / len(rows) < 0.6
     assert (sample["source"] == "big").mean() < 0.85
     assert mix_documents(docs.limit(0)).count() == 0
+
+
+def test_characters_count_where_words_have_no_spaces():
+    texts = ["two words", "日本語の文", "GPT模型 is", "", None, "élan vital", " 日 本 "]
+    assert _profiles(pa.array(texts, pa.string()))[0].tolist() == [2, 5, 4, 0, 0, 2, 2]
+
+
+def test_columns_of_the_caller_stay(spark):
+    names = ["_source", "_lang", "_Topic", "_rate", "topic", "rate", "tokens"]
+    rows = [(i, f"word{i % 9} and more", f"s{i % 2}", "en", *range(7)) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "lang", *names])
+    sample = mix_documents(docs, keep_share=0.9)
+    assert sample.columns == [*docs.columns, "mix"]
+    assert {tuple(r)[4:11] for r in sample.collect()} == {tuple(range(7))}
