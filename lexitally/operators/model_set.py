@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import tokens_for, whitespace_tokens
 from lexitally.operators import stats
 from lexitally.operators.model import best_label, build_classes, class_scores, class_table
+from lexitally.operators.term_logs import TermLogs, class_places, term_logs
 from lexitally.session import materialize
 
 
@@ -29,6 +30,14 @@ class ModelSet:
     classes: DataFrame
     by_term: DataFrame
     n_parts: int
+    logs: TermLogs | None = None
+
+    def term_logs(self) -> TermLogs:
+        """The terms as scoring needs them, stored on first use."""
+        if self.logs is None:
+            counts = self.by_term.select("term", F.inline("labels"))
+            self.logs = term_logs(counts, class_places(self.classes), n_parts=self.n_parts)
+        return self.logs
 
     def predict(self, docs: DataFrame, tokenizer="whitespace", ids=("doc_id",)) -> DataFrame:
         """Best class of every document under each model: (part, vocabulary, ids..., predicted).
@@ -38,21 +47,16 @@ class ModelSet:
         """
         own_part = "part" in docs.columns
         ids = [*ids, "part"] if own_part else list(ids)
-        parts = [F.col("part")] if own_part else [F.lit(i) for i in range(self.n_parts)]
-        tokens = tokens_for("text", tokenizer)
-        frequencies = (docs.select(*ids, F.explode(tokens).alias("term"))
-                       .groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("_tf")))
-        seen = (frequencies.join(self.by_term, "term").select(*ids, "_tf", F.inline("labels"))
-                .groupBy(*ids, "label")
-                .agg(F.array(*[F.sum(F.col("_tf") * F.log1p(F.get("n", p))) for p in parts]).alias("_seen"))
-                .groupBy(*ids).agg(F.map_from_entries(F.collect_list(F.struct("label", "_seen"))).alias("_seen")))
-        scored = docs.select(*ids, F.size(tokens).cast("long").alias("_len")).join(seen, ids, "left")
+        read = docs.select(*ids, tokens_for("text", tokenizer).alias("_terms"))
+        terms = read.select(*ids, F.size("_terms").cast("long").alias("_len"), F.lit(1).alias("_tf"),
+                            F.explode(F.concat(F.array(F.lit(None).cast("string")), "_terms")).alias("term"))
+        scored = self.term_logs().sums(terms, [*ids, "_len"], "part" if own_part else None)
         if not own_part:
-            scored = scored.select("*", F.explode(F.array(*parts)).alias("part"))
+            scored = scored.select("*", F.explode(F.array(*[F.lit(i) for i in range(self.n_parts)])).alias("part"))
         scored = stats.attach_per_model(scored, class_table(self.classes, ["part", "vocabulary"]), ["part"],
                                         size_of=self.classes)
-        place = F.lit(0) if own_part else F.col("part")
-        scores = class_scores(lambda label: F.get(F.try_element_at("_seen", label), place))
+        at = F.lit(0) if own_part else F.col("part")
+        scores = class_scores(lambda place: F.get(F.try_element_at("_seen", place), at))
         return scored.select("part", "vocabulary", *[c for c in ids if c != "part"],
                              best_label(scores).alias("predicted"))
 
