@@ -12,6 +12,7 @@ from lexitally.operators.model import Model, build_classes, fit
 from lexitally.operators.model_set import fit_together
 from lexitally.operators.ranking import with_positions
 from lexitally.operators.selection import term_information
+from lexitally.operators.term_logs import class_places
 from lexitally.operators.tokens import term_frequencies
 from lexitally.plans.common import held_out, holdout_pairs, labelled_predictions, split_corpus
 from lexitally.session import materialize
@@ -32,11 +33,11 @@ def term_selection_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = F.array(*map(F.lit, VOCABULARY_CUTS)).cast("array<bigint>")
     kept = materialize(ranked.select("term", F.explode(F.filter(sizes, lambda n: n >= F.col("position"))).alias("max_terms")))
     key = ["max_terms"]
-    counts = materialize(stats.term_counts(docs).join(kept, "term").select(*key, "label", "term", "n"))
+    counts = materialize(stats.term_counts(docs).join(F.broadcast(kept), "term").select(*key, "label", "term", "n"))
     each = F.explode(sizes).alias("max_terms")
     model = Model(materialize(build_classes(docs.select(each, "label", "is_test"), counts, "global", key)), counts, keys=tuple(key))
     test = held_out(docs)
-    terms = term_frequencies(test, ["doc_id", "label"]).join(kept, "term").withColumnRenamed("label", "true_label")
+    terms = term_frequencies(test, ["doc_id", "label"]).join(F.broadcast(kept), "term").withColumnRenamed("label", "true_label")
     predicted = model.predict_terms(test.select(each, "doc_id", F.col("label").alias("true_label")), terms, ["doc_id", "true_label"])
     results = predicted.groupBy(*key).agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("predicted") == F.col("true_label")).alias("n_correct"))
     n_kept = kept.groupBy(*key).agg(F.count(F.lit(1)).alias("n_kept"))
@@ -48,7 +49,8 @@ def explain_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that pulled each wrongly classified document from its true class to the predicted one."""
     docs = split_corpus(spark, data_dir)
     model = fit(docs, vocabulary="global")
-    return pulling_terms(model, labelled_predictions(model, held_out(docs), ids=("doc_id", "text")).where("label != predicted"))
+    wrong = labelled_predictions(model, held_out(docs)).where("label != predicted")
+    return pulling_terms(model, held_out(docs).select("doc_id", "text").join(wrong, "doc_id"))
 
 
 def pulling_terms(model: Model, wrong: DataFrame, limit: int = EXPLAINED_TERMS) -> DataFrame:
@@ -57,15 +59,18 @@ def pulling_terms(model: Model, wrong: DataFrame, limit: int = EXPLAINED_TERMS)
     A term's pull is the difference of its two log likelihoods times its
     occurrences; only positive ones are listed: (doc_id, rank, term, n_in_doc, pull).
     """
-    classes = model.classes.select("label", F.log("denominator").alias("log_d"))
-    sides = F.explode(F.array(F.struct(F.col("predicted").alias("label"), F.lit(1).alias("sign")), F.struct("label", F.lit(-1).alias("sign"))))
-    tf = term_frequencies(wrong, ["doc_id", "label", "predicted"])
-    each = stats.attach_per_model(tf.select("doc_id", "term", F.col("n").alias("n_in_doc"), sides.alias("side")).select("*", "side.*").drop("side"),
-                                  classes, ["label"])
-    likelihood = F.log1p(F.coalesce("n", F.lit(0))) - F.col("log_d")
-    pulls = (each.join(model.term_counts.select("label", "term", "n"), ["label", "term"], "left")
-             .groupBy("doc_id", "term", "n_in_doc").agg(F.sum(F.col("sign") * likelihood).alias("per_use"))
-             .select("doc_id", "term", "n_in_doc", (F.col("n_in_doc") * F.col("per_use")).alias("pull")))
+    classes = materialize(class_places(model.classes).join(model.classes, "label").select("label", "place", F.log("denominator").alias("log_d")))
+    sides = ("label", "predicted")
+    for side in sides:
+        wrong = stats.attach_per_model(wrong, classes.select(F.col("label").alias(side), F.struct("place", "log_d").alias(f"{side}_class")), [side])
+    tf = term_frequencies(wrong, ["doc_id", *[f"{side}_class" for side in sides]]).withColumnRenamed("n", "n_in_doc")
+
+    def likelihood(side: str) -> Column:
+        log = F.get("logs", (F.array_position("places", F.col(f"{side}_class.place")) - 1).cast("int"))
+        return F.coalesce(log, F.lit(0.0)) - F.col(f"{side}_class.log_d")
+
+    pulls = model.term_logs().attached(tf).select(
+        "doc_id", "term", "n_in_doc", (F.col("n_in_doc") * (likelihood("predicted") - likelihood("label"))).alias("pull"))
     order = Window.partitionBy("doc_id").orderBy(F.desc(F.round("pull", 6)), "term")
     return (pulls.where(F.round("pull", 6) > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
             .select("doc_id", "rank", "term", "n_in_doc", "pull"))
