@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexitally.operators import term_logs
 from lexitally.operators.model import fit
 from lexitally.operators.model_set import fit_together, held_out_parts
+from lexitally.plans import import_jobs
 from lexitally.plans.study_jobs import pulling_terms
 
 WORDS = ["the", "the", "a", "goal", "match", "vote", "law", "rain", "sun", "only1", "only2"]
@@ -40,3 +41,12 @@ def test_rare_terms_count_too(docs, monkeypatch, room):
     rare, found = results()
     assert rare.count() > 0
     assert found == expected
+
+
+def test_many_runs_are_scored_in_small_tasks(spark, docs, monkeypatch):
+    lines = spark.createDataFrame(
+        [(f"run{r}/{label}/part-r-00000", n, f"{word}\t{n + r + 1}") for r in range(3) for label in "ab" for n, word in enumerate(WORDS[1:])],
+        "path string, line_no long, line string")
+    expected = sorted(import_jobs.evaluate_runs(lines, docs).collect())
+    monkeypatch.setattr(import_jobs, "SUMS_PER_TASK", 20)
+    assert expected and sorted(import_jobs.evaluate_runs(lines, docs).collect()) == expected
