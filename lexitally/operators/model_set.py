@@ -48,9 +48,7 @@ class ModelSet:
         own_part = "part" in docs.columns
         ids = [*ids, "part"] if own_part else list(ids)
         read = docs.select(*ids, tokens_for("text", tokenizer).alias("_terms"))
-        terms = read.select(*ids, F.size("_terms").cast("long").alias("_len"), F.lit(1).alias("_tf"),
-                            F.explode(F.concat(F.array(F.lit(None).cast("string")), "_terms")).alias("term"))
-        scored = self.term_logs().sums(terms, [*ids, "_len"], "part" if own_part else None)
+        scored = self.term_logs().documents(read, ids, "part" if own_part else None)
         if not own_part:
             scored = scored.select("*", F.explode(F.array(*[F.lit(i) for i in range(self.n_parts)])).alias("part"))
         scored = stats.attach_per_model(scored, class_table(self.classes, ["part", "vocabulary"]), ["part"],

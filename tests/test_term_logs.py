@@ -23,6 +23,11 @@ def test_terms_of_documents_are_not_shuffled(docs):
     assert [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "term#" in line] == []
 
 
+def test_documents_that_share_an_id_keep_their_rows(docs):
+    twice = docs.unionByName(docs)
+    assert fit(docs).predict(twice).count() == 120
+
+
 @pytest.mark.parametrize("room", [0, 700])
 def test_rare_terms_count_too(docs, monkeypatch, room):
     def results():
