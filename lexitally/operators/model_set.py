@@ -53,8 +53,8 @@ class ModelSet:
             scored = scored.select("*", F.explode(F.array(*[F.lit(i) for i in range(self.n_parts)])).alias("part"))
         scored = stats.attach_per_model(scored, class_table(self.classes, ["part", "vocabulary"]), ["part"],
                                         size_of=self.classes)
-        at = F.lit(0) if own_part else F.col("part")
-        scores = class_scores(lambda place: F.get(F.try_element_at("_seen", place), at))
+        part = None if own_part else F.col("part")
+        scores = class_scores(lambda place: self.term_logs().seen(place, part))
         return scored.select("part", "vocabulary", *[c for c in ids if c != "part"],
                              best_label(scores).alias("predicted"))
 

@@ -264,9 +264,10 @@ def class_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_model(split_corpus(spark, data_dir))
     preds = (request_predictions(spark, data_dir, model).where(F.col("sent_at").isNotNull())
              .select(F.to_date(F.date_trunc("week", utc_date("sent_at"))).alias("week_start"), "predicted"))
-    weekly = preds.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_week"))
-    per_class = preds.groupBy("week_start", F.col("predicted").alias("label")).agg(
-        F.count(F.lit(1)).alias("n_predicted"))
+    # Stored, so that the requests are classified once for both counts.
+    per_class = materialize(preds.groupBy("week_start", F.col("predicted").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_predicted")))
+    weekly = per_class.groupBy("week_start").agg(F.sum("n_predicted").alias("n_week"))
     shares = model.classes.select("label", ratio("n_train", F.sum("n_train").over(stats.per_model(())))
                                   .alias("train_share"))
     class_list = shares.agg(F.collect_list(F.struct("label", "train_share")).alias("_classes"))
