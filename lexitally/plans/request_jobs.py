@@ -232,7 +232,8 @@ def self_training_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Rounds follow one another until no request changes its label.  Each stores its
     predictions, which is all that the next one needs, and the last model is saved.
     """
-    docs = split_corpus(spark, data_dir).select("doc_id", "label", "text", "is_test")
+    # Every round reads the documents, so their revisions are merged only once.
+    docs = materialize(split_corpus(spark, data_dir).select("doc_id", "label", "text", "is_test"))
     unlabelled = materialize(unreviewed_requests(spark, data_dir).select(F.col("request_id").alias("doc_id"), "text"))
     scored = unlabelled.select("doc_id", F.lit("").alias("label"), "text", F.lit(False).alias("is_test")).unionByName(held_out(docs))
     scored = materialize(scored.withColumnRenamed("label", "true_label"))
