@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.ratios import ratio
-from lexitally.functions.text import week_start
+from lexitally.functions.text import week_start, whitespace_tokens
 from lexitally.operators import metrics, stats
 from lexitally.operators.model import Model, build_classes, fit
 from lexitally.operators.model_set import fit_together
@@ -37,7 +37,7 @@ def term_selection_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     each = F.explode(sizes).alias("max_terms")
     model = Model(materialize(build_classes(docs.select(each, "label", "is_test"), counts, "global", key)), counts, keys=tuple(key))
     test = held_out(docs)
-    terms = term_frequencies(test, ["doc_id", "label"]).join(F.broadcast(kept), "term").withColumnRenamed("label", "true_label")
+    terms = test.select("doc_id", F.col("label").alias("true_label"), F.explode(whitespace_tokens("text")).alias("term")).join(F.broadcast(kept), "term")
     predicted = model.predict_terms(test.select(each, "doc_id", F.col("label").alias("true_label")), terms, ["doc_id", "true_label"])
     results = predicted.groupBy(*key).agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("predicted") == F.col("true_label")).alias("n_correct"))
     n_kept = kept.groupBy(*key).agg(F.count(F.lit(1)).alias("n_kept"))

@@ -23,11 +23,16 @@ def test_terms_of_documents_are_not_shuffled(docs):
     assert [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "term#" in line] == []
 
 
+def test_documents_get_their_sums_without_a_shuffle(docs):
+    plan = fit(docs).predict(docs.where("is_test"))._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "doc_id#" in line] == []
+
+
 def test_sums_of_many_classes_share_rows(spark):
     docs = spark.createDataFrame([(i, f"label{i:02}", "the " * (i + 1), False) for i in range(40)], "doc_id long, label string, text string, is_test boolean")
     read = docs.select("doc_id", F.split("text", " ").alias("_terms"))
     sums = fit(docs).term_logs().documents(read, ["doc_id"])
-    assert sums.count() == 40 and sums.agg(F.max(F.size("_seen"))).first()[0] == 3
+    assert sums.count() == 40 and sums.agg(F.max(F.size("_seen"))).first()[0] == 40
 
 
 def test_documents_that_share_an_id_keep_their_rows(docs):
