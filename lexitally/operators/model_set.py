@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import tokens_for, whitespace_tokens
 from lexitally.operators import stats
-from lexitally.operators.model import best_label, build_classes, class_scores, class_table
+from lexitally.operators.model import best_label, class_scores, class_table, classes_of_counts
 from lexitally.operators.term_logs import TermLogs, class_places, term_logs
 from lexitally.session import materialize
 
@@ -75,10 +75,13 @@ def fit_together(docs: DataFrame, members: DataFrame, n_parts: int, vocabularies
     sizes = by_term.agg(F.array(*[F.count_if(F.exists("labels", lambda entry: entry["n"][i] > 0))
                                   for i in range(n_parts)]).alias("sizes"))
     sizes = sizes.select(F.posexplode("sizes").alias("part", "vocabulary_size"))
-    split = (members.select("label", F.posexplode("trains").alias("part", "trains"))
-             .where(F.col("trains").isNotNull()).withColumn("is_test", ~F.col("trains")))
+    split = members.groupBy("label").agg(F.array(*[
+        F.struct(F.count(F.get("trains", F.lit(i))).alias("n_docs"), F.count_if(~F.get("trains", F.lit(i))).alias("n_test"))
+        for i in range(n_parts)]).alias("parts"))
+    doc_counts = materialize(split.select("label", F.posexplode("parts").alias("part", "own")).where("own.n_docs > 0")
+                             .select("part", "label", "own.*", F.expr("own.n_docs - own.n_test").alias("n_train")))
     classes = materialize(reduce(DataFrame.unionByName, [
-        build_classes(split, long, v, ["part"], sizes).withColumn("vocabulary", F.lit(v)) for v in vocabularies]))
+        classes_of_counts(doc_counts, long, v, ["part"], sizes).withColumn("vocabulary", F.lit(v)) for v in vocabularies]))
     return ModelSet(classes, by_term, n_parts)
 
 

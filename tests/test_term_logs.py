@@ -1,5 +1,7 @@
 """Scoring ships sums per document and class, never a document's terms, and rare terms count like common ones."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,19 @@ def test_rare_terms_count_too(docs, monkeypatch, room):
     assert found == expected
 
 
+def test_counts_of_many_models_take_little_room(docs, monkeypatch):
+    parted = docs.withColumn("trains", F.array(*[F.col("doc_id") % 40 != i for i in range(40)]))
+    monkeypatch.setattr(term_logs, "COMMON_BYTES", 6000)
+    assert fit_together(parted, parted, 40).term_logs().rare is None
+
+
+def test_counts_beyond_32_bits(spark):
+    counts = spark.createDataFrame([("a", "the", [2 ** 40, 3]), ("b", "the", [0, 1])], "label string, term string, n array<bigint>")
+    logs = term_logs.term_logs(counts, term_logs.class_places(counts), n_parts=2)
+    docs = spark.createDataFrame([(1, ["the", "new"])], "doc_id long, _terms array<string>")
+    assert logs.documents(docs, ["doc_id"]).first()["_seen"] == pytest.approx([math.log1p(n) for n in (2 ** 40, 3, 0, 1)])
+
+
 def test_many_runs_are_scored_in_small_tasks(spark, docs, monkeypatch):
     lines = spark.createDataFrame(
         [(f"run{r}/{label}/part-r-00000", n, f"{word}\t{n + r + 1}") for r in range(3) for label in "ab" for n, word in enumerate(WORDS[1:])],
