@@ -130,47 +130,34 @@ def active_spans(revisions: DataFrame) -> DataFrame:
     return spans.where(F.col("end_week").isNull() | (F.col("end_week") > F.col("first_week")))
 
 
-def counts_as_of(changes: DataFrame, keys: list[str], weeks: DataFrame) -> DataFrame:
-    """Counts at the start of each week from signed changes (keys, week, n), where positive: (week, keys, n).
-
-    The running sum of a key holds from one change to the next, so it is written
-    once for each of the ``weeks`` in between.
-    """
-    own = Window.partitionBy(*keys).orderBy("week")
-    sums = (changes.groupBy(*keys, "week").agg(F.sum("n").alias("n"))
-            .select(*keys, F.col("week").alias("since"), F.lead("week").over(own).alias("until"), F.sum("n").over(own).alias("n")).where("n > 0"))
-    held = F.filter(F.array(*[F.lit(row.week) for row in weeks.collect()]).cast("array<date>"), lambda w: (w >= F.col("since")) & (F.col("until").isNull() | (w < F.col("until"))))
-    return sums.select(F.explode(held).alias("week"), *keys, "n")
-
-
-def _changes(spans: DataFrame, columns: list[str]) -> DataFrame:
-    """A row with n = 1 for the week in which a span opens, and one with -1 for that in which it closes."""
-    ends = F.explode(F.array(F.struct(F.col("first_week").alias("week"), F.lit(1).alias("sign")),
-                             F.struct(F.col("end_week").alias("week"), F.lit(-1).alias("sign"))))
-    return spans.select(*columns, ends.alias("e")).select(*columns, "e.week", "e.sign").where("week is not null")
+def _revisions(export: DataFrame, *columns: str) -> DataFrame:
+    """(doc_id, revision, added_at, columns) of each revision once, copies as their earliest row."""
+    first = F.min(F.struct("added_at", *columns)).alias("r")
+    return export.groupBy("doc_id", "revision").agg(first).select("doc_id", "revision", "r.*")
 
 
 def backtest_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of each week's arriving documents under a model of what was known when the week began.
 
-    One pass over the revisions gives the changes of every count, and running sums
-    of them the models of all weeks; no later revision reaches an earlier model.
+    The weeks are parts of one corpus: a revision trains the models of the weeks
+    in which it is the latest known one, and a document is judged in the week it arrived.
     """
-    export = read_table(spark, data_dir, "labelled_docs").where("doc_id is not null").select("doc_id", "revision", "label", "text", "added_at")
-    revisions = export.groupBy("doc_id", "revision").agg(F.min(F.struct("added_at", "label", "text")).alias("r")).select("doc_id", "revision", "r.*")
-    arrived = revisions.groupBy("doc_id").agg(F.min("added_at").alias("at"), F.max(F.struct("revision", "label", "text")).alias("r"))
-    arrived = materialize(arrived.where("r.label is not null").select(week_start("at").alias("week"), "doc_id", "r.label", "r.text"))
-    weeks = arrived.select("week").distinct()
-
-    spans = active_spans(revisions).where("label is not null")
-    terms = term_frequencies(_changes(spans, ["label", "text"]), ["label", "week", "sign"]).withColumn("n", F.col("n") * F.col("sign"))
-    counts = materialize(counts_as_of(terms, ["label", "term"], weeks))
-    docs = counts_as_of(_changes(spans, ["label"]).withColumnRenamed("sign", "n"), ["label"], weeks).withColumnRenamed("n", "n_train")
-    key = ["week"]
-    classes = stats.with_log_prior(docs, key).join(stats.class_stats(counts, docs, key), [*key, "label"])
-    classes = materialize(classes.join(stats.vocabulary_size(counts, key), key).withColumn("denominator", F.col("n_tokens") + F.col("vocabulary_size")))
-    model = Model(classes, counts, keys=tuple(key))
-
-    trained = classes.groupBy(*key).agg(F.sum("n_train").cast("long").alias("n_train"))
-    results = metrics.accuracy(labelled_predictions(model, arrived), key)
-    return results.join(trained, key).select(F.col("week").alias("week_start"), "n_train", F.col("n_test").alias("n_evaluated"), "n_correct", "accuracy")
+    export = read_table(spark, data_dir, "labelled_docs").where("doc_id is not null")
+    weeks = [row.week for row in export.select(week_start("added_at").alias("week")).distinct().where("week is not null").orderBy("week").collect()]
+    if not weeks:
+        return spark.createDataFrame([], "week_start date, n_train bigint, n_evaluated bigint, n_correct bigint, accuracy double")
+
+    def training(*columns: str) -> DataFrame:
+        spans = active_spans(_revisions(export, *columns)).where("label is not null")
+        known = [(F.col("first_week") <= F.lit(w)) & (F.col("end_week").isNull() | (F.col("end_week") > F.lit(w))) for w in weeks]
+        return spans.select(*columns, F.array(*[F.when(k, True) for k in known]).alias("trains"))
+
+    model = fit_together(training("label", "text"), training("label"), len(weeks), ("global",))
+    trained = model.classes.groupBy("part").agg(F.sum("n_train").cast("long").alias("n_train"), F.sum("n_tokens").alias("n_tokens")).where("n_tokens > 0")
+
+    starts = F.array(*map(F.lit, weeks))
+    arrived = (_revisions(export, "label", "text").groupBy("doc_id").agg(week_start(F.min("added_at")).alias("week"), F.max(F.struct("revision", "label", "text")).alias("r"))
+               .where("r.label is not null and week is not null")
+               .select("doc_id", "r.label", "r.text", (F.array_position(starts, F.col("week")) - 1).cast("int").alias("part")))
+    results = metrics.accuracy(labelled_predictions(model, arrived), ["part"])
+    return results.join(trained, "part").select(F.get(starts, F.col("part")).alias("week_start"), "n_train", F.col("n_test").alias("n_evaluated"), "n_correct", "accuracy")

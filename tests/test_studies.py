@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lexitally.operators import term_logs
 from lexitally.operators.ranking import with_positions
 from lexitally.operators.shares import class_shares
 from lexitally.plans import model_jobs, request_jobs, study_jobs
 from lexitally.plans.import_jobs import evaluate_runs
+from lexitally.session import materialize
 
 from helpers import assert_same_rows
 from plain_model import PlainModel, current, example_tables, tokens
@@ -98,6 +100,13 @@ def test_backtest_sees_nothing_from_later_weeks(spark, tables):
     assert_same_rows(study_jobs.backtest_weekly(spark, tables[0]).collect(), expected)
 
 
+def test_backtest_stores_a_term_once_for_all_weeks(spark, tables, monkeypatch):
+    stored = []
+    monkeypatch.setattr(term_logs, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    study_jobs.backtest_weekly(spark, tables[0]).collect()
+    assert [table.count() for table in stored] == [stored[0].select("term").distinct().count()]
+
+
 def unreviewed(requests, reviews):
     reviewed = {r[0] for r in reviews}
     return {r[0]: tokens(r[2]) for r in requests if r[0] not in reviewed}
